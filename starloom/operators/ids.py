@@ -3,7 +3,8 @@
 A global ``row_number()`` moves every row into one task.  Instead rows are
 numbered inside buckets that follow the order (for instance the minute of an
 event), and each bucket's offset is the count of rows in earlier buckets.  The
-only global step is a running sum over one row per bucket.
+only global step is a running sum over one row per bucket, which is broadcast
+back to the numbered rows.
 """
 
 from __future__ import annotations
@@ -20,25 +21,29 @@ def assign_ids(
     bucket: Column,
     name: str,
     start: int = 1,
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (a coarse prefix of it), and
     ``order`` must be a total order for the numbering to be deterministic.
+
+    With ``distinct_on``, rows repeating those columns count once.  Repeats must
+    fall into one bucket (the bucket is derived from columns they share), so the
+    removal runs in the same shuffle as the numbering.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    b = df.withColumn("_bucket", bucket)
-    offsets = (
-        b.groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
+    b = df.withColumn("_bucket", bucket).repartition("_bucket")
+    if distinct_on:
+        b = b.dropDuplicates(["_bucket", *distinct_on])
+    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: the running sum runs in a single small task.
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
     )
     ranked = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
     return (

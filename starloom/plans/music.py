@@ -152,13 +152,19 @@ _FACT_SOURCE = ["ts", "userId", "level", "location", "userAgent", "song", "artis
 
 
 def songplays_lookup(log: DataFrame, song_files: DataFrame) -> DataFrame:
-    """One fact row per play, ids 1, 2, 3... in event order, at most one song each."""
-    p = distinct_plays(log, _FACT_SOURCE)
-    resolved = resolve_first(p, song_index(song_files), "left")
+    """One fact row per play, ids 1, 2, 3... in event order, at most one song each.
+
+    Plays are numbered first (exact repeats removed in the same shuffle, bucketed
+    by minute), then resolved against the song index, which is far smaller than
+    the log.
+    """
+    p = plays(log).select(*PLAY_KEY, *_FACT_SOURCE)
     numbered = assign_ids(
-        resolved, list(EVENT_ORDER), F.floor(F.col("ts") / ID_BUCKET_MS), "songplay_id", start=1
+        p, list(EVENT_ORDER), F.floor(F.col("ts") / ID_BUCKET_MS), "songplay_id",
+        start=1, distinct_on=list(PLAY_KEY),
     )
-    return numbered.select("songplay_id", *_fact_select(numbered, from_epoch_ms("ts")))
+    resolved = resolve_first(numbered, song_index(song_files), "left")
+    return resolved.select("songplay_id", *_fact_select(resolved, from_epoch_ms("ts")))
 
 
 def songplays_staged(log: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -265,3 +271,83 @@ def time_dimension(log: DataFrame, weekday_style: str = "monday0", truncate_to_s
     instants = p.select(ms.alias("_ms")).distinct()
     parts = calendar_parts(F.col("_ms"), weekday_style)
     return instants.select(from_epoch_ms("_ms").alias("start_time"), *[v.alias(k) for k, v in parts.items()])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TS = "make_timestamp(ts * 1000)"
+_UID = "CAST(nullif(userId, '') AS BIGINT)"
+_DEDUPED_PLAYS = "SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'"
+
+SONGS_DIMENSION_SQL = """
+SELECT song_id, m.t AS title, m.a AS artist_id, m.y AS year, m.d AS duration FROM (
+  SELECT song_id, min(struct_pack(f := file_path, t := title, a := artist_id, y := year, d := duration)) AS m
+  FROM song_files WHERE song_id IS NOT NULL GROUP BY song_id)
+"""
+
+ARTISTS_DIMENSION_SQL = """
+SELECT artist_id, m.n AS name, m.l AS location, m.la AS latitude, m.lo AS longitude FROM (
+  SELECT artist_id, min(struct_pack(f := file_path, n := artist_name, l := artist_location,
+                                    la := artist_latitude, lo := artist_longitude)) AS m
+  FROM song_files WHERE artist_id IS NOT NULL GROUP BY artist_id)
+"""
+
+USERS_CURRENT_SQL = """
+SELECT CAST(userId AS BIGINT) AS user_id, f.fn AS first_name, f.ln AS last_name, f.g AS gender, l.lv AS level FROM (
+  SELECT userId,
+         min(struct_pack(a := ts, b := sessionId, c := itemInSession, fn := firstName, ln := lastName, g := gender)) AS f,
+         max(struct_pack(a := ts, b := sessionId, c := itemInSession, lv := level)) AS l
+  FROM listen_log WHERE page = 'NextSong' AND userId <> '' GROUP BY userId)
+"""
+
+USERS_DISTINCT_SQL = """
+SELECT DISTINCT CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM listen_log WHERE page = 'NextSong' AND userId <> ''
+"""
+
+TIME_DIMENSION_SQL = f"""
+SELECT DISTINCT {_TS} AS start_time,
+  CAST((ts // 3600000) % 24 AS INTEGER) AS hour, CAST(day({_TS}) AS INTEGER) AS day,
+  CAST(week({_TS}) AS INTEGER) AS week, CAST(month({_TS}) AS INTEGER) AS month,
+  CAST(year({_TS}) AS INTEGER) AS year, CAST(((ts // 86400000) + 3) % 7 AS INTEGER) AS weekday
+FROM listen_log WHERE page = 'NextSong'
+"""
+
+SONGPLAYS_LOOKUP_SQL = f"""
+WITH p AS ({_DEDUPED_PLAYS}),
+idx AS (SELECT title, artist_name, duration, min(struct_pack(s := song_id, a := artist_id)) AS m
+        FROM song_files WHERE song_id IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession) AS songplay_id, {_TS} AS start_time,
+       {_UID} AS user_id, level, idx.m.s AS song_id, idx.m.a AS artist_id, sessionId AS session_id,
+       location, userAgent AS user_agent
+FROM p LEFT JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name AND p.length = idx.duration
+"""
+
+SONGPLAYS_STAGED_SQL = f"""
+WITH p AS ({_DEDUPED_PLAYS}), s AS (SELECT DISTINCT * FROM song_files),
+j AS (SELECT p.*, s.song_id, s.artist_id, make_timestamp((ts // 1000) * 1000000) AS st
+      FROM p LEFT JOIN s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration)
+SELECT md5(CAST(sessionId AS VARCHAR) || strftime(st, '%Y-%m-%d %H:%M:%S')) AS songplay_id, st AS start_time,
+       {_UID} AS user_id, level, song_id, artist_id, sessionId AS session_id, location, userAgent AS user_agent
+FROM j
+"""
+
+SONGPLAYS_WAREHOUSE_SQL = f"""
+WITH p AS ({_DEDUPED_PLAYS}), s AS (SELECT DISTINCT * FROM song_files),
+j AS (SELECT p.*, s.song_id, s.artist_id
+      FROM p LEFT JOIN s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration)
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, song_id NULLS FIRST) - 1 AS songplay_id,
+       {_TS} AS start_time, {_UID} AS user_id, level, song_id, artist_id, sessionId AS session_id,
+       location, userAgent AS user_agent
+FROM j
+"""
+
+STAGE_LISTEN_LOG_SQL = f"""
+SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
+       registration, sessionId, song, status, {_TS} AS start_time, userAgent, {_UID} AS user_id, file_path
+FROM listen_log WHERE userId = '' OR regexp_full_match(userId, '[0-9]+')
+"""
+
+STAGE_SONG_FILES_SQL = """
+SELECT *, song_id IS NOT NULL AND artist_id IS NOT NULL AS valid FROM song_files
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import user_id_of
-from starloom.functions.time import utc_date, utc_hour, utc_hour_start, weekday_of
+from starloom.functions.time import utc_date, utc_hour, weekday_of
 from starloom.operators.topk import global_top, top_per_group
 from starloom.plans.music import (
     EVENT_ORDER,
@@ -210,7 +210,7 @@ FROM p JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name AND p.lengt
 GROUP BY ALL
 """
 
-_FIRST_GENDER = """SELECT userId, arg_min(gender, (ts, sessionId, itemInSession)) AS gender
+_FIRST_GENDER = """SELECT userId, min(struct_pack(a := ts, b := sessionId, c := itemInSession, g := gender)).g AS gender
   FROM listen_log WHERE page = 'NextSong' AND userId <> '' GROUP BY ALL"""
 
 AUDIENCE_PROFILE_SQL = f"""

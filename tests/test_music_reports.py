@@ -22,3 +22,33 @@ CASES = [
 def test_report_matches_reference_sql(spark, folder, job, sql, ordered):
     root = data_dir(folder)
     assert_same(job(spark, root), duck(root), sql, ordered)
+
+
+from starloom.plans import music as m
+
+STAR = [
+    (jobs.songs_dimension, m.SONGS_DIMENSION_SQL),
+    (jobs.artists_dimension, m.ARTISTS_DIMENSION_SQL),
+    (jobs.users_current, m.USERS_CURRENT_SQL),
+    (jobs.users_distinct, m.USERS_DISTINCT_SQL),
+    (jobs.time_dimension, m.TIME_DIMENSION_SQL),
+    (jobs.songplays_lookup, m.SONGPLAYS_LOOKUP_SQL),
+    (jobs.songplays_staged, m.SONGPLAYS_STAGED_SQL),
+    (jobs.stage_listen_log, m.STAGE_LISTEN_LOG_SQL),
+    (jobs.stage_song_files, m.STAGE_SONG_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", STAR, ids=[c[0].__name__ for c in STAR])
+def test_star_table_matches_reference_sql(spark, folder, job, sql):
+    root = data_dir(folder)
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def test_warehouse_fact_matches_reference_sql(spark):
+    from starloom.sources.tables import read_raw
+
+    root = data_dir("odd")
+    df = m.songplays_warehouse(read_raw(spark, root, "listen_log"), read_raw(spark, root, "song_files"))
+    assert_same(df, duck(root), m.SONGPLAYS_WAREHOUSE_SQL)

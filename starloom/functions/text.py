@@ -38,7 +38,7 @@ def parse_percent(c) -> Column:
 def parse_iso_date(c) -> Column:
     """A date when the text is a valid ``yyyy-MM-dd`` date, else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_digits_int(c) -> Column:

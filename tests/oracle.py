@@ -30,9 +30,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -47,7 +47,20 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (False, "float", round(x, 4))
+        return (x is None, str(type(x)), x if not isinstance(x, tuple) else repr(x))
+
+    return tuple(k(x) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df):
@@ -66,4 +79,4 @@ def assert_same(df, con, sql, ordered: bool = False):
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert _same(a, b), f"row {i}: {a} != {b}"

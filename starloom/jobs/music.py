@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.config import new_run_dir
+from starloom.operators.quality import QualityGateError
 from starloom.plans import music as m
+from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
+from starloom.sources.sinks import current_version
 from starloom.sources.tables import read_raw
 
 
@@ -109,3 +114,85 @@ def stage_listen_log(spark: SparkSession, root: str) -> DataFrame:
 def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
     flagged, _ = m.stage_song_files(_songs(spark, root))
     return flagged
+
+
+# ---------------------------------------------------------------- loads
+
+
+def build_music_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build, check and publish the five-table star; return the published fact."""
+    out = out or new_run_dir(spark, "music_star")
+    result = loads.build_checked_star(spark, _log(spark, root), _songs(spark, root), out)
+    if not result["published"]:
+        failed = [r.asDict() for r in result["report"].where("NOT passed").collect()]
+        raise QualityGateError(f"star not published, failed checks: {failed}")
+    return loads.published_table(spark, out, "songplays")
+
+
+def build_music_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the partitioned lake and return its fact as stored."""
+    out = out or new_run_dir(spark, "music_lake")
+    loads.build_lake(_log(spark, root), _songs(spark, root), out)
+    return spark.read.parquet(f"{out}/songplays")
+
+
+def build_music_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bulk-stage and fill the warehouse star; return its fact as stored."""
+    out = out or new_run_dir(spark, "music_warehouse")
+    loads.build_warehouse(_log(spark, root), _songs(spark, root), out)
+    return spark.read.parquet(f"{out}/songplays")
+
+
+def hourly_music_load(spark: SparkSession, root: str, out: str | None = None, retry_delay_s: float = 300.0) -> DataFrame:
+    """Run the scheduled load (one retry on error) and return its gate report.
+
+    The load is published only when every check passes.
+    """
+    out = out or new_run_dir(spark, "music_hourly")
+    result = loads.run_with_retry(
+        lambda: loads.scheduled_load(spark, _log(spark, root), _songs(spark, root), out), 1, retry_delay_s
+    )
+    return result["report"]
+
+
+def stage_log_period(
+    spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 3, 10), out: str | None = None
+) -> DataFrame:
+    """Stage one run date's log file into its partition of the staging table."""
+    out = out or new_run_dir(spark, "log_staging")
+    staged = loads.stage_log_period(_log(spark, root), run_date)
+    loads.write_period(staged.withColumn("run_date", F.lit(run_date)), out, "run_date")
+    return spark.read.parquet(out).where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+
+
+def backfill_play_day(
+    spark: SparkSession, root: str, day: dt.date = dt.date(2026, 3, 10), out: str | None = None
+) -> DataFrame:
+    """Backfill one day of the scheduled fact (run twice: the stored day must not change)."""
+    out = out or new_run_dir(spark, "songplays_by_day")
+    for _ in range(2):
+        loads.backfill_fact_day(_log(spark, root), _songs(spark, root), day, out)
+    return spark.read.parquet(out).where(F.col("play_date") == F.lit(day)).drop("play_date")
+
+
+def merge_users_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge each delivered log file in path order into the stored users table."""
+    store = store or new_run_dir(spark, "users_state")
+    log = _log(spark, root)
+    files = [r[0] for r in log.select("file_path").distinct().orderBy("file_path").collect()]
+    for path in files:
+        loads.merge_users_file(spark, store, log.where(F.col("file_path") == F.lit(path)))
+    version = current_version(spark, store)
+    if version is None:
+        return loads.users_from_state(spark.createDataFrame([], ", ".join(
+            f"{c} {t}" for c, t in zip(loads.USER_STATE, ["bigint"] + ["string"] * 4 + ["bigint", "bigint", "int"] * 2)
+        )))
+    return loads.users_from_state(spark.read.parquet(version))
+
+
+def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return loads.source_row_counts(_songs(spark, root), _log(spark, root), read_raw(spark, root, "event_csv"))
+
+
+def check_star_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return loads.scheduled_constraints(_log(spark, root), _songs(spark, root))

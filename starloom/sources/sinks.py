@@ -74,3 +74,32 @@ def write_keyed_table(
     keys = [*partition_key, *clustering]
     df.repartitionByRange(*partition_key).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
     return path
+
+
+# ---------------------------------------------------------------- publishing
+
+POINTER = "_current"
+
+
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Point readers of ``root`` at a fully written version folder.
+
+    Versions are written beside each other and never modified; switching the
+    small pointer table is the only step readers observe, so a failed run
+    leaves the previous version in place.
+    """
+    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/{POINTER}"
+    )
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The version folder ``root`` currently points at, or None before the first publish."""
+    path = f"{root.rstrip('/')}/{POINTER}"
+    try:
+        rows = spark.read.parquet(path).limit(1).collect()
+    except Exception as err:  # the pointer does not exist before the first publish
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return rows[0][0] if rows else None

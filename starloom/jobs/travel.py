@@ -82,19 +82,8 @@ def travel_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def travel_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, not-null and length checks of the six tables against their declared DDL."""
     return union_all([
-        check_constraints(tables["cities"], "cities", ["city_id"], ["city_name", "country_code", "country_name"],
-                          {"city_name": 100, "country_code": 5, "country_name": 20}),
-        check_constraints(tables["listings"], "listings", ["listing_id"],
-                          ["listing_name", "price", "host_id", "listing_lat", "listing_long", "city_id"],
-                          {"room_type": 20}),
-        check_constraints(tables["hosts"], "hosts", ["host_id"], ["host_name", "host_since"], {"host_response_rate": 4}),
-        check_constraints(tables["reviews"], "reviews", ["review_id"],
-                          ["review_id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments"],
-                          {"reviewer_name": 100}),
-        check_constraints(tables["restaurants"], "restaurants", ["restaurant_id"],
-                          ["restaurant_name", "restaurant_lat", "restaurant_long", "city_id"]),
-        check_constraints(tables["attractions"], "attractions", ["attraction_id"],
-                          ["attraction_name", "attraction_lat", "attraction_long", "city_id"]),
+        check_constraints(tables[name], name, [key], not_null, lengths)
+        for name, (key, not_null, lengths) in t.TRAVEL_CONSTRAINTS.items()
     ])
 
 

@@ -197,3 +197,10 @@ SELECT userId AS user_id, m.fn AS first_name, m.ln AS last_name FROM (
   FROM ({_TYPED}) WHERE userId IS NOT NULL AND song = 'Paper Lanterns' GROUP BY ALL)
 ORDER BY user_id
 """
+
+BUILD_QUERY_TABLES_SQL = f"""
+SELECT 'event_extract' AS table_name, count(*) AS row_count FROM ({EVENT_EXTRACT_SQL})
+UNION ALL SELECT 'songs_length_library', count(*) FROM ({SONGS_LENGTH_LIBRARY_SQL})
+UNION ALL SELECT 'songs_user_library', count(*) FROM ({SONGS_USER_LIBRARY_SQL})
+UNION ALL SELECT 'songs_search_library', count(*) FROM ({SONGS_SEARCH_LIBRARY_SQL})
+"""

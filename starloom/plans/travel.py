@@ -248,3 +248,50 @@ STAGE_PLACES_SQL = """
 SELECT * REPLACE (TRY_CAST(polarity AS DOUBLE) AS polarity) FROM restaurant_raw
 UNION ALL SELECT * REPLACE (TRY_CAST(polarity AS DOUBLE) AS polarity) FROM attraction_raw
 """
+
+_TABLE_SQL = {
+    "cities": CITIES_SQL,
+    "listings": LISTINGS_TABLE_SQL,
+    "hosts": HOSTS_TABLE_SQL,
+    "reviews": REVIEWS_TABLE_SQL,
+    "restaurants": RESTAURANTS_TABLE_SQL,
+    "attractions": ATTRACTIONS_TABLE_SQL,
+}
+
+BUILD_TRAVEL_WAREHOUSE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in _TABLE_SQL.items()
+)
+
+# Declared constraints of the six tables: key, not-null columns, text lengths.
+TRAVEL_CONSTRAINTS = {
+    "cities": ("city_id", ["city_name", "country_code", "country_name"],
+               {"city_name": 100, "country_code": 5, "country_name": 20}),
+    "listings": ("listing_id", ["listing_name", "price", "host_id", "listing_lat", "listing_long", "city_id"],
+                 {"room_type": 20}),
+    "hosts": ("host_id", ["host_name", "host_since"], {"host_response_rate": 4}),
+    "reviews": ("review_id", ["review_id", "listing_id", "date", "reviewer_id", "reviewer_name", "comments"],
+                {"reviewer_name": 100}),
+    "restaurants": ("restaurant_id", ["restaurant_name", "restaurant_lat", "restaurant_long", "city_id"], {}),
+    "attractions": ("attraction_id", ["attraction_name", "attraction_lat", "attraction_long", "city_id"], {}),
+}
+
+
+def _constraint_sql() -> str:
+    parts = []
+    for name, (key, not_null, lengths) in TRAVEL_CONSTRAINTS.items():
+        src = f"({_TABLE_SQL[name]})"
+        parts.append(f"SELECT '{name}', '{key}', 'duplicate_key', count(*) - count(DISTINCT {key}) FROM {src}")
+        parts += [f"SELECT '{name}', '{c}', 'null', count(*) FILTER (WHERE {c} IS NULL) FROM {src}" for c in not_null]
+        parts += [
+            f"SELECT '{name}', '{c}', 'too_long', count(*) FILTER (WHERE length({c}) > {n}) FROM {src}"
+            for c, n in lengths.items()
+        ]
+    body = "\nUNION ALL ".join(parts)
+    return (
+        "SELECT table_name, column_name, check_name, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (\n"
+        + body.replace("SELECT '", "SELECT '", 1)
+        + "\n) AS c(table_name, column_name, check_name, v)"
+    )
+
+
+CHECK_TRAVEL_CONSTRAINTS_SQL = _constraint_sql()

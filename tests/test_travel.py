@@ -33,3 +33,12 @@ CASES = [
 def test_travel_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_constraints_and_warehouse_build(spark, scratch_dir):
+    root = data_dir("odd")
+    con = duck(root)
+    assert_same(jobs.check_travel_constraints(spark, root), con, t.CHECK_TRAVEL_CONSTRAINTS_SQL)
+    out = f"{scratch_dir}/travel"
+    assert_same(jobs.build_travel_warehouse(spark, root, out), con, t.BUILD_TRAVEL_WAREHOUSE_SQL)
+    assert spark.read.parquet(f"{out}/_constraints").count() > 0

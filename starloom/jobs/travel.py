@@ -164,3 +164,9 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def text_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return r.text_sentiment(_reviews(spark, root), read_raw(spark, root, "word_polarity"))
+
+
+def suggest_listings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return r.suggest_listings(
+        _listings(spark, root), read_raw(spark, root, "traveller_prefs"), r.proximity_places(_places(spark, root)), k
+    )

@@ -312,3 +312,106 @@ SELECT city, neighbourhood, n_listings, n_attractions,
        CAST(rank() OVER (PARTITION BY city ORDER BY n_attractions DESC) AS INTEGER) AS attraction_rank
 FROM b
 """
+
+
+# ---------------------------------------------------------------- suggestions
+
+# Prices and budgets are whole cents shifted onto a non-negative axis that
+# holds every decimal(12,2) value; 41 levels cover it.
+_CENT_OFFSET = 1 << 40
+_CENT_LEVELS = 41
+
+
+def _cents(c) -> F.Column:
+    return (c * 100).cast("long") + F.lit(_CENT_OFFSET)
+
+
+def nearby_counts(listings: DataFrame, places: DataFrame, radii: list[int]) -> DataFrame:
+    """Places within each radius of each listing: one row per (listing, radius).
+
+    One grid join at the largest radius finds every pair; each pair then counts
+    for every radius it falls within.
+    """
+    if not radii:
+        return listings.select("listing_id").limit(0).select("listing_id", F.lit(0).alias("radius_m"), F.lit(0).cast("bigint").alias("nearby_places"))
+    pairs = within_distance(listings.select("listing_id", "lat", "lon"), places, float(max(radii)))
+    counts = (
+        pairs.select("listing_id", "distance_m", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_m"))
+        .where(F.col("distance_m") <= F.col("radius_m"))
+        .groupBy("listing_id", "radius_m")
+        .agg(F.count(F.lit(1)).alias("nearby_places"))
+    )
+    every = listings.select("listing_id", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_m"))
+    return every.join(counts, ["listing_id", "radius_m"], "left").select(
+        "listing_id", "radius_m", F.coalesce("nearby_places", F.lit(0)).cast("bigint").alias("nearby_places")
+    )
+
+
+ANY_ROOM = "\u0000any"
+
+
+def suggest_listings(staged: DataFrame, prefs: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
+    """For each traveller preference, the ``k`` fitting listings with most places nearby.
+
+    A listing fits when city, room type (any when the preference has none),
+    budget (null bounds open) and guests all match.  Ranking is by nearby places
+    within the preference's radius (desc), price (asc) and listing id.
+
+    No preference is paired with every listing of its city: listings are
+    indexed per (city, room type, radius, size, price node) keeping the best
+    ``k`` per node, and each preference reads only the nodes that cover its
+    budget (see :mod:`starloom.operators.ranges`).
+    """
+    from starloom.operators.ranges import cover, nodes_of
+
+    lst = report_listings(staged, ["city", "room_type", "price", "accommodates", "latitude", "longitude"]).select(
+        F.col("id").alias("listing_id"), "city", "room_type", "accommodates",
+        parse_money("price").alias("price"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+    ).where(F.col("price").isNotNull())
+    # The distinct radii and the largest size are small scalars of the inputs.
+    radii = sorted(r[0] for r in prefs.select("radius_m").distinct().where("radius_m IS NOT NULL").collect())
+    top_size = lst.agg(F.max("accommodates")).first()[0]
+    if not radii or top_size is None:
+        return prefs.limit(0).select(
+            "pref_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("listing_id"),
+            F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(0).cast("bigint").alias("nearby_places"),
+        )
+    nearby = nearby_counts(lst, places, radii)
+    scored = lst.join(nearby, "listing_id").withColumn("_v", _cents(F.col("price")))
+    indexed = scored.select(
+        "*",
+        F.explode(F.array(F.coalesce("room_type", F.lit(None)), F.lit(ANY_ROOM))).alias("_room"),
+    ).select("*", F.inline(nodes_of(F.col("_v"), _CENT_LEVELS)))
+    key = ["city", "_room", "radius_m", "accommodates", "level", "node"]
+    order = [F.col("nearby_places").desc(), F.col("price").asc(), F.col("listing_id").asc()]
+    best = top_per_group(indexed.where(F.col("_room").isNotNull()), key, order, k, rank_col="_nk").drop("_nk")
+
+    lo = F.coalesce(_cents(F.col("budget_min")), F.lit(0).cast("long"))
+    hi = F.coalesce(_cents(F.col("budget_max")), F.lit((1 << (_CENT_LEVELS + 1)) - 1).cast("long"))
+    asks = prefs.select(
+        "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce("room_type", F.lit(ANY_ROOM)).alias("_room"),
+        "radius_m", F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
+        lo.alias("_lo"), hi.alias("_hi"),
+    ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), _CENT_LEVELS)))
+    candidates = asks.join(best.select(*key, "listing_id", "price", "nearby_places"), key)
+    ranked = top_per_group(candidates, ["pref_id"], order, k)
+    return ranked.select("pref_id", F.col("rank").cast("int"), "listing_id", "price", "nearby_places")
+
+
+SUGGEST_LISTINGS_SQL = f"""
+WITH l AS (SELECT id AS listing_id, city, nullif(room_type, 'NA') AS room_type, accommodates, {_PRICE} AS price,
+                  latitude, longitude FROM {_RL} WHERE {_PRICE} IS NOT NULL),
+pl AS {_PX_PLACES},
+r AS (SELECT DISTINCT radius_m FROM traveller_prefs),
+nb AS (SELECT l.listing_id, r.radius_m,
+              count(pl.place_id) FILTER (WHERE {_HAVERSINE.format(lat1="l.latitude", lon1="l.longitude", lat2="pl.p_lat", lon2="pl.p_lon")} <= r.radius_m) AS nearby_places
+       FROM l CROSS JOIN r CROSS JOIN pl GROUP BY ALL),
+f AS (SELECT p.pref_id, l.listing_id, l.price, nb.nearby_places
+      FROM traveller_prefs p JOIN l ON l.city = lower(trim(p.city))
+      JOIN nb ON nb.listing_id = l.listing_id AND nb.radius_m = p.radius_m
+      WHERE (p.room_type IS NULL OR l.room_type = p.room_type)
+        AND (p.budget_min IS NULL OR l.price >= p.budget_min) AND (p.budget_max IS NULL OR l.price <= p.budget_max)
+        AND l.accommodates >= p.guests),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY pref_id ORDER BY nearby_places DESC, price, listing_id) AS rank FROM f)
+SELECT pref_id, CAST(rank AS INTEGER) AS rank, listing_id, price, nearby_places FROM ranked WHERE rank <= 5
+"""

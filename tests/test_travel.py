@@ -42,3 +42,24 @@ def test_constraints_and_warehouse_build(spark, scratch_dir):
     out = f"{scratch_dir}/travel"
     assert_same(jobs.build_travel_warehouse(spark, root, out), con, t.BUILD_TRAVEL_WAREHOUSE_SQL)
     assert spark.read.parquet(f"{out}/_constraints").count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_suggestions_match_brute_force(spark, folder):
+    root = data_dir(folder)
+    assert_same(jobs.suggest_listings(spark, root), duck(root), r.SUGGEST_LISTINGS_SQL)
+
+
+def test_range_cover_tiles_the_range(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.ranges import cover
+
+    cases = [(0, 0), (3, 17), (5, 5), (8, 15), (1, 1000), (1023, 1024), (7, 6)]
+    df = spark.createDataFrame(cases, "lo long, hi long").select("lo", "hi", cover(F.col("lo"), F.col("hi"), 12).alias("c"))
+    for row in df.collect():
+        covered = []
+        for node in row.c:
+            covered += list(range(node.node << node.level, (node.node + 1) << node.level))
+        assert sorted(covered) == list(range(row.lo, row.hi + 1))
+        assert len(row.c) <= 2 * 13

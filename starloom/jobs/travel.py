@@ -170,3 +170,32 @@ def suggest_listings(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return r.suggest_listings(
         _listings(spark, root), read_raw(spark, root, "traveller_prefs"), r.proximity_places(_places(spark, root)), k
     )
+
+
+def listing_segments(spark: SparkSession, root: str, k: int = 6, seed: int = 7) -> DataFrame:
+    from starloom.plans import travel_models as tm
+
+    return tm.listing_segments(_listings(spark, root), k, seed)
+
+
+def listing_price_model(spark: SparkSession, root: str) -> DataFrame:
+    from starloom.plans import travel_models as tm
+
+    return tm.listing_price_model(_listings(spark, root))
+
+
+def place_review_polarity(spark: SparkSession, root: str, metres: float = 500.0) -> DataFrame:
+    from starloom.plans import travel_models as tm
+
+    return tm.place_review_polarity(
+        _listings(spark, root), _reviews(spark, root), _places(spark, root), read_raw(spark, root, "word_polarity"), metres
+    )
+
+
+def listing_recommender(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    from starloom.plans import travel_models as tm
+
+    return tm.listing_recommender(
+        _listings(spark, root), _reviews(spark, root), read_raw(spark, root, "traveller_prefs"),
+        r.proximity_places(_places(spark, root)), read_raw(spark, root, "word_polarity"), k,
+    )

@@ -350,52 +350,70 @@ def nearby_counts(listings: DataFrame, places: DataFrame, radii: list[int]) -> D
 ANY_ROOM = "\u0000any"
 
 
-def suggest_listings(staged: DataFrame, prefs: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
-    """For each traveller preference, the ``k`` fitting listings with most places nearby.
+def priced_listings(staged: DataFrame) -> DataFrame:
+    """Latest listings with a known city and a parsed price, with coordinates."""
+    return report_listings(staged, ["city", "room_type", "price", "accommodates", "latitude", "longitude"]).select(
+        F.col("id").alias("listing_id"), "city", "room_type", "accommodates",
+        parse_money("price").alias("price"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+    ).where(F.col("price").isNotNull())
 
-    A listing fits when city, room type (any when the preference has none),
-    budget (null bounds open) and guests all match.  Ranking is by nearby places
-    within the preference's radius (desc), price (asc) and listing id.
 
-    No preference is paired with every listing of its city: listings are
-    indexed per (city, room type, radius, size, price node) keeping the best
-    ``k`` per node, and each preference reads only the nodes that cover its
-    budget (see :mod:`starloom.operators.ranges`).
+def preference_radii(prefs: DataFrame) -> list[int]:
+    """The distinct search radii of the preferences (a handful of values)."""
+    return sorted(r[0] for r in prefs.select("radius_m").distinct().where("radius_m IS NOT NULL").collect())
+
+
+def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> DataFrame:
+    """Per preference, the ``k`` fitting listings by ``score`` desc, price asc, id asc.
+
+    ``scored`` holds one row per (listing, radius_m) with ``city``, ``room_type``,
+    ``accommodates``, ``price`` and ``score``.  No preference is paired with
+    every listing of its city: listings are indexed per (city, room type,
+    radius, size, price node) keeping the best ``k`` per node, and each
+    preference reads only the nodes that cover its budget (see
+    :mod:`starloom.operators.ranges`).
     """
     from starloom.operators.ranges import cover, nodes_of
 
-    lst = report_listings(staged, ["city", "room_type", "price", "accommodates", "latitude", "longitude"]).select(
-        F.col("id").alias("listing_id"), "city", "room_type", "accommodates",
-        parse_money("price").alias("price"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-    ).where(F.col("price").isNotNull())
-    # The distinct radii and the largest size are small scalars of the inputs.
-    radii = sorted(r[0] for r in prefs.select("radius_m").distinct().where("radius_m IS NOT NULL").collect())
-    top_size = lst.agg(F.max("accommodates")).first()[0]
-    if not radii or top_size is None:
+    top_size = scored.agg(F.max("accommodates")).first()[0]
+    if top_size is None:
         return prefs.limit(0).select(
             "pref_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("listing_id"),
-            F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(0).cast("bigint").alias("nearby_places"),
+            F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(None).alias(score),
         )
-    nearby = nearby_counts(lst, places, radii)
-    scored = lst.join(nearby, "listing_id").withColumn("_v", _cents(F.col("price")))
-    indexed = scored.select(
-        "*",
-        F.explode(F.array(F.coalesce("room_type", F.lit(None)), F.lit(ANY_ROOM))).alias("_room"),
-    ).select("*", F.inline(nodes_of(F.col("_v"), _CENT_LEVELS)))
+    indexed = scored.withColumn("_v", _cents(F.col("price"))).select(
+        "*", F.explode(F.array(F.col("room_type"), F.lit(ANY_ROOM))).alias("_room")
+    ).where(F.col("_room").isNotNull()).select("*", F.inline(nodes_of(F.col("_v"), _CENT_LEVELS)))
     key = ["city", "_room", "radius_m", "accommodates", "level", "node"]
-    order = [F.col("nearby_places").desc(), F.col("price").asc(), F.col("listing_id").asc()]
-    best = top_per_group(indexed.where(F.col("_room").isNotNull()), key, order, k, rank_col="_nk").drop("_nk")
+    order = [F.col(score).desc(), F.col("price").asc(), F.col("listing_id").asc()]
+    best = top_per_group(indexed, key, order, k, rank_col="_nk").drop("_nk")
 
     lo = F.coalesce(_cents(F.col("budget_min")), F.lit(0).cast("long"))
     hi = F.coalesce(_cents(F.col("budget_max")), F.lit((1 << (_CENT_LEVELS + 1)) - 1).cast("long"))
     asks = prefs.select(
         "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce("room_type", F.lit(ANY_ROOM)).alias("_room"),
-        "radius_m", F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
+        "radius_m",
+        F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), _CENT_LEVELS)))
-    candidates = asks.join(best.select(*key, "listing_id", "price", "nearby_places"), key)
+    candidates = asks.join(best.select(*key, "listing_id", "price", score), key)
     ranked = top_per_group(candidates, ["pref_id"], order, k)
-    return ranked.select("pref_id", F.col("rank").cast("int"), "listing_id", "price", "nearby_places")
+    return ranked.select("pref_id", F.col("rank").cast("int"), "listing_id", "price", score)
+
+
+def suggest_listings(staged: DataFrame, prefs: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
+    """For each traveller preference, the ``k`` fitting listings with most places nearby.
+
+    A listing fits when city, room type (any when the preference has none),
+    budget (null bounds open) and guests all match.  Ranking is by nearby places
+    within the preference's radius (desc), price (asc) and listing id.
+    """
+    lst = priced_listings(staged)
+    radii = preference_radii(prefs)
+    if not radii:
+        return rank_fitting(lst.limit(0).withColumn("radius_m", F.lit(0)).withColumn("nearby_places", F.lit(0).cast("bigint")), prefs, "nearby_places", k)
+    scored = lst.join(nearby_counts(lst, places, radii), "listing_id")
+    return rank_fitting(scored, prefs, "nearby_places", k)
 
 
 SUGGEST_LISTINGS_SQL = f"""

@@ -178,16 +178,18 @@ def backfill_play_day(
 def merge_users_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge each delivered log file in path order into the stored users table."""
     store = store or new_run_dir(spark, "users_state")
-    log = _log(spark, root)
+    # Only logged-in plays change users; keep that narrow slice for the replay.
+    log = m.plays(_log(spark, root), logged_in=True).select(
+        "file_path", "userId", "page", *m.EVENT_ORDER, *m.USER_FIRST, "level"
+    ).persist()
     files = [r[0] for r in log.select("file_path").distinct().orderBy("file_path").collect()]
-    for path in files:
-        loads.merge_users_file(spark, store, log.where(F.col("file_path") == F.lit(path)))
     version = current_version(spark, store)
+    for path in files:
+        version = loads.merge_users_file(spark, store, log.where(F.col("file_path") == F.lit(path)), version)
+    log.unpersist()
     if version is None:
-        return loads.users_from_state(spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(loads.USER_STATE, ["bigint"] + ["string"] * 4 + ["bigint", "bigint", "int"] * 2)
-        )))
-    return loads.users_from_state(spark.read.parquet(version))
+        return loads.users_from_state(spark.createDataFrame([], loads.USER_STATE_SCHEMA))
+    return loads.users_from_state(spark.read.schema(loads.USER_STATE_SCHEMA).parquet(version))
 
 
 def source_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -196,6 +196,10 @@ def backfill_fact_day(log: DataFrame, song_files: DataFrame, day: dt.date, table
 
 # ---------------------------------------------------------------- daily user merge
 
+USER_STATE_SCHEMA = (
+    "user_id BIGINT, firstName STRING, lastName STRING, gender STRING, level STRING, first_ts BIGINT, "
+    "first_sessionId BIGINT, first_itemInSession INT, last_ts BIGINT, last_sessionId BIGINT, last_itemInSession INT"
+)
 USER_STATE = ["user_id", "firstName", "lastName", "gender", "level",
               "first_ts", "first_sessionId", "first_itemInSession",
               "last_ts", "last_sessionId", "last_itemInSession"]
@@ -226,11 +230,15 @@ def users_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_users_file(spark: SparkSession, store: str, batch_log: DataFrame) -> str:
+def merge_users_file(spark: SparkSession, store: str, batch_log: DataFrame, current: str | None = None) -> str:
     """Merge one delivered file into the stored users state: write the merged
-    state to a new version folder, then switch the pointer to it."""
-    cur = current_version(spark, store)
-    stored = spark.read.parquet(cur) if cur else None
+    state to a new version folder, then switch the pointer to it.
+
+    ``current`` names the version to merge into when the caller already knows
+    it; by default the pointer is read.  Returns the new version.
+    """
+    cur = current or current_version(spark, store)
+    stored = spark.read.schema(USER_STATE_SCHEMA).parquet(cur) if cur else None
     version = f"{store.rstrip('/')}/v-{uuid.uuid4().hex}"
     write_table(merge_user_state(stored, batch_log), version)
     publish(spark, store, version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Options of the quoted CSV dialect: header, every field quoted, quotes doubled,
 # and no trimming of leading or trailing spaces (the writer trims by default).
@@ -88,9 +89,8 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     small pointer table is the only step readers observe, so a failed run
     leaves the previous version in place.
     """
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite").parquet(
-        f"{root.rstrip('/')}/{POINTER}"
-    )
+    pointer = spark.range(1).select(F.lit(version).alias("version"))
+    pointer.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{POINTER}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

@@ -93,12 +93,14 @@ def profile_affinity(log: DataFrame, song_files: DataFrame, k: int = 5, min_play
     """
     r = resolved_plays(log, song_files, ["userId", "level"], logged_in=True).join(first_gender(log), "userId")
     cell = r.groupBy("gender", "level", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
-    cell = cell.withColumn("_profile_total", F.sum("plays").over(Window.partitionBy("gender", "level")))
+    # One row per profile (gender x level); the grand total is summed over those few rows.
+    profile = cell.groupBy("gender", "level").agg(F.sum("plays").alias("_profile_total")).withColumn(
+        "_all", F.sum("_profile_total").over(Window.partitionBy())
+    ).withColumnsRenamed({"gender": "_g", "level": "_l"})
     artist = cell.groupBy("artist_id").agg(F.sum("plays").alias("_artist_total"))
-    total = artist.agg(F.sum("_artist_total").alias("_all"))
     scored = (
-        cell.join(artist, "artist_id")
-        .join(F.broadcast(total), how="left")  # one row by construction
+        cell.join(profile, F.col("gender").eqNullSafe(F.col("_g")) & F.col("level").eqNullSafe(F.col("_l")))
+        .join(artist, "artist_id")
         .withColumn(
             "lift",
             (F.col("plays") / F.col("_profile_total")) / (F.col("_artist_total") / F.col("_all")),

@@ -193,18 +193,21 @@ WORD_PATTERN = r"\p{L}+"
 def review_scores(staged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lexicon score of each review: the sum of its words' scores, unknown words 0.
 
-    Words are exploded in place (no shuffle), scored by a broadcast join with
-    the lexicon, a fixed word list, and summed per review; the partial
-    aggregation collapses each review's words before the shuffle.
+    Each delivered row is scored where it was read: words are exploded in place,
+    scored by a broadcast join with the lexicon (a fixed word list) and summed
+    per row, so the review text never crosses a shuffle.  Repeated deliveries
+    of a review are removed afterwards on the small (id, score) rows.
     """
-    reviews = staged_reviews.where(F.col("comments").isNotNull()).dropDuplicates(["id"]).select(
-        "id", "listing_id", "comments"
+    rows = staged_reviews.where(F.col("comments").isNotNull()).select(
+        F.monotonically_increasing_id().alias("_row"), "id", "listing_id", "comments"
     )
-    words = reviews.select(
-        "id", "listing_id", F.explode_outer(F.regexp_extract_all(F.lower("comments"), F.lit(WORD_PATTERN), 0)).alias("word")
+    words = rows.select(
+        "_row", "id", "listing_id",
+        F.explode_outer(F.regexp_extract_all(F.lower("comments"), F.lit(WORD_PATTERN), 0)).alias("word"),
     )
     scored = words.join(F.broadcast(lexicon.select("word", "score")), "word", "left")
-    return scored.groupBy("id", "listing_id").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("score"))
+    per_row = scored.groupBy("_row", "id", "listing_id").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("score"))
+    return per_row.dropDuplicates(["id"]).select("id", "listing_id", "score")
 
 
 def text_sentiment(staged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_number(c) -> Column:
+    """A double when the text is a decimal number (optionally signed, with an
+    exponent); null when empty or anything else, ``NaN`` and ``Infinity`` included."""
+    t = F.trim(_col(c))
+    return F.when(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+
+
 def parse_digits_int(c) -> Column:
     """An int when the text is all digits, else null."""
     c = _col(c)

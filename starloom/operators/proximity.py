@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.config import ensure_checkpoint_dir
 from starloom.functions.geo import EARTH_RADIUS_M, Grid, haversine_m
 
 
@@ -68,6 +69,7 @@ def nearest(
     Only unsettled centres go on to the next, wider step, and each step's
     settled rows are written to the checkpoint folder so the plan stays short.
     """
+    ensure_checkpoint_dir(centres.sparkSession)
     todo = centres.where(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
     found = []
     w = Window.partitionBy(centre_key).orderBy(F.col("distance_m"), F.col(point_key))

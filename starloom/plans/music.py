@@ -256,9 +256,13 @@ def users_current(log: DataFrame) -> DataFrame:
     )
 
 
-def users_distinct(log: DataFrame) -> DataFrame:
-    """Every distinct (user_id, names, gender, level) among logged-in plays."""
-    return plays(log, logged_in=True).select(
+def users_distinct(log: DataFrame, logged_in: bool = True) -> DataFrame:
+    """Every distinct (user_id, names, gender, level) among plays.
+
+    With ``logged_in=False`` logged-out plays contribute a row with a null id,
+    as a set-based load that keeps null keys does.
+    """
+    return plays(log, logged_in=logged_in).select(
         user_id_of("userId").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level",
     ).distinct()

@@ -113,7 +113,7 @@ def scheduled_tables(log: DataFrame, song_files: DataFrame) -> dict[str, DataFra
         "staging_events": log,
         "staging_songs": song_files,
         "songplays": m.songplays_staged(log, song_files),
-        "users": m.users_distinct(log),
+        "users": m.users_distinct(log, logged_in=False),
         "songs": m.songs_distinct(song_files),
         "artists": m.artists_distinct(song_files),
         "time": m.time_dimension(log, weekday_style="sunday0", truncate_to_second=True),
@@ -153,6 +153,7 @@ def scheduled_load(spark: SparkSession, log: DataFrame, song_files: DataFrame, o
 def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """Key, not-null and text-length checks of the scheduled load's star tables."""
     t = scheduled_tables(log, song_files)
+    t["users"] = m.users_distinct(log)
     return union_all([
         check_constraints(t["songplays"], "songplays", ["songplay_id"], ["songplay_id", "start_time", "user_id"],
                           {"user_agent": 256}),
@@ -299,6 +300,7 @@ sp AS (SELECT md5(CAST(sessionId AS VARCHAR) || strftime(make_timestamp((ts // 1
               userAgent AS user_agent
        FROM p LEFT JOIN s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration),
 u AS (SELECT DISTINCT CAST(userId AS BIGINT) AS user_id, firstName, lastName, gender, level FROM p WHERE userId <> ''),
+ua AS (SELECT DISTINCT {_UID} AS user_id, firstName, lastName, gender, level FROM p),
 so AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_files),
 a AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location, artist_latitude, artist_longitude FROM song_files),
 t AS (SELECT DISTINCT ts // 1000 AS sec FROM p)
@@ -330,11 +332,11 @@ counts AS (
   SELECT 'staging_events' AS table_name, 'not_empty' AS check_name, (SELECT count(*) FROM listen_log) AS observed, 1 AS expected
   UNION ALL SELECT 'staging_songs', 'not_empty', (SELECT count(*) FROM song_files), 1
   UNION ALL SELECT 'songplays', 'not_empty', (SELECT count(*) FROM sp), 1
-  UNION ALL SELECT 'users', 'not_empty', (SELECT count(*) FROM u), 1
+  UNION ALL SELECT 'users', 'not_empty', (SELECT count(*) FROM ua), 1
   UNION ALL SELECT 'songs', 'not_empty', (SELECT count(*) FROM so), 1
   UNION ALL SELECT 'artists', 'not_empty', (SELECT count(*) FROM a), 1
   UNION ALL SELECT 'time', 'not_empty', (SELECT count(*) FROM t), 1
-  UNION ALL SELECT 'users', 'null_key', (SELECT count(*) FILTER (WHERE user_id IS NULL) FROM u), 0
+  UNION ALL SELECT 'users', 'null_key', (SELECT count(*) FILTER (WHERE user_id IS NULL) FROM ua), 0
   UNION ALL SELECT 'songs', 'null_key', (SELECT count(*) FILTER (WHERE song_id IS NULL) FROM so), 0
   UNION ALL SELECT 'artists', 'null_key', (SELECT count(*) FILTER (WHERE artist_id IS NULL) FROM a), 0)
 SELECT table_name, check_name, CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,

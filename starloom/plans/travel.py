@@ -17,6 +17,7 @@ from starloom.functions.text import (
     parse_digits_int,
     parse_iso_date,
     parse_money,
+    parse_number,
 )
 from starloom.operators.pick import first_per_key, last_per_key
 
@@ -43,7 +44,7 @@ def stage_reviews(raw: DataFrame) -> DataFrame:
 def stage_places(restaurants: DataFrame, attractions: DataFrame) -> DataFrame:
     """Restaurants and attractions in one table; polarity parsed as a double."""
     both = restaurants.unionByName(attractions)
-    return both.withColumn("polarity", F.col("polarity").try_cast("double"))
+    return both.withColumn("polarity", parse_number("polarity"))
 
 
 def latest_listings(staged: DataFrame, cols: list[str]) -> DataFrame:
@@ -244,9 +245,10 @@ STAGE_LISTINGS_SQL = (
 
 STAGE_REVIEWS_SQL = "SELECT * REPLACE (nullif(date, 'NA') AS date, nullif(comments, 'NA') AS comments) FROM review_raw"
 
-STAGE_PLACES_SQL = """
-SELECT * REPLACE (TRY_CAST(polarity AS DOUBLE) AS polarity) FROM restaurant_raw
-UNION ALL SELECT * REPLACE (TRY_CAST(polarity AS DOUBLE) AS polarity) FROM attraction_raw
+_NUMBER = "CASE WHEN regexp_full_match(trim(polarity), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(polarity) AS DOUBLE) END"
+STAGE_PLACES_SQL = f"""
+SELECT * REPLACE ({_NUMBER} AS polarity) FROM restaurant_raw
+UNION ALL SELECT * REPLACE ({_NUMBER} AS polarity) FROM attraction_raw
 """
 
 _TABLE_SQL = {

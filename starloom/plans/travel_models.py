@@ -269,7 +269,7 @@ pl AS (SELECT listing_id, sum(score) AS s, count(*) AS n FROM rs GROUP BY 1),
 l AS (SELECT id AS listing_id, latitude, longitude FROM listing_raw
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY scrape_id DESC) = 1),
 p AS (SELECT DISTINCT ON (category, id) category, id AS place_id, lower(trim(location)) AS city,
-             TRY_CAST(polarity AS DOUBLE) AS polarity, lat, lng
+             CASE WHEN regexp_full_match(trim(polarity), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(polarity) AS DOUBLE) END AS polarity, lat, lng
       FROM (SELECT * FROM restaurant_raw UNION ALL SELECT * FROM attraction_raw) WHERE lat IS NOT NULL AND lng IS NOT NULL),
 pairs AS (SELECT p.category, p.place_id, pl.s, pl.n FROM p, l JOIN pl USING (listing_id)
           WHERE 2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin((radians(l.latitude) - radians(p.lat)) / 2), 2)

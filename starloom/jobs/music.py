@@ -198,3 +198,11 @@ def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_star_constraints(spark: SparkSession, root: str) -> DataFrame:
     return loads.scheduled_constraints(_log(spark, root), _songs(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return r.session_summary(_log(spark, root))
+
+
+def subscription_changes(spark: SparkSession, root: str) -> DataFrame:
+    return r.subscription_changes(_log(spark, root))

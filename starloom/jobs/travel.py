@@ -199,3 +199,7 @@ def listing_recommender(spark: SparkSession, root: str, k: int = 5) -> DataFrame
         _listings(spark, root), _reviews(spark, root), read_raw(spark, root, "traveller_prefs"),
         r.proximity_places(_places(spark, root)), read_raw(spark, root, "word_polarity"), k,
     )
+
+
+def review_activity(spark: SparkSession, root: str) -> DataFrame:
+    return r.review_activity(_reviews(spark, root))

@@ -248,3 +248,58 @@ c AS (SELECT CAST(((ts // 86400000) + 3) % 7 AS INTEGER) AS weekday,
              CAST((ts // 3600000) % 24 AS INTEGER) AS hour, count(*) AS plays FROM p GROUP BY ALL)
 SELECT weekday, hour, plays, plays / CAST(sum(plays) OVER () AS DOUBLE) AS share FROM c
 """
+
+
+# ---------------------------------------------------------------- sessions and subscriptions
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per (session, listener): plays, distinct songs, first and last play and the
+    seconds between them.  Logged-out plays form their own null-listener row."""
+    p = distinct_plays(log, ["userId", "ts", "song", "artist"])
+    out = p.groupBy(F.col("sessionId").alias("session_id"), user_id_of("userId").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.struct("song", "artist")).alias("distinct_songs"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+    )
+    return out.select(
+        "session_id", "user_id", "plays", "distinct_songs",
+        F.timestamp_millis("_first").alias("first_play"), F.timestamp_millis("_last").alias("last_play"),
+        ((F.col("_last") - F.col("_first")) / 1000.0).alias("span_s"),
+    )
+
+
+SUBSCRIPTION_PAGES = ("Submit Upgrade", "Submit Downgrade")
+
+
+def subscription_changes(log: DataFrame) -> DataFrame:
+    """Per listener: upgrade and downgrade submissions, and the first and last of them."""
+    rows = log.where(F.col("page").isin(*SUBSCRIPTION_PAGES) & (F.col("userId") != "")).select(
+        "sessionId", "itemInSession", "userId", "page", "ts"
+    ).dropDuplicates(["sessionId", "itemInSession"])
+    out = rows.groupBy(user_id_of("userId").alias("user_id")).agg(
+        F.count_if(F.col("page") == "Submit Upgrade").alias("upgrades"),
+        F.count_if(F.col("page") == "Submit Downgrade").alias("downgrades"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+    )
+    return out.select(
+        "user_id", "upgrades", "downgrades", F.timestamp_millis("_first").alias("first_change"),
+        F.timestamp_millis("_last").alias("last_change"),
+    )
+
+
+SESSION_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, userId, ts, song, artist FROM listen_log WHERE page = 'NextSong')
+SELECT sessionId AS session_id, CAST(nullif(userId, '') AS BIGINT) AS user_id, count(*) AS plays,
+       count(DISTINCT (song, artist)) AS distinct_songs, make_timestamp(min(ts) * 1000) AS first_play,
+       make_timestamp(max(ts) * 1000) AS last_play, (max(ts) - min(ts)) / 1000.0 AS span_s
+FROM p GROUP BY 1, 2
+"""
+
+SUBSCRIPTION_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT sessionId, itemInSession, userId, page, ts FROM listen_log
+           WHERE page IN ('Submit Upgrade', 'Submit Downgrade') AND userId <> '')
+SELECT CAST(userId AS BIGINT) AS user_id, count(*) FILTER (WHERE page = 'Submit Upgrade') AS upgrades,
+       count(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrades,
+       make_timestamp(min(ts) * 1000) AS first_change, make_timestamp(max(ts) * 1000) AS last_change
+FROM r GROUP BY 1
+"""

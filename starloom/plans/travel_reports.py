@@ -436,3 +436,34 @@ f AS (SELECT p.pref_id, l.listing_id, l.price, nb.nearby_places
 ranked AS (SELECT *, row_number() OVER (PARTITION BY pref_id ORDER BY nearby_places DESC, price, listing_id) AS rank FROM f)
 SELECT pref_id, CAST(rank AS INTEGER) AS rank, listing_id, price, nearby_places FROM ranked WHERE rank <= 5
 """
+
+
+# ---------------------------------------------------------------- review activity
+
+# The text of the notes the platform posts itself when a host cancels.
+AUTOMATED_NOTE = "This is an automated posting."
+
+
+def review_activity(staged_reviews: DataFrame) -> DataFrame:
+    """Reviews per listing and month (of valid review dates), with the number and
+    share of automated cancellation notes among them."""
+    from starloom.functions.text import parse_iso_date
+
+    r = staged_reviews.select("id", "listing_id", "date", "comments").dropDuplicates(["id"]).withColumn(
+        "_d", parse_iso_date("date")
+    ).where(F.col("_d").isNotNull())
+    automated = F.coalesce(F.col("comments").contains(AUTOMATED_NOTE), F.lit(False))
+    out = r.groupBy("listing_id", F.trunc("_d", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(automated).alias("automated")
+    )
+    return out.withColumn("automated_share", F.col("automated") / F.col("reviews"))
+
+
+REVIEW_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT id, listing_id, nullif(date, 'NA') AS date, nullif(comments, 'NA') AS comments FROM review_raw),
+d AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS dd FROM r)
+SELECT listing_id, CAST(date_trunc('month', dd) AS DATE) AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE coalesce(contains(comments, 'This is an automated posting.'), false)) AS automated,
+       count(*) FILTER (WHERE coalesce(contains(comments, 'This is an automated posting.'), false)) / CAST(count(*) AS DOUBLE) AS automated_share
+FROM d WHERE dd IS NOT NULL GROUP BY 1, 2
+"""

@@ -14,6 +14,8 @@ CASES = [
     (jobs.audience_profile, r.AUDIENCE_PROFILE_SQL, False),
     (jobs.profile_affinity, r.PROFILE_AFFINITY_SQL, False),
     (jobs.listening_times, r.LISTENING_TIMES_SQL, False),
+    (jobs.session_summary, r.SESSION_SUMMARY_SQL, False),
+    (jobs.subscription_changes, r.SUBSCRIPTION_CHANGES_SQL, False),
 ]
 
 

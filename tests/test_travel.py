@@ -25,6 +25,7 @@ CASES = [
     (jobs.city_segments, r.CITY_SEGMENTS_SQL),
     (jobs.text_sentiment, r.TEXT_SENTIMENT_SQL),
     (jobs.listings_vs_attractions, r.LISTINGS_VS_ATTRACTIONS_SQL),
+    (jobs.review_activity, r.REVIEW_ACTIVITY_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.ids import assign_ids
+from starloom.operators.sample import sample_with_replacement
 from starloom.operators.pick import last_per_key
 
 SLOTS = range(1, 21)
@@ -118,20 +118,10 @@ def recipe_by_id(cat: DataFrame, meal_id: str) -> DataFrame:
 
 
 def random_recipes(spark: SparkSession, cat: DataFrame, n: int = 1, seed: int = 0) -> DataFrame:
-    """``n`` independent uniform draws from the catalogue (repeats allowed), fixed by ``seed``.
-
-    The catalogue is numbered 0..N-1 in id order; draw ``d`` picks the recipe
-    numbered ``hash(seed, d) mod N`` and is joined back by that number.
-    """
-    indexed = assign_ids(cat, ["idMeal"], F.substring("idMeal", 1, 3), "_idx", start=0)
-    total = indexed.count()
-    if total == 0 or n <= 0:
-        return indexed.limit(0).select(F.lit(0).alias("draw"), *RECIPE_FIELDS, "ingredients")
-    draws = spark.range(n).select(
-        F.col("id").cast("int").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).alias("_idx"),
+    """``n`` independent uniform draws from the catalogue (repeats allowed), fixed by ``seed``."""
+    return sample_with_replacement(
+        spark, cat.select(*RECIPE_FIELDS, "ingredients"), n, seed, ["idMeal"], F.substring("idMeal", 1, 3)
     )
-    return draws.join(indexed, "_idx").select("draw", *RECIPE_FIELDS, "ingredients")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -350,9 +350,6 @@ def nearby_counts(listings: DataFrame, places: DataFrame, radii: list[int]) -> D
     )
 
 
-ANY_ROOM = "\u0000any"
-
-
 def priced_listings(staged: DataFrame) -> DataFrame:
     """Latest listings with a known city and a parsed price, with coordinates."""
     return report_listings(staged, ["city", "room_type", "price", "accommodates", "latitude", "longitude"]).select(
@@ -374,31 +371,40 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
     every listing of its city: listings are indexed per (city, room type,
     radius, size, price node) keeping the best ``k`` per node, and each
     preference reads only the nodes that cover its budget (see
-    :mod:`starloom.operators.ranges`).
+    :mod:`starloom.operators.ranges`).  The price axis spans only the prices
+    that occur, so a listing is indexed under about ``log2(price range in
+    cents)`` nodes; a preference open to any room type asks each room type.
     """
     from starloom.operators.ranges import cover, nodes_of
 
-    top_size = scored.agg(F.max("accommodates")).first()[0]
-    if top_size is None:
+    # Small scalars of the listings: the price range, the largest size and the room types.
+    bounds = scored.agg(
+        F.min(_cents(F.col("price"))).alias("lo"), F.max(_cents(F.col("price"))).alias("hi"),
+        F.max("accommodates").alias("size"),
+    ).first()
+    rooms = [r[0] for r in scored.select("room_type").distinct().where("room_type IS NOT NULL").collect()]
+    if bounds["lo"] is None or bounds["size"] is None:
         return prefs.limit(0).select(
             "pref_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("listing_id"),
             F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(None).alias(score),
         )
-    indexed = scored.withColumn("_v", _cents(F.col("price"))).select(
-        "*", F.explode(F.array(F.col("room_type"), F.lit(ANY_ROOM))).alias("_room")
-    ).where(F.col("_room").isNotNull()).select("*", F.inline(nodes_of(F.col("_v"), _CENT_LEVELS)))
-    key = ["city", "_room", "radius_m", "accommodates", "level", "node"]
+    base, top, top_size = bounds["lo"], bounds["hi"], bounds["size"]
+    levels = max(1, int(top - base).bit_length())
+    indexed = scored.where(F.col("room_type").isNotNull()).withColumn("_v", _cents(F.col("price")) - F.lit(base)).select(
+        "*", F.inline(nodes_of(F.col("_v"), levels))
+    )
+    key = ["city", "room_type", "radius_m", "accommodates", "level", "node"]
     order = [F.col(score).desc(), F.col("price").asc(), F.col("listing_id").asc()]
     best = top_per_group(indexed, key, order, k, rank_col="_nk").drop("_nk")
 
-    lo = F.coalesce(_cents(F.col("budget_min")), F.lit(0).cast("long"))
-    hi = F.coalesce(_cents(F.col("budget_max")), F.lit((1 << (_CENT_LEVELS + 1)) - 1).cast("long"))
+    lo = F.greatest(F.coalesce(_cents(F.col("budget_min")), F.lit(base)), F.lit(base)) - F.lit(base)
+    hi = F.least(F.coalesce(_cents(F.col("budget_max")), F.lit(top)), F.lit(top)) - F.lit(base)
+    room = F.when(F.col("room_type").isNull(), F.array(*[F.lit(x) for x in rooms])).otherwise(F.array("room_type"))
     asks = prefs.select(
-        "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce("room_type", F.lit(ANY_ROOM)).alias("_room"),
-        "radius_m",
+        "pref_id", F.lower(F.trim("city")).alias("city"), F.explode(room).alias("room_type"), "radius_m",
         F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
-    ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), _CENT_LEVELS)))
+    ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), levels)))
     candidates = asks.join(best.select(*key, "listing_id", "price", score), key)
     ranked = top_per_group(candidates, ["pref_id"], order, k)
     return ranked.select("pref_id", F.col("rank").cast("int"), "listing_id", "price", score)

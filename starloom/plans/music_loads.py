@@ -12,8 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import user_id_of
-from starloom.functions.time import MS_PER_DAY, utc_date
+from starloom.functions.time import MS_PER_DAY
 from starloom.operators.quality import check_constraints, gate_report, union_all
 from starloom.plans import music as m
 from starloom.sources.sinks import current_version, publish, write_partitioned, write_table

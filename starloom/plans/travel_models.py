@@ -186,7 +186,7 @@ def place_review_polarity(staged: DataFrame, staged_reviews: DataFrame, places:
 
 # A listing counts as well rated from this review score on (0-100 scale).
 WELL_RATED = 95
-RECOMMENDER_FEATURES = ["nearby_places", "sentiment", "n_reviews", "log_price", "accommodates", "entire_home"]
+RECOMMENDER_FEATURES = ["nearby_places", "sentiment", "n_reviews", "log_price", "accommodates_f", "entire_home"]
 
 
 def recommender_inputs(staged: DataFrame, staged_reviews: DataFrame, places: DataFrame,
@@ -218,9 +218,8 @@ def recommender_inputs(staged: DataFrame, staged_reviews: DataFrame, places: Dat
 
 def fit_recommender(data: DataFrame, train_radius: int):
     """Logistic regression of the well-rated label, trained at one radius."""
-    cols = ["nearby_places", "sentiment", "n_reviews", "log_price", "accommodates_f", "entire_home"]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
+        VectorAssembler(inputCols=RECOMMENDER_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])

@@ -64,3 +64,32 @@ def test_range_cover_tiles_the_range(spark):
             covered += list(range(node.node << node.level, (node.node + 1) << node.level))
         assert sorted(covered) == list(range(row.lo, row.hi + 1))
         assert len(row.c) <= 2 * 13
+
+
+def test_grid_join_finds_pairs_across_edges_poles_and_the_antimeridian(spark):
+    import math
+    import random
+
+    from starloom.functions.geo import EARTH_RADIUS_M
+    from starloom.operators.proximity import within_distance
+
+    rng = random.Random(5)
+    # Made-up points clustered near cell edges, the antimeridian and both poles.
+    centres = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(60)]
+    centres += [(100 + i, 89.99 - rng.random() * 0.02, rng.uniform(-180, 180)) for i in range(20)]
+    centres += [(200 + i, rng.uniform(-5, 5), 179.999 - rng.random() * 0.004) for i in range(20)]
+    points = [(f"p{i}", c[1] + rng.uniform(-0.01, 0.01), ((c[2] + rng.uniform(-0.01, 0.01) + 180) % 360) - 180)
+              for i, c in enumerate(centres * 3)]
+    points += [(f"q{i}", -89.995, rng.uniform(-180, 180)) for i in range(10)]
+    metres = 900.0
+    cdf = spark.createDataFrame(centres, "cid INT, lat DOUBLE, lon DOUBLE")
+    pdf = spark.createDataFrame(points, "pid STRING, p_lat DOUBLE, p_lon DOUBLE")
+    got = {(r.cid, r.pid) for r in within_distance(cdf, pdf, metres).collect()}
+
+    def dist(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {(c[0], p[0]) for c in centres for p in points if dist(c[1], c[2], p[1], p[2]) <= metres}
+    assert got == want and len(want) > 100

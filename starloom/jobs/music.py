@@ -12,7 +12,7 @@ from starloom.operators.quality import QualityGateError
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
-from starloom.sources.sinks import current_version
+from starloom.sources.sinks import current_version, write_table
 from starloom.sources.tables import read_raw
 
 
@@ -106,13 +106,20 @@ def songplays_matched(spark: SparkSession, root: str) -> DataFrame:
     return m.songplays_matched(_log(spark, root), _songs(spark, root))
 
 
-def stage_listen_log(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = m.stage_listen_log(_log(spark, root))
+def stage_listen_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed log rows; rows with an invalid listener id go to ``<out>/quarantine``."""
+    out = out or new_run_dir(spark, "listen_log_staging")
+    valid, rejected = m.stage_listen_log(_log(spark, root))
+    write_table(rejected, f"{out}/quarantine")
     return valid.drop("ts")
 
 
-def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
-    flagged, _ = m.stage_song_files(_songs(spark, root))
+def stage_song_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All song rows flagged ``valid``; rows lacking a song or artist id also go to
+    ``<out>/quarantine``."""
+    out = out or new_run_dir(spark, "song_files_staging")
+    flagged, invalid = m.stage_song_files(_songs(spark, root))
+    write_table(invalid, f"{out}/quarantine")
     return flagged
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.config import new_run_dir
 from starloom.plans import query_tables as q
-from starloom.sources.sinks import read_quoted_csv, write_keyed_table, write_quoted_csv
+from starloom.sources.sinks import read_quoted_csv, write_keyed_table, write_quoted_csv, write_table
 from starloom.sources.tables import read_raw
 
 
@@ -18,8 +18,12 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return typed
 
 
-def stage_event_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(spark, root)
+def stage_event_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed event rows; rows whose numbers do not parse go to ``<out>/quarantine``."""
+    out = out or new_run_dir(spark, "event_csv_staging")
+    typed, rejected = q.stage_event_csv(read_raw(spark, root, "event_csv"))
+    write_table(rejected, f"{out}/quarantine")
+    return typed
 
 
 def event_extract(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

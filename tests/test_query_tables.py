@@ -60,3 +60,19 @@ def test_quoted_csv_round_trip_keeps_text(spark, scratch_dir):
         open(f"{path}/{n}", encoding="utf-8").read() for n in os.listdir(path) if n.endswith(".csv")
     )
     assert '"A ""quoted"" artist"' in text and '" spaced title "' in text
+
+
+def test_rows_with_bad_numbers_are_quarantined(spark, scratch_dir):
+    # A made-up export row whose session id is not a number.
+    bad = spark.createDataFrame(
+        [("A", "Logged In", "Ann", "F", "x1", "Lee", "1.5", "free", "T", "PUT", "NextSong", "1.7E+12", "zz", "S",
+          "200", "1.77641E+12", "3", "event_data/2026-03-02-events.csv")],
+        ", ".join(f"{c} STRING" for c in (
+            "artist auth firstName gender itemInSession lastName length level location method page registration "
+            "sessionId song status ts userId file_name").split()),
+    )
+    typed, rejected = q.stage_event_csv(bad)
+    assert typed.count() == 0 and rejected.count() == 1
+    out = f"{scratch_dir}/event_staging"
+    jobs.stage_event_csv(spark, data_dir("odd"), out)
+    assert spark.read.parquet(f"{out}/quarantine").count() == 0

@@ -150,16 +150,30 @@ def build_music_warehouse(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(f"{out}/songplays")
 
 
-def hourly_music_load(spark: SparkSession, root: str, out: str | None = None, retry_delay_s: float = 300.0) -> DataFrame:
+def hourly_music_load(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    retry_delay_s: float = 300.0,
+    run_date: dt.date | None = None,
+    dimension_mode: str = "replace",
+) -> DataFrame:
     """Run the scheduled load (one retry on error) and return its gate report.
 
-    The load is published only when every check passes.
+    With ``run_date`` only that date's log file is staged, as a scheduled or
+    backfill run does; by default every file is.  The run is published only
+    when every check passes.
     """
     out = out or new_run_dir(spark, "music_hourly")
-    result = loads.run_with_retry(
-        lambda: loads.scheduled_load(spark, _log(spark, root), _songs(spark, root), out), 1, retry_delay_s
-    )
-    return result["report"]
+
+    def run() -> dict:
+        log = _log(spark, root)
+        if run_date is not None:
+            log = log.where(F.col("file_path") == F.lit(loads.LOG_FILE_TEMPLATE.format(d=run_date)))
+        run_id = run_date.isoformat() if run_date else None
+        return loads.scheduled_load(spark, log, _songs(spark, root), out, run_id, dimension_mode)
+
+    return loads.run_with_retry(run, 1, retry_delay_s)["report"]
 
 
 def stage_log_period(

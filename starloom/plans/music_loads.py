@@ -134,21 +134,73 @@ def run_with_retry(task: Callable[[], dict], retries: int = 1, delay_s: float =
     raise AssertionError("unreachable")
 
 
-def scheduled_load(spark: SparkSession, log: DataFrame, song_files: DataFrame, out: str) -> dict:
-    """Stage, load fact and dimensions into a new version, run the gate, and
-    publish only when every check passes.  Returns ``{"version", "report", "published"}``."""
-    version = f"{out.rstrip('/')}/v-{uuid.uuid4().hex}"
-    for name, df in scheduled_tables(log, song_files).items():
-        write_table(df, f"{version}/{name}")
-    stored = {name: spark.read.parquet(f"{version}/{name}") for name in scheduled_tables(log, song_files)}
-    write_table(gate_report(stored, GATE_NULL_KEYS), f"{version}/_gate")
+def scheduled_load(
+    spark: SparkSession,
+    log: DataFrame,
+    song_files: DataFrame,
+    out: str,
+    run_id: str | None = None,
+    dimension_mode: str = "replace",
+) -> dict:
+    """One scheduled run: stage, append the fact, replace or append dimensions,
+    run the gate and publish only when every check passes.
+
+    The fact is append-only: each run's rows go to their own ``run_id``
+    partition of ``<out>/songplays`` and become visible when the run is
+    published (the published version lists the committed runs).  Dimensions
+    are written per run, replacing the previous ones or, with
+    ``dimension_mode='append'``, added to them.  A failed gate leaves the
+    previous version current and its run partition unlisted.
+
+    Returns ``{"version", "report", "published"}``.
+    """
+    if dimension_mode not in ("replace", "append"):
+        raise ValueError("dimension_mode must be 'replace' or 'append'")
+    run_id = run_id or uuid.uuid4().hex
+    version = f"{out.rstrip('/')}/runs/{run_id}"
+    previous = current_version(spark, out)
+    write_table(log, f"{version}/staging_events", mode="overwrite")
+    write_table(song_files, f"{version}/staging_songs", mode="overwrite")
+    events = spark.read.parquet(f"{version}/staging_events")
+    songs = spark.read.parquet(f"{version}/staging_songs")
+    built = scheduled_tables(events, songs)
+    built["songplays"].withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run_id").parquet(f"{out}/songplays")
+    for name in ("users", "songs", "artists", "time"):
+        df = built[name]
+        if dimension_mode == "append" and previous is not None:
+            df = spark.read.parquet(f"{previous}/{name}").unionByName(df)
+        write_table(df, f"{version}/{name}", mode="overwrite")
+    runs = [run_id] + (committed_runs(spark, previous) if previous else [])
+    fact = spark.read.parquet(f"{out}/songplays").where(F.col("run_id").isin(runs)).drop("run_id")
+    stored = {"staging_events": events, "staging_songs": songs, "songplays": fact}
+    stored.update({name: spark.read.parquet(f"{version}/{name}") for name in ("users", "songs", "artists", "time")})
+    write_table(gate_report(stored, GATE_NULL_KEYS), f"{version}/_gate", mode="overwrite")
     report = spark.read.parquet(f"{version}/_gate")
     ok = report.where(~F.col("passed")).isEmpty()
     if ok:
+        spark.createDataFrame([(r,) for r in runs], "run_id STRING").coalesce(1).write.mode("overwrite").parquet(
+            f"{version}/_runs"
+        )
         publish(spark, out, version)
     return {"version": version, "report": report, "published": ok}
 
 
+def committed_runs(spark: SparkSession, version: str) -> list[str]:
+    """Run ids whose fact rows a published version includes."""
+    return [r[0] for r in spark.read.parquet(f"{version}/_runs").collect()]
+
+
+def published_fact(spark: SparkSession, out: str) -> DataFrame:
+    """The scheduled fact as published: the rows of every committed run."""
+    version = current_version(spark, out)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been published under {out}")
+    runs = committed_runs(spark, version)
+    return spark.read.parquet(f"{out}/songplays").where(F.col("run_id").isin(runs)).drop("run_id")
+
+
 def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """Key, not-null and text-length checks of the scheduled load's star tables."""
     t = scheduled_tables(log, song_files)

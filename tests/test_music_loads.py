@@ -184,3 +184,25 @@ def test_approx_price_quantiles_rank_error(spark):
         for q, est in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             ranks = [i for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_scheduled_runs_append_the_fact_and_hide_failed_runs(spark, scratch_dir):
+    root = data_dir("odd")
+    out = f"{scratch_dir}/scheduled"
+    log, songs = read_raw(spark, root, "listen_log"), read_raw(spark, root, "song_files")
+    day1 = log.where(F.col("file_path") == "log_data/2026/03/2026-03-10-events.json")
+    day2 = log.where(F.col("file_path") == "log_data/2026/03/2026-03-11-events.json")
+    keyed = songs.where("song_id IS NOT NULL AND artist_id IS NOT NULL")
+    first = loads.scheduled_load(spark, day1, keyed, out, "r1", "append")
+    assert first["published"]
+    second = loads.scheduled_load(spark, day2, keyed, out, "r2", "append")
+    assert second["published"]
+    fact = loads.published_fact(spark, out)
+    both = m.songplays_staged(day1, keyed).unionByName(m.songplays_staged(day2, keyed))
+    assert sorted(fact.collect()) == sorted(both.collect())
+    users = spark.read.parquet(f"{current_version(spark, out)}/users")
+    assert users.count() >= m.users_distinct(day1.unionByName(day2), logged_in=False).count()
+    # A run whose catalogue lacks keys fails the gate and stays invisible.
+    failed = loads.scheduled_load(spark, day2, songs, out, "r3", "replace")
+    assert not failed["published"]
+    assert sorted(loads.published_fact(spark, out).collect()) == sorted(both.collect())

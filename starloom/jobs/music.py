@@ -227,3 +227,7 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_changes(spark: SparkSession, root: str) -> DataFrame:
     return r.subscription_changes(_log(spark, root))
+
+
+def churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return r.churn_by_month(_log(spark, root))

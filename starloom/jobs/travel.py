@@ -203,3 +203,7 @@ def listing_recommender(spark: SparkSession, root: str, k: int = 5) -> DataFrame
 
 def review_activity(spark: SparkSession, root: str) -> DataFrame:
     return r.review_activity(_reviews(spark, root))
+
+
+def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    return r.host_portfolio(_listings(spark, root))

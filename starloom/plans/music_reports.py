@@ -303,3 +303,20 @@ SELECT CAST(userId AS BIGINT) AS user_id, count(*) FILTER (WHERE page = 'Submit
        make_timestamp(min(ts) * 1000) AS first_change, make_timestamp(max(ts) * 1000) AS last_change
 FROM r GROUP BY 1
 """
+
+
+def churn_by_month(log: DataFrame) -> DataFrame:
+    """Listeners whose last play falls in each UTC month, by their level on that play."""
+    p = plays(log, logged_in=True).select("userId", *EVENT_ORDER, "level")
+    last = p.groupBy("userId").agg(F.max(F.struct(*EVENT_ORDER, "level")).alias("_l"))
+    return last.groupBy(
+        F.trunc(utc_date(F.col("_l.ts")), "month").alias("month"), F.col("_l.level").alias("level")
+    ).agg(F.count(F.lit(1)).alias("listeners"))
+
+
+CHURN_BY_MONTH_SQL = """
+WITH l AS (SELECT userId, max(struct_pack(a := ts, b := sessionId, c := itemInSession, lv := level)) AS m
+           FROM listen_log WHERE page = 'NextSong' AND userId <> '' GROUP BY 1)
+SELECT CAST(date_trunc('month', make_timestamp(m.a * 1000)) AS DATE) AS month, m.lv AS level, count(*) AS listeners
+FROM l GROUP BY 1, 2
+"""

@@ -473,3 +473,22 @@ SELECT listing_id, CAST(date_trunc('month', dd) AS DATE) AS month, count(*) AS r
        count(*) FILTER (WHERE coalesce(contains(comments, 'This is an automated posting.'), false)) / CAST(count(*) AS DOUBLE) AS automated_share
 FROM d WHERE dd IS NOT NULL GROUP BY 1, 2
 """
+
+
+def host_portfolio(staged: DataFrame) -> DataFrame:
+    """Per host over the latest scrape: listings, cities, mean price and mean rating."""
+    lst = report_listings(staged, ["host_id", "city", "price", "review_scores_rating"]).select(
+        "host_id", "city", parse_money("price").cast("double").alias("price"),
+        parse_whole_number("review_scores_rating").alias("rating"),
+    )
+    return lst.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_distinct("city").alias("cities"),
+        F.avg("price").alias("avg_price"), F.avg("rating").alias("avg_rating"),
+    )
+
+
+HOST_PORTFOLIO_SQL = f"""
+SELECT host_id, count(*) AS listings, count(DISTINCT city) AS cities, avg(CAST({_PRICE} AS DOUBLE)) AS avg_price,
+       avg({_RATING}) AS avg_rating
+FROM {_RL} GROUP BY 1
+"""

@@ -16,6 +16,7 @@ CASES = [
     (jobs.listening_times, r.LISTENING_TIMES_SQL, False),
     (jobs.session_summary, r.SESSION_SUMMARY_SQL, False),
     (jobs.subscription_changes, r.SUBSCRIPTION_CHANGES_SQL, False),
+    (jobs.churn_by_month, r.CHURN_BY_MONTH_SQL, False),
 ]
 
 

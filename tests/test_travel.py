@@ -26,6 +26,7 @@ CASES = [
     (jobs.text_sentiment, r.TEXT_SENTIMENT_SQL),
     (jobs.listings_vs_attractions, r.LISTINGS_VS_ATTRACTIONS_SQL),
     (jobs.review_activity, r.REVIEW_ACTIVITY_SQL),
+    (jobs.host_portfolio, r.HOST_PORTFOLIO_SQL),
 ]
 
 

@@ -27,7 +27,7 @@ from starloom.sources.schemas import (
 EXPORT_CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
-def _relative(root: str, column: str = "_metadata.file_path"):
+def relative_path(root: str, column: str = "_metadata.file_path"):
     """The delivering file's path relative to ``root`` (scheme and prefix removed)."""
     base = root.rstrip("/").split("://")[-1].lstrip("/")
     path = F.regexp_replace(F.col(column), r"^[a-zA-Z]+:", "")
@@ -55,7 +55,7 @@ def scan_files(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(root)
-    return df.select("*", _relative(root).alias(lineage))
+    return df.select("*", relative_path(root).alias(lineage))
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:

@@ -27,20 +27,27 @@ from starloom.functions.time import MS_PER_DAY, MS_PER_HOUR
 from starloom.operators.quality import QualityGateError
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
+from starloom.sources.files import relative_path
 from starloom.sources.schemas import LISTEN_LOG
 from starloom.sources.sinks import current_version
 
 LOG_SCHEMA = LISTEN_LOG + ", file_path STRING"
 
 
-def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The delivery folder as a stream of log rows, oldest files first."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(source)
-    )
+def log_stream(spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+    """The delivery folder as a stream of log rows, oldest files first.
+
+    ``fmt='parquet'`` reads landed files that carry ``file_path``;
+    ``fmt='json'`` reads the raw JSON-lines log files and takes ``file_path``
+    from each file's path relative to ``source``.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
+    if fmt == "parquet":
+        return reader.schema(LOG_SCHEMA).parquet(source)
+    if fmt == "json":
+        rows = reader.schema(LISTEN_LOG).json(source)
+        return rows.select("*", relative_path(source).alias("file_path"))
+    raise ValueError(f"unknown log file format {fmt!r}")
 
 
 def run_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -112,10 +119,12 @@ def current_users(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_users(
-    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
     """Keep the users table current from arriving files; returns it after all files."""
-    run_available(log_stream(spark, source, files_per_batch), lambda df, _: merge_users_batch(df, store), checkpoint)
+    run_available(
+        log_stream(spark, source, files_per_batch, fmt), lambda df, _: merge_users_batch(df, store), checkpoint
+    )
     return current_users(spark, store)
 
 
@@ -173,12 +182,14 @@ def hourly_plays(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def stream_hourly_plays(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
     """Running hourly play and listener counts; returns them after all files."""
     store, updates = f"{out}/plays_by_day", f"{out}/hour_updates"
     run_available(
-        log_stream(spark, source, files_per_batch), lambda df, bid: update_hours(df, bid, store, updates), checkpoint
+        log_stream(spark, source, files_per_batch, fmt),
+        lambda df, bid: update_hours(df, bid, store, updates),
+        checkpoint,
     )
     return hourly_plays(spark, updates)
 
@@ -211,7 +222,13 @@ def load_star_batch(batch: DataFrame, out: str) -> None:
 
 
 def incremental_star(
-    spark: SparkSession, source: str, song_files: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    song_files: DataFrame,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Load arriving files into the star stores; return the fact after all files.
 
@@ -219,7 +236,7 @@ def incremental_star(
     when the fact is read, which makes a late file count as if it had arrived
     on time.
     """
-    run_available(log_stream(spark, source, files_per_batch), lambda df, _: load_star_batch(df, out), checkpoint)
+    run_available(log_stream(spark, source, files_per_batch, fmt), lambda df, _: load_star_batch(df, out), checkpoint)
     return star_fact(spark, song_files, out)
 
 

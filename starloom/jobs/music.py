@@ -12,7 +12,7 @@ from starloom.operators.quality import QualityGateError
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
-from starloom.sources.sinks import current_version, write_table
+from starloom.sources.sinks import current_version, read_current_partitions, write_partition_version, write_table
 from starloom.sources.tables import read_raw
 
 
@@ -182,8 +182,9 @@ def stage_log_period(
     """Stage one run date's log file into its partition of the staging table."""
     out = out or new_run_dir(spark, "log_staging")
     staged = loads.stage_log_period(_log(spark, root), run_date)
-    loads.write_period(staged.withColumn("run_date", F.lit(run_date)), out, "run_date")
-    return spark.read.parquet(out).where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+    write_partition_version(staged, out, "run_date", run_date)
+    current = read_current_partitions(spark, out, "run_date")
+    return current.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
 
 
 def backfill_play_day(
@@ -193,7 +194,8 @@ def backfill_play_day(
     out = out or new_run_dir(spark, "songplays_by_day")
     for _ in range(2):
         loads.backfill_fact_day(_log(spark, root), _songs(spark, root), day, out)
-    return spark.read.parquet(out).where(F.col("play_date") == F.lit(day)).drop("play_date")
+    current = read_current_partitions(spark, out, "play_date")
+    return current.where(F.col("play_date") == F.lit(day)).drop("play_date")
 
 
 def merge_users_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

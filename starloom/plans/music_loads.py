@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from starloom.functions.time import MS_PER_DAY
 from starloom.operators.quality import check_constraints, gate_report, union_all
 from starloom.plans import music as m
-from starloom.sources.sinks import current_version, publish, write_partitioned, write_table
+from starloom.sources.sinks import (
+    current_version,
+    publish,
+    write_partition_version,
+    write_partitioned,
+    write_table,
+)
 
 STAR_KEYS = {
     "songs": "song_id",
@@ -145,50 +151,51 @@ def scheduled_load(
     """One scheduled run: stage, append the fact, replace or append dimensions,
     run the gate and publish only when every check passes.
 
-    The fact is append-only: each run's rows go to their own ``run_id``
-    partition of ``<out>/songplays`` and become visible when the run is
-    published (the published version lists the committed runs).  Dimensions
-    are written per run, replacing the previous ones or, with
-    ``dimension_mode='append'``, added to them.  A failed gate leaves the
-    previous version current and its run partition unlisted.
+    Every attempt writes to fresh folders and nothing is overwritten.  The fact
+    is append-only: an attempt's rows go to their own ``attempt`` partition of
+    ``<out>/songplays`` and become visible when the attempt is published (the
+    published version lists the committed attempts; a new attempt of the same
+    ``run_id`` supersedes the earlier one).  Dimensions are written per
+    attempt, replacing the previous ones or, with ``dimension_mode='append'``,
+    added to them.  A failed gate leaves the previous version current.
 
     Returns ``{"version", "report", "published"}``.
     """
     if dimension_mode not in ("replace", "append"):
         raise ValueError("dimension_mode must be 'replace' or 'append'")
     run_id = run_id or uuid.uuid4().hex
-    version = f"{out.rstrip('/')}/runs/{run_id}"
+    attempt = f"{run_id}.{uuid.uuid4().hex[:12]}"
+    version = f"{out.rstrip('/')}/runs/{attempt}"
     previous = current_version(spark, out)
-    write_table(log, f"{version}/staging_events", mode="overwrite")
-    write_table(song_files, f"{version}/staging_songs", mode="overwrite")
+    write_table(log, f"{version}/staging_events")
+    write_table(song_files, f"{version}/staging_songs")
     events = spark.read.parquet(f"{version}/staging_events")
     songs = spark.read.parquet(f"{version}/staging_songs")
     built = scheduled_tables(events, songs)
-    built["songplays"].withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("run_id").parquet(f"{out}/songplays")
+    built["songplays"].withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(
+        f"{out}/songplays"
+    )
     for name in ("users", "songs", "artists", "time"):
         df = built[name]
         if dimension_mode == "append" and previous is not None:
             df = spark.read.parquet(f"{previous}/{name}").unionByName(df)
-        write_table(df, f"{version}/{name}", mode="overwrite")
-    runs = [run_id] + (committed_runs(spark, previous) if previous else [])
-    fact = spark.read.parquet(f"{out}/songplays").where(F.col("run_id").isin(runs)).drop("run_id")
+        write_table(df, f"{version}/{name}")
+    kept = [a for a in (committed_runs(spark, previous) if previous else []) if a.rsplit(".", 1)[0] != run_id]
+    attempts = [attempt, *kept]
+    fact = spark.read.parquet(f"{out}/songplays").where(F.col("attempt").isin(attempts)).drop("attempt")
     stored = {"staging_events": events, "staging_songs": songs, "songplays": fact}
     stored.update({name: spark.read.parquet(f"{version}/{name}") for name in ("users", "songs", "artists", "time")})
-    write_table(gate_report(stored, GATE_NULL_KEYS), f"{version}/_gate", mode="overwrite")
+    write_table(gate_report(stored, GATE_NULL_KEYS), f"{version}/_gate")
     report = spark.read.parquet(f"{version}/_gate")
     ok = report.where(~F.col("passed")).isEmpty()
     if ok:
-        spark.createDataFrame([(r,) for r in runs], "run_id STRING").coalesce(1).write.mode("overwrite").parquet(
-            f"{version}/_runs"
-        )
+        spark.createDataFrame([(a,) for a in attempts], "attempt STRING").coalesce(1).write.parquet(f"{version}/_runs")
         publish(spark, out, version)
     return {"version": version, "report": report, "published": ok}
 
 
 def committed_runs(spark: SparkSession, version: str) -> list[str]:
-    """Run ids whose fact rows a published version includes."""
+    """Attempts whose fact rows a published version includes."""
     return [r[0] for r in spark.read.parquet(f"{version}/_runs").collect()]
 
 
@@ -197,8 +204,8 @@ def published_fact(spark: SparkSession, out: str) -> DataFrame:
     version = current_version(spark, out)
     if version is None:
         raise FileNotFoundError(f"nothing has been published under {out}")
-    runs = committed_runs(spark, version)
-    return spark.read.parquet(f"{out}/songplays").where(F.col("run_id").isin(runs)).drop("run_id")
+    attempts = committed_runs(spark, version)
+    return spark.read.parquet(f"{out}/songplays").where(F.col("attempt").isin(attempts)).drop("attempt")
 
 
 def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:
@@ -226,11 +233,6 @@ def stage_log_period(log: DataFrame, run_date: dt.date, template: str = LOG_FILE
     return valid
 
 
-def write_period(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions present in ``df`` of a table partitioned by ``column``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 def _day_bounds(day: dt.date) -> tuple[int, int]:
     start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1000)
     return start, start + MS_PER_DAY
@@ -242,8 +244,7 @@ def backfill_fact_day(log: DataFrame, song_files: DataFrame, day: dt.date, table
     untouched and a second run leaves the table unchanged."""
     lo, hi = _day_bounds(day)
     plays = log.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    fact = m.songplays_staged(plays, song_files).withColumn("play_date", F.lit(day))
-    write_period(fact, table, "play_date")
+    write_partition_version(m.songplays_staged(plays, song_files), table, "play_date", day)
 
 
 # ---------------------------------------------------------------- daily user merge

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,24 +83,62 @@ def write_keyed_table(
 POINTER = "_current"
 
 
+def _sequence() -> int:
+    """A commit sequence number: nanoseconds since the epoch on the Spark driver."""
+    return time.time_ns()
+
+
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Point readers of ``root`` at a fully written version folder.
 
-    Versions are written beside each other and never modified; switching the
-    small pointer table is the only step readers observe, so a failed run
-    leaves the previous version in place.
+    Versions are written beside each other and never modified.  Publishing
+    appends one record (version, sequence) to the pointer log; readers take
+    the latest record.  Nothing is overwritten or removed, so a failed run
+    leaves the previous version current.
     """
-    pointer = spark.range(1).select(F.lit(version).alias("version"))
-    pointer.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{POINTER}")
+    record = spark.range(1).select(F.lit(version).alias("version"), F.lit(_sequence()).cast("long").alias("seq"))
+    record.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{POINTER}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The version folder ``root`` currently points at, or None before the first publish."""
     path = f"{root.rstrip('/')}/{POINTER}"
     try:
-        rows = spark.read.parquet(path).limit(1).collect()
+        rows = spark.read.schema("version STRING, seq BIGINT").parquet(path).orderBy(F.desc("seq")).limit(1).collect()
     except Exception as err:  # the pointer does not exist before the first publish
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
     return rows[0][0] if rows else None
+
+
+# ---------------------------------------------------------------- versioned partitions
+
+VERSIONS = "_versions"
+
+
+def write_partition_version(df: DataFrame, table: str, column: str, value) -> None:
+    """Replace the rows of one partition value of ``table`` without deleting anything.
+
+    The rows are appended under a new version folder of that partition and a
+    (value, version) record is appended to the table's version log; readers of
+    :func:`read_current_partitions` see only the latest version of each value,
+    so a rerun replaces the partition and other partitions stay untouched.
+    """
+    seq = _sequence()
+    df.withColumn(column, F.lit(value)).withColumn("_version", F.lit(seq).cast("long")).write.mode(
+        "append"
+    ).partitionBy(column, "_version").parquet(table)
+    record = df.sparkSession.range(1).select(F.lit(value).alias(column), F.lit(seq).cast("long").alias("_version"))
+    record.coalesce(1).write.mode("append").parquet(f"{table.rstrip('/')}/{VERSIONS}")
+
+
+def read_current_partitions(spark: SparkSession, table: str, column: str) -> DataFrame:
+    """The rows of the latest version of every partition value of ``table``."""
+    log = spark.read.parquet(f"{table.rstrip('/')}/{VERSIONS}")
+    latest = log.groupBy(column).agg(F.max("_version").alias("_version")).collect()
+    data = spark.read.parquet(table)
+    keep = F.lit(False)
+    for row in latest:  # one pair per partition value: a small list
+        keep = keep | ((F.col(column) == F.lit(row[column])) & (F.col("_version") == F.lit(row["_version"])))
+    return data.where(keep).drop("_version")

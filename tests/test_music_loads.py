@@ -10,7 +10,7 @@ from starloom.jobs import music as jobs
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
-from starloom.sources.sinks import current_version
+from starloom.sources.sinks import current_version, read_current_partitions
 from starloom.sources.tables import read_raw
 
 
@@ -99,12 +99,13 @@ def test_backfill_leaves_other_days_untouched(spark, scratch_dir):
     table = f"{scratch_dir}/by_day"
     log, songs = read_raw(spark, root, "listen_log"), read_raw(spark, root, "song_files")
     loads.backfill_fact_day(log, songs, dt.date(2026, 3, 11), table)
-    other = sorted(spark.read.parquet(table).collect())
+    other = sorted(read_current_partitions(spark, table, "play_date").collect())
     loads.backfill_fact_day(log, songs, dt.date(2026, 3, 10), table)
+    first = sorted(read_current_partitions(spark, table, "play_date").where("play_date = '2026-03-10'").collect())
     loads.backfill_fact_day(log, songs, dt.date(2026, 3, 10), table)
-    stored = spark.read.parquet(table)
+    stored = read_current_partitions(spark, table, "play_date")
     assert sorted(stored.where("play_date = '2026-03-11'").collect()) == other
-    assert stored.where("play_date = '2026-03-10'").count() > 0
+    assert sorted(stored.where("play_date = '2026-03-10'").collect()) == first and first
 
 
 def test_merge_is_order_free(spark):
@@ -197,6 +198,8 @@ def test_scheduled_runs_append_the_fact_and_hide_failed_runs(spark, scratch_dir)
     assert first["published"]
     second = loads.scheduled_load(spark, day2, keyed, out, "r2", "append")
     assert second["published"]
+    # Running r2 again supersedes its first attempt instead of adding to it.
+    assert loads.scheduled_load(spark, day2, keyed, out, "r2", "append")["published"]
     fact = loads.published_fact(spark, out)
     both = m.songplays_staged(day1, keyed).unionByName(m.songplays_staged(day2, keyed))
     assert sorted(fact.collect()) == sorted(both.collect())

@@ -63,8 +63,8 @@ def build_checked_star(spark: SparkSession, log: DataFrame, song_files: DataFram
         write_table(df, f"{version}/{name}")
     stored = {name: spark.read.parquet(f"{version}/{name}") for name in STAR_KEYS}
     report = star_checks(stored)
-    write_table(report, f"{version}/_checks")
-    report = spark.read.parquet(f"{version}/_checks")
+    write_table(report, f"{version}/_quality")
+    report = spark.read.parquet(f"{version}/_quality")
     ok = report.where(~F.col("passed")).isEmpty()
     if ok:
         publish(spark, out, version)

@@ -81,18 +81,24 @@ PLAY_STORE_SCHEMA = (
 _STORE_COLS = ["sessionId", "itemInSession", "ts", "userId", "level", "location", "userAgent", "song", "artist", "length", "page"]
 
 
-def insert_new_plays(batch: DataFrame, store: str) -> DataFrame:
-    """Append the batch's plays whose key is not stored yet; returns the new rows.
+def insert_new_plays(batch: DataFrame, store: str) -> tuple[DataFrame, list[int], int]:
+    """Append the batch's plays whose key is not stored yet.
 
-    The store is partitioned by the play's UTC day, so only the days a batch
-    touches are read to find keys already present.
+    Returns the new rows (cached), the UTC days the batch touched and the
+    number of its plays without a key.  The store is partitioned by the play's
+    day, so only the touched days are read to find keys already present.
     """
     spark = batch.sparkSession
     plays = (
         m.plays(batch).select(*_STORE_COLS).dropDuplicates(list(m.PLAY_KEY))
         .withColumn("play_day", F.floor(F.col("ts") / MS_PER_DAY))
     ).cache()
-    days = [r[0] for r in plays.select("play_day").distinct().collect()]
+    # One pass gives the touched days and the rows that would break the key.
+    per_day = plays.groupBy("play_day").agg(
+        F.count_if(F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()).alias("bad")
+    ).collect()
+    days = [r["play_day"] for r in per_day]
+    bad = sum(r["bad"] for r in per_day)
     stored = _read_or_none(spark, store, PLAY_STORE_SCHEMA)
     new = plays
     if stored is not None and days:
@@ -101,7 +107,7 @@ def insert_new_plays(batch: DataFrame, store: str) -> DataFrame:
     new = new.cache()
     new.repartition("play_day").write.mode("append").partitionBy("play_day").parquet(store)
     plays.unpersist()
-    return new
+    return new, days, bad
 
 
 # ---------------------------------------------------------------- users
@@ -199,26 +205,29 @@ def stream_hourly_plays(
 TIME_SCHEMA = "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, weekday INT, play_day BIGINT"
 
 
-def load_star_batch(batch: DataFrame, out: str) -> None:
+def load_star_batch(batch: DataFrame, out: str, state: dict) -> None:
     """Apply one batch to the stores: plays (insert-ignore), users (merge) and
-    time (new instants only), then check what the batch added."""
+    time (new instants only), then check what the batch added.
+
+    ``state`` carries the current users version between batches of one run, so
+    the pointer is read once per run rather than once per batch.
+    """
     spark = batch.sparkSession
-    new = insert_new_plays(batch, f"{out}/plays")
-    merge_users_batch(batch, f"{out}/users")
+    new, days, bad = insert_new_plays(batch, f"{out}/plays")
+    if bad:
+        new.unpersist()
+        raise QualityGateError(f"batch holds {bad} plays without a complete key")
+    if "users" not in state:
+        state["users"] = current_version(spark, f"{out}/users")
+    state["users"] = loads.merge_users_file(spark, f"{out}/users", batch, state["users"])
     instants = m.time_dimension(new).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
-    days = [r[0] for r in new.select("play_day").distinct().collect()]
     stored = _read_or_none(spark, f"{out}/time", TIME_SCHEMA)
     if stored is not None and days:
         instants = instants.join(
             stored.where(F.col("play_day").isin(days)).select("start_time", "play_day"), ["start_time", "play_day"], "left_anti"
         )
     instants.repartition("play_day").write.mode("append").partitionBy("play_day").parquet(f"{out}/time")
-    bad = new.agg(
-        F.count_if(F.col("sessionId").isNull() | F.col("ts").isNull()).alias("null_keys")
-    ).first()
     new.unpersist()
-    if bad and bad["null_keys"]:
-        raise QualityGateError(f"batch added {bad['null_keys']} plays without a key")
 
 
 def incremental_star(
@@ -236,7 +245,10 @@ def incremental_star(
     when the fact is read, which makes a late file count as if it had arrived
     on time.
     """
-    run_available(log_stream(spark, source, files_per_batch, fmt), lambda df, _: load_star_batch(df, out), checkpoint)
+    state: dict = {}
+    run_available(
+        log_stream(spark, source, files_per_batch, fmt), lambda df, _: load_star_batch(df, out, state), checkpoint
+    )
     return star_fact(spark, song_files, out)
 
 

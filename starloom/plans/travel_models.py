@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.config import ensure_checkpoint_dir
 from starloom.functions.text import fold_city, parse_money, parse_whole_number
 from starloom.operators.proximity import within_distance
 from starloom.plans.travel import latest_listings, report_listings
@@ -65,7 +66,8 @@ def segment_inputs(staged: DataFrame) -> DataFrame:
 
 def fit_segments(staged: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30):
     """Fit the segment model; returns (fitted pipeline, listings with features)."""
-    data = segment_inputs(staged)
+    ensure_checkpoint_dir(staged.sparkSession)
+    data = segment_inputs(staged).checkpoint()
     pipeline = Pipeline(stages=[
         Imputer(inputCols=["rating"], outputCols=["rating_f"], strategy="median"),
         VectorAssembler(inputCols=["log_price", "accommodates", "rating_f", "lat", "lon"], outputCol="raw"),
@@ -111,7 +113,8 @@ def price_inputs(staged: DataFrame) -> DataFrame:
 
 
 def fit_price_model(staged: DataFrame, reg: float = 0.01):
-    data = price_inputs(staged)
+    ensure_checkpoint_dir(staged.sparkSession)
+    data = price_inputs(staged).checkpoint()
     cats = ["room_type", "neighbourhood", "city"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
@@ -240,7 +243,10 @@ def recommender_scores(staged: DataFrame, staged_reviews: DataFrame, prefs: Data
     """Model score of every priced listing at every preference radius, and the
     model's held-out area under the ROC curve."""
     radii = preference_radii(prefs) or [500]
-    data = recommender_inputs(staged, staged_reviews, places, lexicon, radii)
+    # The features feed fitting, evaluation and scoring; write them once to the
+    # checkpoint folder so the grid join and review scoring run a single time.
+    ensure_checkpoint_dir(staged.sparkSession)
+    data = recommender_inputs(staged, staged_reviews, places, lexicon, radii).checkpoint()
     train_radius = radii[len(radii) // 2]
     model = fit_recommender(data, train_radius)
     scored = model.transform(data).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.time import MS_PER_DAY
 from starloom.operators.quality import check_constraints, gate_report, union_all
 from starloom.plans import music as m
+from starloom.sources.files import LOG_FILE_TEMPLATE
 from starloom.sources.sinks import (
     current_version,
     publish,
@@ -223,8 +224,6 @@ def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- periods and backfills
 
-LOG_FILE_TEMPLATE = "log_data/{d:%Y}/{d:%m}/{d:%Y-%m-%d}-events.json"
-
 
 def stage_log_period(log: DataFrame, run_date: dt.date, template: str = LOG_FILE_TEMPLATE) -> DataFrame:
     """The staged rows of one run date's log file only (late rows and repeats kept)."""

@@ -122,3 +122,15 @@ def read_recipe_responses(spark: SparkSession, path: str) -> DataFrame:
     """Saved recipe-service responses: one JSON object per response with its
     ``meals`` list, which may be null or empty."""
     return spark.read.schema(RECIPE_RESPONSE).json(path)
+
+
+# Where the delivery tree keeps each day's activity log file.
+LOG_FILE_TEMPLATE = "log_data/{d:%Y}/{d:%m}/{d:%Y-%m-%d}-events.json"
+
+
+def read_log_period(spark: SparkSession, root: str, run_date, template: str = LOG_FILE_TEMPLATE) -> DataFrame:
+    """The activity log of one run date only: the path is rendered from
+    ``template``, so no other file is listed or read (scheduled and backfill
+    runs stage one period this way)."""
+    path = f"{root.rstrip('/')}/{template.format(d=run_date)}"
+    return spark.read.schema(LISTEN_LOG).json(path).select("*", relative_path(root).alias("file_path"))

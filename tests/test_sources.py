@@ -88,3 +88,19 @@ def test_places_and_recipes_round_trip(spark):
     recipes = read_raw(spark, ROOT, "recipe_responses")
     recipes.write.json(f"{out}/recipes")
     _same(files.read_recipe_responses(spark, f"{out}/recipes"), recipes)
+
+
+def test_reading_one_period_opens_only_that_file(spark):
+    import datetime as dt
+
+    out = tempfile.mkdtemp(prefix="period-")
+    log = read_raw(spark, ROOT, "listen_log")
+    for path in ("log_data/2026/03/2026-03-10-events.json", "log_data/2026/03/2026-03-11-events.json"):
+        target = os.path.join(out, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8") as fh:
+            for row in log.where(F.col("file_path") == path).drop("file_path").collect():
+                fh.write(json.dumps(row.asDict()) + "\n")
+    got = files.read_log_period(spark, out, dt.date(2026, 3, 10))
+    want = log.where(F.col("file_path") == "log_data/2026/03/2026-03-10-events.json")
+    _same(got, want)

@@ -181,23 +181,32 @@ def scheduled_load(
         if dimension_mode == "append" and previous is not None:
             df = spark.read.parquet(f"{previous}/{name}").unionByName(df)
         write_table(df, f"{version}/{name}")
-    kept = [a for a in (committed_runs(spark, previous) if previous else []) if a.rsplit(".", 1)[0] != run_id]
-    attempts = [attempt, *kept]
-    fact = spark.read.parquet(f"{out}/songplays").where(F.col("attempt").isin(attempts)).drop("attempt")
+    new_runs = spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(run_id).alias("run_id"))
+    if previous is not None:
+        new_runs = committed_runs(spark, previous).where(F.col("run_id") != F.lit(run_id)).unionByName(new_runs)
+    write_table(new_runs.coalesce(1), f"{version}/_runs")
+    fact = _fact_of(spark, out, spark.read.parquet(f"{version}/_runs"))
     stored = {"staging_events": events, "staging_songs": songs, "songplays": fact}
     stored.update({name: spark.read.parquet(f"{version}/{name}") for name in ("users", "songs", "artists", "time")})
     write_table(gate_report(stored, GATE_NULL_KEYS), f"{version}/_gate")
     report = spark.read.parquet(f"{version}/_gate")
     ok = report.where(~F.col("passed")).isEmpty()
     if ok:
-        spark.createDataFrame([(a,) for a in attempts], "attempt STRING").coalesce(1).write.parquet(f"{version}/_runs")
         publish(spark, out, version)
     return {"version": version, "report": report, "published": ok}
 
 
-def committed_runs(spark: SparkSession, version: str) -> list[str]:
-    """Attempts whose fact rows a published version includes."""
-    return [r[0] for r in spark.read.parquet(f"{version}/_runs").collect()]
+def committed_runs(spark: SparkSession, version: str) -> DataFrame:
+    """The (attempt, run_id) pairs whose fact rows a version includes; one row per
+    scheduled run, kept as a table rather than a driver-side list."""
+    return spark.read.parquet(f"{version}/_runs")
+
+
+def _fact_of(spark: SparkSession, out: str, runs: DataFrame) -> DataFrame:
+    # Runs are one row per scheduled run: broadcasting them prunes the fact's
+    # attempt partitions at run time.
+    fact = spark.read.parquet(f"{out}/songplays")
+    return fact.join(F.broadcast(runs.select("attempt")), "attempt", "left_semi").drop("attempt")
 
 
 def published_fact(spark: SparkSession, out: str) -> DataFrame:
@@ -205,8 +214,7 @@ def published_fact(spark: SparkSession, out: str) -> DataFrame:
     version = current_version(spark, out)
     if version is None:
         raise FileNotFoundError(f"nothing has been published under {out}")
-    attempts = committed_runs(spark, version)
-    return spark.read.parquet(f"{out}/songplays").where(F.col("attempt").isin(attempts)).drop("attempt")
+    return _fact_of(spark, out, committed_runs(spark, version))
 
 
 def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:

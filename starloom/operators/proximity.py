@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.config import ensure_checkpoint_dir
@@ -72,10 +72,9 @@ def nearest(
     ensure_checkpoint_dir(centres.sparkSession)
     todo = centres.where(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
     found = []
-    w = Window.partitionBy(centre_key).orderBy(F.col("distance_m"), F.col(point_key))
     for r in radii:
         pairs = within_distance(todo, points, r, centre_lat, centre_lon, point_lat, point_lon)
-        best = pairs.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk").checkpoint()
+        best = _closest_per_centre(pairs, centre_key, point_key).checkpoint()
         found.append(best)
         todo = todo.join(best.select(centre_key), centre_key, "left_anti").checkpoint()
         if todo.isEmpty():
@@ -84,3 +83,18 @@ def nearest(
     for f in found[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _closest_per_centre(pairs: DataFrame, centre_key: str, point_key: str) -> DataFrame:
+    """One row per centre: the pair with the least distance, ties to the lower point key.
+
+    A minimum over a struct led by (distance, point key) is an ordinary
+    aggregate, so each task keeps one candidate per centre before the shuffle
+    and a centre with very many candidates never lands whole in one task.
+    """
+    cols = pairs.columns
+    rest = [c for c in cols if c not in (centre_key, "distance_m", point_key)]
+    best = pairs.groupBy(centre_key).agg(
+        F.min(F.struct(F.col("distance_m"), F.col(point_key), *[F.col(c) for c in rest])).alias("_best")
+    )
+    return best.select(*[F.col(c) if c == centre_key else F.col("_best")[c].alias(c) for c in cols])

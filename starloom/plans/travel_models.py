@@ -23,7 +23,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.config import ensure_checkpoint_dir
@@ -132,8 +132,16 @@ def listing_price_model(staged: DataFrame, reg: float = 0.01, z: float = 2.0) ->
     residual of their (city, room type) segment."""
     model, data = fit_price_model(staged, reg)
     pred = model.transform(data).withColumn("residual", F.col("log_price") - F.col("pred"))
-    seg = Window.partitionBy("city", "room_type")
-    scored = pred.withColumn("_m", F.avg("residual").over(seg)).withColumn("_s", F.stddev("residual").over(seg))
+    # Segment statistics are a grouped aggregate (partial sums per task, one row per
+    # segment) joined back on the segment, so a large segment is never one task.
+    stats = pred.groupBy("city", "room_type").agg(
+        F.avg("residual").alias("_m"), F.stddev("residual").alias("_s")
+    ).withColumnsRenamed({"city": "_city", "room_type": "_room"})
+    scored = pred.join(
+        stats,
+        F.col("city").eqNullSafe(F.col("_city")) & F.col("room_type").eqNullSafe(F.col("_room")),
+        "left",
+    )
     return scored.select(
         "listing_id", "city", "room_type", "neighbourhood", "price", F.exp("pred").alias("predicted_price"),
         "residual", "holdout",

@@ -35,6 +35,13 @@ def test_price_model_beats_the_mean_on_held_out_listings(spark):
     assert q.n_holdout > 0
     assert q.rmse_model < q.rmse_mean
     assert scored.where("flagged").count() < scored.count() * 0.2
+    # Brute force: a listing is flagged when its residual is more than two sample
+    # standard deviations from the mean residual of its (city, room type) segment.
+    pdf = scored.select("listing_id", "city", "room_type", "residual", "flagged").toPandas()
+    seg = pdf.groupby(["city", "room_type"], dropna=False)["residual"]
+    dev = (pdf["residual"] - seg.transform("mean")).abs()
+    expected = (dev > 2.0 * seg.transform("std")).fillna(False)
+    assert (expected.to_numpy() == pdf["flagged"].to_numpy()).all()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -233,3 +233,7 @@ def subscription_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_by_month(spark: SparkSession, root: str) -> DataFrame:
     return r.churn_by_month(_log(spark, root))
+
+
+def artist_reach(spark: SparkSession, root: str) -> DataFrame:
+    return r.artist_reach(_log(spark, root), _songs(spark, root))

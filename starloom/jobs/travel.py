@@ -207,3 +207,7 @@ def review_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
     return r.host_portfolio(_listings(spark, root))
+
+
+def host_response_trend(spark: SparkSession, root: str) -> DataFrame:
+    return r.host_response_trend(_listings(spark, root))

@@ -320,3 +320,28 @@ WITH l AS (SELECT userId, max(struct_pack(a := ts, b := sessionId, c := itemInSe
 SELECT CAST(date_trunc('month', make_timestamp(m.a * 1000)) AS DATE) AS month, m.lv AS level, count(*) AS listeners
 FROM l GROUP BY 1, 2
 """
+
+
+def artist_reach(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Distinct listeners and plays per resolved artist and UTC month.
+
+    Plays are first counted per (artist, month, listener), so the distinct
+    listener count is a count of rows and a heavy listener adds one partial row
+    per task rather than all of their plays.
+    """
+    r = resolved_plays(log, song_files, ["userId", "ts"], logged_in=True)
+    month = F.trunc(utc_date("ts"), "month").alias("month")
+    per_user = r.groupBy("artist_id", month, "userId").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("artist_id", "month").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("_n").alias("plays")
+    )
+
+
+ARTIST_REACH_SQL = f"""
+WITH p AS ({_PLAYS.format(cols="userId, ts, song, artist, length", extra="AND userId <> ''")}),
+idx AS ({_INDEX})
+SELECT idx.m.a AS artist_id, CAST(date_trunc('month', make_timestamp(p.ts * 1000)) AS DATE) AS month,
+       count(DISTINCT p.userId) AS listeners, count(*) AS plays
+FROM p JOIN idx ON p.song = idx.title AND p.artist = idx.artist_name AND p.length = idx.duration
+GROUP BY 1, 2
+"""

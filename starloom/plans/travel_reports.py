@@ -492,3 +492,41 @@ SELECT host_id, count(*) AS listings, count(DISTINCT city) AS cities, avg(CAST({
        avg({_RATING}) AS avg_rating
 FROM {_RL} GROUP BY 1
 """
+
+
+# Response times count toward the within-an-hour share when stated; "N/A" is the
+# listings file's text for a host without a stated time.
+_NO_RESPONSE_TIME = "N/A"
+
+
+def host_response_trend(staged: DataFrame) -> DataFrame:
+    """Per host and scrape: listings, mean response rate and the share of listings
+    whose host answers within an hour, to see whether hosts answer faster over time.
+
+    Exact repeats of a listing row count once.  Rates that are not ``NN%`` are
+    null and left out of the mean; the share is over listings with a stated time.
+    """
+    rows = staged.where(F.col("host_id").isNotNull()).select(
+        "host_id", "scrape_id", "id", "host_response_time",
+        parse_percent("host_response_rate").alias("rate"),
+    ).distinct()
+    stated = F.col("host_response_time").isNotNull() & (F.col("host_response_time") != _NO_RESPONSE_TIME)
+    return rows.groupBy("host_id", "scrape_id").agg(
+        F.count_distinct("id").alias("listings"),
+        F.avg("rate").alias("avg_response_rate"),
+        F.avg(F.when(stated, (F.col("host_response_time") == "within an hour").cast("double"))).alias(
+            "within_hour_share"
+        ),
+    )
+
+
+HOST_RESPONSE_TREND_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT host_id, scrape_id, id, nullif(host_response_time, 'NA') AS t,
+         CASE WHEN regexp_full_match(host_response_rate, '\s*[0-9]+(\.[0-9]+)?%\s*')
+              THEN CAST(regexp_extract(host_response_rate, '([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END AS rate
+  FROM listing_raw WHERE host_id IS NOT NULL)
+SELECT host_id, scrape_id, count(DISTINCT id) AS listings, avg(rate) AS avg_response_rate,
+       avg(CASE WHEN t IS NOT NULL AND t <> 'N/A' THEN CAST(t = 'within an hour' AS DOUBLE) END) AS within_hour_share
+FROM r GROUP BY 1, 2
+"""

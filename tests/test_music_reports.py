@@ -17,6 +17,7 @@ CASES = [
     (jobs.session_summary, r.SESSION_SUMMARY_SQL, False),
     (jobs.subscription_changes, r.SUBSCRIPTION_CHANGES_SQL, False),
     (jobs.churn_by_month, r.CHURN_BY_MONTH_SQL, False),
+    (jobs.artist_reach, r.ARTIST_REACH_SQL, False),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (jobs.listings_vs_attractions, r.LISTINGS_VS_ATTRACTIONS_SQL),
     (jobs.review_activity, r.REVIEW_ACTIVITY_SQL),
     (jobs.host_portfolio, r.HOST_PORTFOLIO_SQL),
+    (jobs.host_response_trend, r.HOST_RESPONSE_TREND_SQL),
 ]
 
 

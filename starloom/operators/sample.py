@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ids import assign_ids
 
 
 def sample_with_replacement(
-    spark: SparkSession, df: DataFrame, n: int, seed: int, order: Sequence[str], bucket: Column
+    spark: SparkSession, df: DataFrame, n: int, seed: int, order: Sequence[str]
 ) -> DataFrame:
     """``n`` rows of ``df`` drawn uniformly with replacement, numbered by ``draw``.
 
-    ``order`` must be a total order of ``df`` and ``bucket`` a coarse prefix of
-    it, so the numbering (and with it the draws) is the same on every run.
+    ``order`` must be a total order of ``df``, so the numbering (and with it the
+    draws) is the same on every run.
     """
-    indexed = assign_ids(df, order, bucket, "_idx", start=0)
+    indexed = assign_ids(df, order, "_idx", start=0)
     total = indexed.count()
     if total == 0 or n <= 0:
         return indexed.limit(0).select(F.lit(0).alias("draw"), *df.columns)

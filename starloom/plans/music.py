@@ -29,8 +29,6 @@ from starloom.operators.pick import first_and_last, first_per_key
 EVENT_ORDER = ("ts", "sessionId", "itemInSession")
 PLAY_KEY = ("sessionId", "itemInSession")
 PLAY_PAGE = "NextSong"
-# Width of the buckets in which consecutive play ids are numbered: one minute.
-ID_BUCKET_MS = 60_000
 
 FACT_COLUMNS = (
     "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
@@ -159,10 +157,7 @@ def songplays_lookup(log: DataFrame, song_files: DataFrame) -> DataFrame:
     the log.
     """
     p = plays(log).select(*PLAY_KEY, *_FACT_SOURCE)
-    numbered = assign_ids(
-        p, list(EVENT_ORDER), F.floor(F.col("ts") / ID_BUCKET_MS), "songplay_id",
-        start=1, distinct_on=list(PLAY_KEY),
-    )
+    numbered = assign_ids(p, list(EVENT_ORDER), "songplay_id", start=1, distinct_on=list(PLAY_KEY))
     resolved = resolve_first(numbered, song_index(song_files), "left")
     return resolved.select("songplay_id", *_fact_select(resolved, from_epoch_ms("ts")))
 
@@ -182,7 +177,7 @@ def songplays_warehouse(log: DataFrame, song_files: DataFrame) -> DataFrame:
     p = distinct_plays(log, _FACT_SOURCE)
     joined = match_every_file(p, song_files, "left")
     order = [*EVENT_ORDER, F.col("song_id").asc_nulls_first()]
-    numbered = assign_ids(joined, order, F.floor(F.col("ts") / ID_BUCKET_MS), "songplay_id", start=0)
+    numbered = assign_ids(joined, order, "songplay_id", start=0)
     return numbered.select("songplay_id", *_fact_select(numbered, from_epoch_ms("ts")))
 
 

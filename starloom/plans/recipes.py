@@ -120,7 +120,7 @@ def recipe_by_id(cat: DataFrame, meal_id: str) -> DataFrame:
 def random_recipes(spark: SparkSession, cat: DataFrame, n: int = 1, seed: int = 0) -> DataFrame:
     """``n`` independent uniform draws from the catalogue (repeats allowed), fixed by ``seed``."""
     return sample_with_replacement(
-        spark, cat.select(*RECIPE_FIELDS, "ingredients"), n, seed, ["idMeal"], F.substring("idMeal", 1, 3)
+        spark, cat.select(*RECIPE_FIELDS, "ingredients"), n, seed, ["idMeal"]
     )
 
 

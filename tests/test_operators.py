@@ -48,5 +48,5 @@ def test_upserts_are_idempotent_and_follow_their_rules(spark, stored, new):
 @given(values=st.lists(st.integers(0, 10_000), max_size=60, unique=True), parts=st.integers(1, 7))
 def test_ids_are_consecutive_in_order_whatever_the_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "x INT").repartition(parts)
-    out = assign_ids(df, ["x"], F.floor(F.col("x") / 500), "id", start=1).collect()
+    out = assign_ids(df, ["x"], "id", start=1).collect()
     assert sorted((r.x, r.id) for r in out) == [(v, i + 1) for i, v in enumerate(sorted(values))]

@@ -50,13 +50,15 @@ def settings_for(input_bytes: int, total_cores: int, partition_bytes: int = 256
 
     Shuffles start with enough partitions for ``partition_bytes`` each (and at
     least two per core), and adaptive execution coalesces small ones, splits
-    skewed ones and turns joins with a measured-small side into broadcasts.
+    skewed ones (in joins and in the rebalance before partitioned writes) and
+    turns joins with a measured-small side into broadcasts.
     """
     partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

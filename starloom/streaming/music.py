@@ -29,7 +29,7 @@ from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.sources.files import relative_path
 from starloom.sources.schemas import LISTEN_LOG
-from starloom.sources.sinks import current_version
+from starloom.sources.sinks import current_version, write_partitioned
 
 LOG_SCHEMA = LISTEN_LOG + ", file_path STRING"
 
@@ -105,7 +105,7 @@ def insert_new_plays(batch: DataFrame, store: str) -> tuple[DataFrame, list[int]
         known = stored.where(F.col("play_day").isin(days)).select(*m.PLAY_KEY, "play_day")
         new = plays.join(known, [*m.PLAY_KEY, "play_day"], "left_anti")
     new = new.cache()
-    new.repartition("play_day").write.mode("append").partitionBy("play_day").parquet(store)
+    write_partitioned(new, store, ["play_day"], mode="append")
     plays.unpersist()
     return new, days, bad
 
@@ -166,7 +166,7 @@ def update_hours(batch: DataFrame, batch_id: int, store: str, updates: str) -> N
     if stored is not None:
         known = stored.where(F.col("play_day").isin(days)).select(*m.PLAY_KEY, "play_day")
         new = plays.join(known, [*m.PLAY_KEY, "play_day"], "left_anti")
-    new.repartition("play_day").write.mode("append").partitionBy("play_day").parquet(store)
+    write_partitioned(new, store, ["play_day"], mode="append")
     plays.unpersist()
     now = spark.read.schema(HOUR_STORE_SCHEMA).parquet(store).where(
         F.col("play_day").isin(days) & F.col("hour_key").isin(hours)
@@ -226,7 +226,7 @@ def load_star_batch(batch: DataFrame, out: str, state: dict) -> None:
         instants = instants.join(
             stored.where(F.col("play_day").isin(days)).select("start_time", "play_day"), ["start_time", "play_day"], "left_anti"
         )
-    instants.repartition("play_day").write.mode("append").partitionBy("play_day").parquet(f"{out}/time")
+    write_partitioned(instants, f"{out}/time", ["play_day"], mode="append")
     new.unpersist()
 
 

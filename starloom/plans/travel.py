@@ -7,7 +7,7 @@ into null in string columns and leaves everything else as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,6 +19,7 @@ from starloom.functions.text import (
     parse_money,
     parse_number,
 )
+from starloom.operators.ids import assign_ids
 from starloom.operators.pick import first_per_key, last_per_key
 
 
@@ -63,16 +64,11 @@ def _city_parts(df: DataFrame) -> list[Column]:
 
 
 def cities(staged: DataFrame) -> DataFrame:
-    """Every distinct (city, state, country code, country) spelling, ids from 0.
-
-    The distinct set of spellings is small (one row per real city variant), so
-    it is numbered with a single ordered window after the distinct.
-    """
+    """Every distinct (city, state, country code, country) spelling, ids from 0
+    in the order of the spelling's columns (nulls first)."""
     spellings = staged.where(F.col("city").isNotNull()).select(*_city_parts(staged)).distinct()
     order = [F.col(c).asc_nulls_first() for c in CITY_COLUMNS]
-    return spellings.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias("city_id"), *CITY_COLUMNS
-    )
+    return assign_ids(spellings, order, "city_id", start=0).select("city_id", *CITY_COLUMNS)
 
 
 def listings(staged: DataFrame, city_table: DataFrame) -> DataFrame:

@@ -201,8 +201,9 @@ RECOMMENDER_FEATURES = ["nearby_places", "sentiment", "n_reviews", "log_price",
 
 
 def recommender_inputs(staged: DataFrame, staged_reviews: DataFrame, places: DataFrame,
-                       lexicon: DataFrame, radii: list[int]) -> DataFrame:
-    """One row per (priced listing, radius) with the model's features and label."""
+                       lexicon: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per priced listing and per radius ``wanted`` lists for its city
+    (rows of ``city``, ``radius_m``), with the model's features and label."""
     lst = priced_listings(staged)
     rating = report_listings(staged, ["city", "review_scores_rating"]).select(
         F.col("id").alias("listing_id"), parse_whole_number("review_scores_rating").alias("rating")
@@ -210,7 +211,7 @@ def recommender_inputs(staged: DataFrame, staged_reviews: DataFrame, places: Dat
     sentiment = review_scores(staged_reviews, lexicon).groupBy("listing_id").agg(
         F.avg("score").alias("sentiment"), F.count(F.lit(1)).alias("n_reviews")
     )
-    nearby = nearby_counts(lst, places, radii)
+    nearby = nearby_counts(lst, places, wanted)
     return (
         lst.join(nearby, "listing_id").join(rating, "listing_id", "left").join(sentiment, "listing_id", "left")
         .select(
@@ -246,16 +247,32 @@ def recommender_auc(model, data: DataFrame, train_radius: int) -> float:
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
+# Radius the recommender trains at when no preference states one.
+DEFAULT_RADIUS_M = 500
+
+
+def training_radius(prefs: DataFrame) -> int:
+    """The middle of the distinct preference radii (the upper one of an even count)."""
+    radii = prefs.select("radius_m").where(F.col("radius_m").isNotNull()).distinct()
+    n = radii.count()
+    if n == 0:
+        return DEFAULT_RADIUS_M
+    return radii.orderBy("radius_m").offset(n // 2).first()[0]
+
+
 def recommender_scores(staged: DataFrame, staged_reviews: DataFrame, prefs: DataFrame, places: DataFrame,
                        lexicon: DataFrame) -> tuple[DataFrame, float]:
     """Model score of every priced listing at every preference radius, and the
     model's held-out area under the ROC curve."""
-    radii = preference_radii(prefs) or [500]
+    train_radius = training_radius(prefs)
+    # Every listing is featured at the training radius; scores at other radii
+    # are only needed where a preference of the listing's city asks for them.
+    cities = priced_listings(staged).select("city").distinct()
+    wanted = preference_radii(prefs).unionByName(cities.select("city", F.lit(train_radius).alias("radius_m")))
     # The features feed fitting, evaluation and scoring; write them once to the
     # checkpoint folder so the grid join and review scoring run a single time.
     ensure_checkpoint_dir(staged.sparkSession)
-    data = recommender_inputs(staged, staged_reviews, places, lexicon, radii).checkpoint()
-    train_radius = radii[len(radii) // 2]
+    data = recommender_inputs(staged, staged_reviews, places, lexicon, wanted).checkpoint()
     model = fit_recommender(data, train_radius)
     scored = model.transform(data).select(
         "listing_id", "city", "room_type", "accommodates", "price", "radius_m",

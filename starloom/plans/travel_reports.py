@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import parse_money, parse_percent, parse_whole_number
+from starloom.functions.text import fold_city, parse_money, parse_percent, parse_whole_number
 from starloom.operators.proximity import nearest, within_distance
 from starloom.operators.topk import top_per_group
 from starloom.plans.travel import latest_listings, report_listings
@@ -329,22 +329,40 @@ def _cents(c) -> F.Column:
     return (c * 100).cast("long") + F.lit(_CENT_OFFSET)
 
 
-def nearby_counts(listings: DataFrame, places: DataFrame, radii: list[int]) -> DataFrame:
-    """Places within each radius of each listing: one row per (listing, radius).
+def _radius_class(radius: F.Column) -> F.Column:
+    """Power-of-two class of a radius in metres: the least c with 2**c >= radius."""
+    return F.ceil(F.log2(F.greatest(radius, F.lit(1)))).cast("int")
 
-    One grid join at the largest radius finds every pair; each pair then counts
-    for every radius it falls within.
+
+def nearby_counts(listings: DataFrame, places: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Places near each listing: one row per listing and per radius that ``wanted``
+    (rows of ``city``, ``radius_m``) lists for the listing's city.
+
+    Radii are grouped into power-of-two classes.  Each class runs one grid join,
+    at the class's upper bound, over the listings of the cities that ask for a
+    radius in it, so no join reaches more than twice as far as needed and a
+    listing is only counted at radii its own city asks for.  An ``int`` radius
+    has at most 32 classes, which is the size of the list brought to the driver.
     """
-    if not radii:
-        return listings.select("listing_id").limit(0).select("listing_id", F.lit(0).alias("radius_m"), F.lit(0).cast("bigint").alias("nearby_places"))
-    pairs = within_distance(listings.select("listing_id", "lat", "lon"), places, float(max(radii)))
-    counts = (
-        pairs.select("listing_id", "distance_m", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_m"))
-        .where(F.col("distance_m") <= F.col("radius_m"))
-        .groupBy("listing_id", "radius_m")
-        .agg(F.count(F.lit(1)).alias("nearby_places"))
+    wanted = wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull()).distinct().withColumn(
+        "_class", _radius_class(F.col("radius_m"))
     )
-    every = listings.select("listing_id", F.explode(F.array(*[F.lit(r) for r in radii])).alias("radius_m"))
+    classes = sorted(r[0] for r in wanted.select("_class").distinct().collect())
+    pts = listings.select("listing_id", "city", "lat", "lon")
+    every = pts.join(wanted.select("city", "radius_m"), "city").select("listing_id", "radius_m")
+    counts = None
+    for c in classes:
+        asked = wanted.where(F.col("_class") == c).select("city", "radius_m")
+        near = within_distance(pts.join(asked.select("city").distinct(), "city", "left_semi"), places, float(2 ** c))
+        part = (
+            near.join(asked, "city")
+            .where(F.col("distance_m") <= F.col("radius_m"))
+            .groupBy("listing_id", "radius_m")
+            .agg(F.count(F.lit(1)).alias("nearby_places"))
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        return every.select("listing_id", "radius_m", F.lit(0).cast("bigint").alias("nearby_places"))
     return every.join(counts, ["listing_id", "radius_m"], "left").select(
         "listing_id", "radius_m", F.coalesce("nearby_places", F.lit(0)).cast("bigint").alias("nearby_places")
     )
@@ -358,9 +376,11 @@ def priced_listings(staged: DataFrame) -> DataFrame:
     ).where(F.col("price").isNotNull())
 
 
-def preference_radii(prefs: DataFrame) -> list[int]:
-    """The distinct search radii of the preferences (a handful of values)."""
-    return sorted(r[0] for r in prefs.select("radius_m").distinct().where("radius_m IS NOT NULL").collect())
+def preference_radii(prefs: DataFrame) -> DataFrame:
+    """The distinct (city, radius_m) pairs the preferences search, city folded."""
+    return prefs.where(F.col("radius_m").isNotNull() & F.col("city").isNotNull()).select(
+        fold_city("city").alias("city"), "radius_m"
+    ).distinct()
 
 
 def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> DataFrame:
@@ -418,10 +438,7 @@ def suggest_listings(staged: DataFrame, prefs: DataFrame, places: DataFrame, k:
     within the preference's radius (desc), price (asc) and listing id.
     """
     lst = priced_listings(staged)
-    radii = preference_radii(prefs)
-    if not radii:
-        return rank_fitting(lst.limit(0).withColumn("radius_m", F.lit(0)).withColumn("nearby_places", F.lit(0).cast("bigint")), prefs, "nearby_places", k)
-    scored = lst.join(nearby_counts(lst, places, radii), "listing_id")
+    scored = lst.join(nearby_counts(lst, places, preference_radii(prefs)), "listing_id")
     return rank_fitting(scored, prefs, "nearby_places", k)
 
 

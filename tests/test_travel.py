@@ -95,3 +95,31 @@ def test_grid_join_finds_pairs_across_edges_poles_and_the_antimeridian(spark):
 
     want = {(c[0], p[0]) for c in centres for p in points if dist(c[1], c[2], p[1], p[2]) <= metres}
     assert got == want and len(want) > 100
+
+
+def test_nearby_counts_match_brute_force_across_radius_classes(spark):
+    import math
+
+    from starloom.functions.geo import EARTH_RADIUS_M
+
+    # Made-up listings and places: points spread a few kilometres around two centres.
+    listings = [(i, "paris" if i % 3 else "lyon", 48.85 + (i % 7) * 0.004, 2.35 + (i % 5) * 0.006) for i in range(1, 31)]
+    places = [(f"p{j}", 48.85 + (j % 11) * 0.003, 2.35 + (j % 13) * 0.004) for j in range(40)]
+    # Radii of several power-of-two classes, exact powers of two, zero, and a city without listings.
+    wanted = [("paris", 0), ("paris", 256), ("paris", 300), ("paris", 1024), ("lyon", 1024), ("lyon", 5000),
+              ("nice", 700), ("paris", 256)]
+    lst = spark.createDataFrame(listings, "listing_id INT, city STRING, lat DOUBLE, lon DOUBLE")
+    pl = spark.createDataFrame(places, "place_id STRING, p_lat DOUBLE, p_lon DOUBLE")
+    wt = spark.createDataFrame(wanted, "city STRING, radius_m INT")
+    got = {(row.listing_id, row.radius_m): row.nearby_places for row in r.nearby_counts(lst, pl, wt).collect()}
+
+    def dist(a, b, c, d):
+        p1, p2, dl = math.radians(a), math.radians(c), math.radians(d - b)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(h)))
+
+    expected = {}
+    for lid, city, la, lo in listings:
+        for rad in {w[1] for w in wanted if w[0] == city}:
+            expected[(lid, rad)] = sum(dist(la, lo, pa, po) <= rad for _, pa, po in places)
+    assert got == expected

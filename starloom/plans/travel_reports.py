@@ -329,40 +329,31 @@ def _cents(c) -> F.Column:
     return (c * 100).cast("long") + F.lit(_CENT_OFFSET)
 
 
-def _radius_class(radius: F.Column) -> F.Column:
-    """Power-of-two class of a radius in metres: the least c with 2**c >= radius."""
-    return F.ceil(F.log2(F.greatest(radius, F.lit(1)))).cast("int")
-
-
 def nearby_counts(listings: DataFrame, places: DataFrame, wanted: DataFrame) -> DataFrame:
     """Places near each listing: one row per listing and per radius that ``wanted``
     (rows of ``city``, ``radius_m``) lists for the listing's city.
 
-    Radii are grouped into power-of-two classes.  Each class runs one grid join,
-    at the class's upper bound, over the listings of the cities that ask for a
-    radius in it, so no join reaches more than twice as far as needed and a
-    listing is only counted at radii its own city asks for.  An ``int`` radius
-    has at most 32 classes, which is the size of the list brought to the driver.
+    One grid join at the largest wanted radius finds the candidate pairs for the
+    listings of cities that ask for any radius; each pair then counts for the
+    radii of its own city that it falls within.  A listing is only counted at
+    radii its city asks for, so the output grows with the listings and their
+    cities' radii, not with every radius of every city.  The largest radius is
+    the one scalar brought to the driver.
     """
-    wanted = wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull()).distinct().withColumn(
-        "_class", _radius_class(F.col("radius_m"))
-    )
-    classes = sorted(r[0] for r in wanted.select("_class").distinct().collect())
+    wanted = wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull()).distinct()
+    reach = wanted.agg(F.max("radius_m")).first()[0]
     pts = listings.select("listing_id", "city", "lat", "lon")
-    every = pts.join(wanted.select("city", "radius_m"), "city").select("listing_id", "radius_m")
-    counts = None
-    for c in classes:
-        asked = wanted.where(F.col("_class") == c).select("city", "radius_m")
-        near = within_distance(pts.join(asked.select("city").distinct(), "city", "left_semi"), places, float(2 ** c))
-        part = (
-            near.join(asked, "city")
-            .where(F.col("distance_m") <= F.col("radius_m"))
-            .groupBy("listing_id", "radius_m")
-            .agg(F.count(F.lit(1)).alias("nearby_places"))
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
+    every = pts.join(wanted, "city").select("listing_id", "radius_m")
+    if reach is None or reach <= 0:
         return every.select("listing_id", "radius_m", F.lit(0).cast("bigint").alias("nearby_places"))
+    asking = pts.join(wanted.select("city").distinct(), "city", "left_semi")
+    counts = (
+        within_distance(asking, places, float(reach))
+        .join(wanted, "city")
+        .where(F.col("distance_m") <= F.col("radius_m"))
+        .groupBy("listing_id", "radius_m")
+        .agg(F.count(F.lit(1)).alias("nearby_places"))
+    )
     return every.join(counts, ["listing_id", "radius_m"], "left").select(
         "listing_id", "radius_m", F.coalesce("nearby_places", F.lit(0)).cast("bigint").alias("nearby_places")
     )

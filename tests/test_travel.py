@@ -97,7 +97,7 @@ def test_grid_join_finds_pairs_across_edges_poles_and_the_antimeridian(spark):
     assert got == want and len(want) > 100
 
 
-def test_nearby_counts_match_brute_force_across_radius_classes(spark):
+def test_nearby_counts_match_brute_force_per_city_radii(spark):
     import math
 
     from starloom.functions.geo import EARTH_RADIUS_M
@@ -105,7 +105,7 @@ def test_nearby_counts_match_brute_force_across_radius_classes(spark):
     # Made-up listings and places: points spread a few kilometres around two centres.
     listings = [(i, "paris" if i % 3 else "lyon", 48.85 + (i % 7) * 0.004, 2.35 + (i % 5) * 0.006) for i in range(1, 31)]
     places = [(f"p{j}", 48.85 + (j % 11) * 0.003, 2.35 + (j % 13) * 0.004) for j in range(40)]
-    # Radii of several power-of-two classes, exact powers of two, zero, and a city without listings.
+    # Radii of different sizes per city, a repeated pair, zero, and a city without listings.
     wanted = [("paris", 0), ("paris", 256), ("paris", 300), ("paris", 1024), ("lyon", 1024), ("lyon", 5000),
               ("nice", 700), ("paris", 256)]
     lst = spark.createDataFrame(listings, "listing_id INT, city STRING, lat DOUBLE, lon DOUBLE")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.config import ensure_checkpoint_dir
 from starloom.functions.text import fold_city, parse_money, parse_percent, parse_whole_number
 from starloom.operators.proximity import nearest, within_distance
 from starloom.operators.topk import top_per_group
@@ -333,23 +334,26 @@ def nearby_counts(listings: DataFrame, places: DataFrame, wanted: DataFrame) ->
     """Places near each listing: one row per listing and per radius that ``wanted``
     (rows of ``city``, ``radius_m``) lists for the listing's city.
 
-    One grid join at the largest wanted radius finds the candidate pairs for the
-    listings of cities that ask for any radius; each pair then counts for the
-    radii of its own city that it falls within.  A listing is only counted at
-    radii its city asks for, so the output grows with the listings and their
-    cities' radii, not with every radius of every city.  The largest radius is
-    the one scalar brought to the driver.
+    Each city's distinct radii travel with its listings as a short array (one
+    join), which also drops listings of cities that ask for nothing.  One grid
+    join at the largest radius finds the candidate pairs, and each pair counts
+    for the radii of its own city that it falls within.  A listing is only
+    counted at radii its city asks for, so the output grows with the listings
+    and their cities' radii, not with every radius of every city.
     """
-    wanted = wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull()).distinct()
-    reach = wanted.agg(F.max("radius_m")).first()[0]
-    pts = listings.select("listing_id", "city", "lat", "lon")
-    every = pts.join(wanted, "city").select("listing_id", "radius_m")
+    radii = (
+        wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull())
+        .groupBy("city").agg(F.array_sort(F.collect_set("radius_m")).alias("_radii"), F.max("radius_m").alias("_reach"))
+    )
+    ensure_checkpoint_dir(listings.sparkSession)
+    asking = listings.select("listing_id", "city", "lat", "lon").join(radii, "city").checkpoint()
+    reach = asking.agg(F.max("_reach")).first()[0]
+    every = asking.select("listing_id", F.explode("_radii").alias("radius_m"))
     if reach is None or reach <= 0:
         return every.select("listing_id", "radius_m", F.lit(0).cast("bigint").alias("nearby_places"))
-    asking = pts.join(wanted.select("city").distinct(), "city", "left_semi")
     counts = (
-        within_distance(asking, places, float(reach))
-        .join(wanted, "city")
+        within_distance(asking.drop("_reach"), places, float(reach))
+        .select("listing_id", "distance_m", F.explode("_radii").alias("radius_m"))
         .where(F.col("distance_m") <= F.col("radius_m"))
         .groupBy("listing_id", "radius_m")
         .agg(F.count(F.lit(1)).alias("nearby_places"))

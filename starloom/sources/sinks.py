@@ -68,13 +68,16 @@ def write_keyed_table(
 ) -> str:
     """Lay a key-unique table out for lookups by its partition key.
 
-    Rows are range-partitioned on the partition key and sorted by key and
-    clustering columns inside each file, so a lookup of one key touches few
-    files and Parquet statistics skip the rest.  Folders per key value are not
-    used: most keys are far too small for a folder of their own.
+    Rows are range-partitioned on the partition key followed by the clustering
+    columns and sorted the same way inside each file, so a lookup of one key
+    touches few files and Parquet statistics skip the rest.  Because the range
+    bounds include the clustering columns, a key holding a large share of the
+    rows is split over several consecutive files instead of one task.  Folders
+    per key value are not used: most keys are far too small for a folder of
+    their own.
     """
     keys = [*partition_key, *clustering]
-    df.repartitionByRange(*partition_key).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
     return path
 
 

@@ -104,3 +104,25 @@ def test_reading_one_period_opens_only_that_file(spark):
     got = files.read_log_period(spark, out, dt.date(2026, 3, 10))
     want = log.where(F.col("file_path") == "log_data/2026/03/2026-03-10-events.json")
     _same(got, want)
+
+
+def test_keyed_table_splits_a_hot_key_over_files_and_keeps_every_row(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from starloom.sources.sinks import write_keyed_table
+
+    rows = [("hot", i, f"v{i}") for i in range(900)] + [(f"k{i}", i, None) for i in range(100)]
+    df = spark.createDataFrame(rows, "key STRING, item INT, val STRING")
+    # With so few rows adaptive execution would merge all ranges into one file;
+    # keep the ranges apart so the split is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        path = write_keyed_table(df, f"{scratch_dir}/keyed_hot", ["key"], ["item"])
+    finally:
+        spark.conf.set(key, before)
+    back = spark.read.parquet(path)
+    assert sorted(back.collect()) == sorted(df.collect())
+    files = back.where(F.col("key") == "hot").select(F.input_file_name()).distinct().count()
+    assert files > 1

@@ -70,13 +70,18 @@ def _byte_values(separators: bytes, fold: bool) -> np.ndarray:
 
 
 def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITESPACE, fold: bool = True
+    data: np.ndarray,
+    offsets: np.ndarray,
+    separators: np.ndarray = WHITESPACE,
+    fold: bool = True,
+    kinds: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of some rows.
 
     Returns the 64-bit word hashes of all rows in order, the offsets of each
     row's words in them, and each word's first byte (counted from
-    ``offsets[0]``).  A-Z count as a-z when ``fold`` is set.
+    ``offsets[0]``).  A-Z count as a-z when ``fold`` is set.  With ``kinds``, a
+    word also ends where a byte of kind 1 meets one of kind 2.
     """
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     if not size:
@@ -86,6 +91,9 @@ def word_hashes(
     inside = ~separators[piece]
     starting = inside.copy()
     starting[1:] &= ~inside[:-1]
+    if kinds is not None:
+        kind = kinds[piece]
+        starting[1:] |= (kind[1:] | kind[:-1]) == 3
     rows = (offsets - base)[:-1]
     rows = rows[rows < size]
     starting[rows] = inside[rows]  # a word never spans two rows

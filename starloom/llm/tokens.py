@@ -19,7 +19,7 @@ REMEMBERED = 1_500_000
 
 # An ASCII letter or digit (1) and an ASCII mark (2) never share a token.  An
 # apostrophe can (it's), so it splits nothing.
-_KINDS = np.array(
+KINDS = np.array(
     [1 if b < 128 and chr(b).isalnum() else 2 if 32 < b < 127 and b != 39 else 0 for b in range(256)], np.uint8
 )
 
@@ -77,7 +77,7 @@ class Encoder:
             if not self.by_word or b"<|" in piece:  # may hold a special token's text
                 yield from self._whole([piece[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])])
                 continue
-            hashes, bounds, starts = word_hashes(data, offsets[first : last + 1], WHITESPACE, True, _KINDS)
+            hashes, bounds, starts = word_hashes(data, offsets[first : last + 1], WHITESPACE, True, KINDS)
             distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > REMEMBERED:
                 self._forget()

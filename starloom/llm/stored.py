@@ -71,3 +71,23 @@ def running_sum(
     window = Window.partitionBy(*([group] if group else [F.lit(0)])).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, F.coalesce(F.sum("_total").over(window), F.lit(0)).alias("_offset"))
     return stored.join(offsets, by).withColumn(name, F.col(name) + F.col("_offset")).select(*df.columns, name)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches so that rows equal in integer ``keys`` are never split."""
+    held: pa.RecordBatch | None = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        if not batch.num_rows:
+            continue
+        last = np.ones(batch.num_rows, bool)
+        for key in keys:
+            values = batch.column(key).to_numpy()
+            last &= values == values[-1]
+        cut = int(np.argmax(last))
+        if cut:
+            yield batch.slice(0, cut)
+        held = batch.slice(cut)
+    if held is not None:
+        yield held

@@ -23,7 +23,7 @@ from starloom.llm.stored import documents, store, whole_groups
 from starloom.llm.text import chunks, mix, utf8
 
 #: Bytes of a repeated string, and of an anchor within it.
-LENGTH, ANCHOR = 50, 12
+LENGTH, ANCHOR = 50, 16
 
 _GRAMS = LENGTH - ANCHOR + 1
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -176,14 +176,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def earlier_starts(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each piece, the positions whose string also starts in a piece of a smaller document."""
-    number: dict[bytes, int] = {}
-    kind = np.array([number.setdefault(p, len(number)) for p in pieces])
-    owner = np.full(len(number), np.iinfo(np.int64).max)
-    np.minimum.at(owner, kind, docs)
-    text = np.frombuffer(b"".join(number), np.uint8).astype(np.int64) + 2
-    sizes = np.array([len(p) for p in number])
+def earlier_starts(pieces: list[bytes], owners: np.ndarray, docs: np.ndarray, kinds: np.ndarray) -> list[np.ndarray]:
+    """For each document's piece, the positions whose string also starts in one of a smaller document.
+
+    ``pieces`` are distinct, ``owners`` the smallest document that has each,
+    and ``kinds`` the piece of each of ``docs``.
+    """
+    text = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 2
+    sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes)
     joined = np.insert(text, ends, 1)  # a 1 ends each piece
     begins = ends - sizes + np.arange(len(sizes))
@@ -196,29 +196,47 @@ def earlier_starts(pieces: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
         part = order[i : i + (1 << 16)]
         new[i : i + len(part)] = (windows[part] != windows[order[i - 1 : i - 1 + len(part)]]).any(1)
     starts = np.flatnonzero(new)
-    least = np.minimum.reduceat(owner[row[order]], starts)[np.cumsum(new) - 1]
+    least = np.minimum.reduceat(owners[row[order]], starts)[np.cumsum(new) - 1]
     first = np.full(len(joined), np.iinfo(np.int64).max)
     first[order] = least
-    return [np.flatnonzero(first[begins[k] : begins[k] + sizes[k] - LENGTH + 1] < doc) for k, doc in zip(kind, docs)]
+    return [np.flatnonzero(first[begins[k] : begins[k] + sizes[k] - LENGTH + 1] < doc) for k, doc in zip(kinds, docs)]
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of each document that an earlier one holds."""
+    """Spans of each document that an earlier one holds.
+
+    Where all pieces around an anchor are equal, the smallest document keeps
+    its own and there is nothing to sort.
+    """
     for batch in whole_groups(batches, "hash"):
-        settled = batch.filter(batch.column("piece").is_null())
-        yield pa.RecordBatch.from_arrays([settled.column(c) for c in ("doc_id", "start", "end")], names=["doc_id", "begin", "end"])
-        batch = batch.filter(batch.column("piece").is_valid())
-        if not batch.num_rows:
+        hashed, docs, start, end = (batch.column(c).to_numpy() for c in ("hash", "doc_id", "start", "end"))
+        pieces = batch.column("piece").to_pylist()
+        number: dict[tuple[int, bytes | None], int] = {}
+        kind = np.array([number.setdefault(key, len(number)) for key in zip(hashed.tolist(), pieces)])
+        owner = np.full(len(number), np.iinfo(np.int64).max)
+        np.minimum.at(owner, kind, docs)
+        owner[kind[batch.column("piece").is_null().to_numpy(zero_copy_only=False)]] = np.iinfo(np.int64).min  # settled before
+        _, anchor, several = np.unique([h for h, _ in number], return_inverse=True, return_counts=True)
+        alone = several[anchor] == 1
+        whole = alone[kind] & (owner[kind] < docs)
+        yield _spans(docs[whole], start[whole], end[whole])
+        rest = np.flatnonzero(~alone[kind])
+        if not len(rest):
             continue
-        docs, start = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()
-        found = earlier_starts(batch.column("piece").to_pylist(), docs)
-        out: list[tuple[int, int, int]] = []
-        for doc, begin, places in zip(docs.tolist(), start.tolist(), found):
+        compared = np.flatnonzero(~alone)
+        texts = [piece for (_, piece), lone in zip(number, alone) if not lone]
+        found = earlier_starts(texts, owner[compared], docs[rest], np.searchsorted(compared, kind[rest]))
+        out = []
+        for doc, begin, places in zip(docs[rest].tolist(), start[rest].tolist(), found):
             if len(places):
                 cuts = np.flatnonzero(np.diff(places) > 1)
                 for a, b in zip(places[np.append(0, cuts + 1)].tolist(), places[np.append(cuts, len(places) - 1)].tolist()):
                     out.append((doc, begin + a, begin + b + LENGTH))
-        yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.int64()) for i in range(3)], names=["doc_id", "begin", "end"])
+        yield _spans(*np.array(out, np.int64).reshape(-1, 3).T)
+
+
+def _spans(docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(begin), pa.array(end)], names=["doc_id", "begin", "end"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -122,7 +122,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.array_sort(F.array_distinct(F.flatten(F.transform(s, lambda h: h["items"])))).alias("item_ids"),
         ))
 
-    joined = docs.select("doc_id", "text").join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Hits grow with the documents, so they are never the small side of the join.
+    joined = docs.select("doc_id", "text").join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     return joined.select("doc_id", _let(word_hashes(F.col("text")), measured).alias("m")).select("doc_id", "m.*")
 
 
@@ -130,7 +131,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window with an item, with all their columns."""
     dropped = contamination(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_dropped")).distinct()
     dropped = store(dropped, "benchmark-dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
 def benchmark(spark: SparkSession, folder: str) -> DataFrame:

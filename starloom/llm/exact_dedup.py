@@ -118,7 +118,7 @@ def groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
 def remove_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """The documents that stay, with all their columns."""
     dropped = store(groups(docs, keep).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "exact-dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     clusters = store(components(near), "near-clusters")
 
     members = (
-        clusters.join(sets.select("node", "signature"), "node")
+        clusters.join(sets.select("node", "signature"), "node").hint("merge")  # grows with the documents
         .join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
     )
     members = store(members.withColumn("bytes", F.octet_length("text")), "near-members")
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 def remove_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document of every group, with all its columns."""
     dropped = store(near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "near-dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

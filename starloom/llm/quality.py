@@ -110,7 +110,7 @@ def fit(docs: DataFrame, ratings: DataFrame, grades: int, fit_rows: int = 6000,
         line = np.add.reduceat(values * p[places], begins)
         error = _sigmoid(line[:, None] - thresholds) - reached
         slope = np.zeros_like(p)
-        slope[:cut] = np.bincount(places, values * error.sum(1)[owner], cut) / n + 1e-5 * p[:cut]
+        slope[:cut] = np.bincount(places, values * error.sum(1)[owner], cut) / n + 1e-3 * p[:cut]
         down = -error.sum(0) / n
         slope[cut] = down.sum()
         slope[cut + 1 :] = gaps * np.cumsum(down[::-1])[::-1][1:]

@@ -179,9 +179,13 @@ def hourly_music_load(
 def stage_log_period(
     spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 3, 10), out: str | None = None
 ) -> DataFrame:
-    """Stage one run date's log file into its partition of the staging table."""
+    """Stage one run date's log file into its partition of the staging table.
+
+    Rows that break the schema are added to ``<out>_quarantine``.
+    """
     out = out or new_run_dir(spark, "log_staging")
-    staged = loads.stage_log_period(_log(spark, root), run_date)
+    staged, rejected = loads.stage_log_period(_log(spark, root), run_date)
+    write_table(rejected.withColumn("run_date", F.lit(run_date)), f"{out}_quarantine", mode="append")
     write_partition_version(staged, out, "run_date", run_date)
     current = read_current_partitions(spark, out, "run_date")
     return current.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
@@ -190,10 +194,9 @@ def stage_log_period(
 def backfill_play_day(
     spark: SparkSession, root: str, day: dt.date = dt.date(2026, 3, 10), out: str | None = None
 ) -> DataFrame:
-    """Backfill one day of the scheduled fact (run twice: the stored day must not change)."""
+    """Backfill one day of the scheduled fact; running it again leaves the stored day unchanged."""
     out = out or new_run_dir(spark, "songplays_by_day")
-    for _ in range(2):
-        loads.backfill_fact_day(_log(spark, root), _songs(spark, root), day, out)
+    loads.backfill_fact_day(_log(spark, root), _songs(spark, root), day, out)
     current = read_current_partitions(spark, out, "play_date")
     return current.where(F.col("play_date") == F.lit(day)).drop("play_date")
 

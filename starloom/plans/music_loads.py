@@ -233,11 +233,10 @@ def scheduled_constraints(log: DataFrame, song_files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- periods and backfills
 
 
-def stage_log_period(log: DataFrame, run_date: dt.date, template: str = LOG_FILE_TEMPLATE) -> DataFrame:
-    """The staged rows of one run date's log file only (late rows and repeats kept)."""
+def stage_log_period(log: DataFrame, run_date: dt.date, template: str = LOG_FILE_TEMPLATE) -> tuple[DataFrame, DataFrame]:
+    """The staged rows of one run date's log file (late rows and repeats kept), and those set aside."""
     path = template.format(d=run_date)
-    valid, _ = m.stage_listen_log(log.where(F.col("file_path") == F.lit(path)))
-    return valid
+    return m.stage_listen_log(log.where(F.col("file_path") == F.lit(path)))
 
 
 def _day_bounds(day: dt.date) -> tuple[int, int]:

@@ -8,6 +8,8 @@ a listener played in a session, and who played a title.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ def _empty_to_null(name: str):
     return F.when(c == F.lit(""), F.lit(None)).otherwise(c)
 
 
-def stage_event_csv(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stage_event_csv(events: DataFrame, judged: Collection[str] = tuple(_NUMERIC)) -> tuple[DataFrame, DataFrame]:
     """Typed event rows, and the rows set aside because a number does not parse.
 
+    Only the ``judged`` columns can set a row aside; in any other column a
+    number that does not parse becomes null.
     Numbers are parsed from their text (``1.77641E+12`` is 1776410000000.0);
     empty fields become null; all other text passes unchanged.
     """
@@ -42,7 +46,8 @@ def stage_event_csv(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     for name, t in _NUMERIC.items():
         raw = _empty_to_null(name)
         parsed = raw.try_cast(t)
-        bad = bad | (raw.isNotNull() & parsed.isNull())
+        if name in judged:
+            bad = bad | (raw.isNotNull() & parsed.isNull())
     cols = []
     for name in events.columns:
         if name in _NUMERIC:
@@ -66,6 +71,12 @@ EXTRACT_SCHEMA = (
 )
 
 
+#: The numbers that each lookup table holds.
+LENGTH_NUMBERS = ("sessionId", "itemInSession", "length")
+USER_NUMBERS = ("userId", "sessionId", "itemInSession")
+SEARCH_NUMBERS = ("userId",)
+
+
 def event_rows(staged: DataFrame) -> DataFrame:
     """Typed rows that name an artist (neither null nor empty, nothing trimmed)."""
     return staged.where(F.col("artist").isNotNull() & (F.col("artist") != F.lit("")))

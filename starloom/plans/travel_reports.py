@@ -388,16 +388,16 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
     preference reads only the nodes that cover its budget (see
     :mod:`starloom.operators.ranges`).  The price axis spans only the prices
     that occur, so a listing is indexed under about ``log2(price range in
-    cents)`` nodes; a preference open to any room type asks each room type.
+    cents)`` nodes.  Each listing stands under its own room type, if it has one,
+    and under a key for any, which a preference without a room type asks.
     """
     from starloom.operators.ranges import cover, nodes_of
 
-    # Small scalars of the listings: the price range, the largest size and the room types.
+    # Small scalars of the listings: the price range and the largest size.
     bounds = scored.agg(
         F.min(_cents(F.col("price"))).alias("lo"), F.max(_cents(F.col("price"))).alias("hi"),
         F.max("accommodates").alias("size"),
     ).first()
-    rooms = [r[0] for r in scored.select("room_type").distinct().where("room_type IS NOT NULL").collect()]
     if bounds["lo"] is None or bounds["size"] is None:
         return prefs.limit(0).select(
             "pref_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("listing_id"),
@@ -405,18 +405,20 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
         )
     base, top, top_size = bounds["lo"], bounds["hi"], bounds["size"]
     levels = max(1, int(top - base).bit_length())
-    indexed = scored.where(F.col("room_type").isNotNull()).withColumn("_v", _cents(F.col("price")) - F.lit(base)).select(
-        "*", F.inline(nodes_of(F.col("_v"), levels))
+    own_room = F.concat(F.lit("="), F.col("room_type"))
+    indexed = (
+        scored.withColumn("_v", _cents(F.col("price")) - F.lit(base))
+        .withColumn("_room", F.explode(F.array_compact(F.array(F.lit("any"), own_room))))
+        .select("*", F.inline(nodes_of(F.col("_v"), levels)))
     )
-    key = ["city", "room_type", "radius_m", "accommodates", "level", "node"]
+    key = ["city", "_room", "radius_m", "accommodates", "level", "node"]
     order = [F.col(score).desc(), F.col("price").asc(), F.col("listing_id").asc()]
     best = top_per_group(indexed, key, order, k, rank_col="_nk").drop("_nk")
 
     lo = F.greatest(F.coalesce(_cents(F.col("budget_min")), F.lit(base)), F.lit(base)) - F.lit(base)
     hi = F.least(F.coalesce(_cents(F.col("budget_max")), F.lit(top)), F.lit(top)) - F.lit(base)
-    room = F.when(F.col("room_type").isNull(), F.array(*[F.lit(x) for x in rooms])).otherwise(F.array("room_type"))
     asks = prefs.select(
-        "pref_id", F.lower(F.trim("city")).alias("city"), F.explode(room).alias("room_type"), "radius_m",
+        "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce(own_room, F.lit("any")).alias("_room"), "radius_m",
         F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), levels)))

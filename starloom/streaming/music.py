@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import user_id_of
 from starloom.functions.time import MS_PER_DAY, MS_PER_HOUR
-from starloom.operators.quality import QualityGateError
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.sources.files import relative_path
@@ -81,33 +80,32 @@ PLAY_STORE_SCHEMA = (
 _STORE_COLS = ["sessionId", "itemInSession", "ts", "userId", "level", "location", "userAgent", "song", "artist", "length", "page"]
 
 
-def insert_new_plays(batch: DataFrame, store: str) -> tuple[DataFrame, list[int], int]:
+def insert_new_plays(batch: DataFrame, store: str) -> tuple[DataFrame, list[int]]:
     """Append the batch's plays whose key is not stored yet.
 
-    Returns the new rows (cached), the UTC days the batch touched and the
-    number of its plays without a key.  The store is partitioned by the play's
-    day, so only the touched days are read to find keys already present.
+    Plays without a complete key are checked first and appended to
+    ``<store>_quarantine``.  Returns all other plays of the batch, stored before
+    or not (cached), and the UTC days they touch.  The store is partitioned by
+    the play's day, so only the touched days are read to find keys already present.
     """
     spark = batch.sparkSession
     plays = (
         m.plays(batch).select(*_STORE_COLS).dropDuplicates(list(m.PLAY_KEY))
         .withColumn("play_day", F.floor(F.col("ts") / MS_PER_DAY))
-    ).cache()
-    # One pass gives the touched days and the rows that would break the key.
-    per_day = plays.groupBy("play_day").agg(
-        F.count_if(F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()).alias("bad")
-    ).collect()
-    days = [r["play_day"] for r in per_day]
-    bad = sum(r["bad"] for r in per_day)
+    )
+    no_key = F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()
+    rejected = m.plays(batch).select(*_STORE_COLS).where(no_key)
+    if not rejected.isEmpty():
+        rejected.write.mode("append").parquet(f"{store}_quarantine")
+    plays = plays.where(~no_key).cache()
+    days = [r["play_day"] for r in plays.select("play_day").distinct().collect()]
     stored = _read_or_none(spark, store, PLAY_STORE_SCHEMA)
     new = plays
     if stored is not None and days:
         known = stored.where(F.col("play_day").isin(days)).select(*m.PLAY_KEY, "play_day")
         new = plays.join(known, [*m.PLAY_KEY, "play_day"], "left_anti")
-    new = new.cache()
     write_partitioned(new, store, ["play_day"], mode="append")
-    plays.unpersist()
-    return new, days, bad
+    return plays, days
 
 
 # ---------------------------------------------------------------- users
@@ -207,27 +205,27 @@ TIME_SCHEMA = "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, yea
 
 def load_star_batch(batch: DataFrame, out: str, state: dict) -> None:
     """Apply one batch to the stores: plays (insert-ignore), users (merge) and
-    time (new instants only), then check what the batch added.
+    time (new instants only).
+
+    Each step takes the whole batch and adds only what its store lacks, so a
+    batch that stopped after any write is completed when it is replayed.
 
     ``state`` carries the current users version between batches of one run, so
     the pointer is read once per run rather than once per batch.
     """
     spark = batch.sparkSession
-    new, days, bad = insert_new_plays(batch, f"{out}/plays")
-    if bad:
-        new.unpersist()
-        raise QualityGateError(f"batch holds {bad} plays without a complete key")
+    plays, days = insert_new_plays(batch, f"{out}/plays")
     if "users" not in state:
         state["users"] = current_version(spark, f"{out}/users")
     state["users"] = loads.merge_users_file(spark, f"{out}/users", batch, state["users"])
-    instants = m.time_dimension(new).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
+    instants = m.time_dimension(plays).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
     stored = _read_or_none(spark, f"{out}/time", TIME_SCHEMA)
     if stored is not None and days:
         instants = instants.join(
             stored.where(F.col("play_day").isin(days)).select("start_time", "play_day"), ["start_time", "play_day"], "left_anti"
         )
     write_partitioned(instants, f"{out}/time", ["play_day"], mode="append")
-    new.unpersist()
+    plays.unpersist()
 
 
 def incremental_star(

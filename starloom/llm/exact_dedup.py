@@ -69,7 +69,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.maximum.reduceat(batch.column("keep_id").to_numpy(), starts)),
                 pa.array(np.add.reduceat(batch.column("group_size").to_numpy(), starts)),
             ],
-            names=[*_KEY, "keep_id", "group_size"],
+            schema=batch.schema,
         )
         yield merged.slice(0, merged.num_rows - 1)
         held = merged.slice(merged.num_rows - 1)

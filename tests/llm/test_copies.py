@@ -44,6 +44,17 @@ def test_equal_texts_keep_the_largest_id(make, odd_texts):
     assert groups(make([])).count() == 0
 
 
+def test_runs_of_several_batches_merge(spark, make):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        rows = groups(make([f"t{i % 40}" for i in range(200)])).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in rows} == {(i, 160 + i % 40, 5) for i in range(200)}
+
+
 def test_near_duplicates_equal_brute_force(make, odd_texts):
     texts = odd_texts + [t for s in range(6) for t in family(s, 9)]
     sets = []

@@ -28,22 +28,16 @@ def assign_ids(
     order: Sequence[Column | str],
     name: str,
     start: int = 1,
-    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``.
 
-    ``order`` must be a total order for the numbering to be deterministic.
-    With ``distinct_on``, rows repeating those columns count once (one of the
-    repeats is kept); repeats collapse in a grouped step that Spark combines
-    before its shuffle.
-    """
+    ``order`` must be a total order for the numbering to be deterministic.    """
     ensure_checkpoint_dir(df.sparkSession)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    rows = df.dropDuplicates(list(distinct_on)) if distinct_on else df
     # The position inside a sorted partition is the generated id minus the
     # partition's smallest one (the id counts rows within each partition).
     ordered = (
-        rows.orderBy(*order_cols)
+        df.orderBy(*order_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint()

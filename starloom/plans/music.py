@@ -75,17 +75,18 @@ def plays(log: DataFrame, logged_in: bool = False) -> DataFrame:
 def distinct_plays(log: DataFrame, cols: tuple[str, ...] | list[str], logged_in: bool = False) -> DataFrame:
     """Plays with exact repeats removed, keeping only ``cols`` (plus the play key).
 
-    Exact repeats share ``(sessionId, itemInSession)``, so the key alone decides
-    and only the needed columns travel through the shuffle.
+    Different plays differ in the key, so repeats are the rows that are equal in
+    these columns.  Spark removes them by hashing, without a sort.
     """
     keep = list(dict.fromkeys([*PLAY_KEY, *cols]))
-    return plays(log, logged_in).select(*keep).dropDuplicates(list(PLAY_KEY))
+    return plays(log, logged_in).select(*keep).distinct()
 
 
 # ---------------------------------------------------------------- song matching
 
 def song_index(song_files: DataFrame) -> DataFrame:
-    """One row per (title, artist_name, duration): the lowest ``song_id`` and its artist.
+    """One row per (title, artist_name, duration): the lowest ``song_id`` and the artist
+    in its file with the smallest path.
 
     Files without ``song_id`` never match.  The result is no larger than the
     catalogue, and much smaller than the log, so the fact join keeps the log on
@@ -94,7 +95,7 @@ def song_index(song_files: DataFrame) -> DataFrame:
     best = (
         song_files.where(F.col("song_id").isNotNull())
         .groupBy("title", "artist_name", "duration")
-        .agg(F.min(F.struct("song_id", "artist_id")).alias("_m"))
+        .agg(F.min(F.struct("song_id", "file_path", "artist_id")).alias("_m"))
     )
     return best.select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
@@ -124,15 +125,21 @@ def song_files_once(song_files: DataFrame) -> DataFrame:
     return song_files.dropDuplicates(["file_path"])
 
 
-def match_every_file(p: DataFrame, song_files: DataFrame, how: str = "left", use_duration: bool = True) -> DataFrame:
-    """Join plays to every matching song file: n matches give n rows."""
+def match_every_file(
+    p: DataFrame, song_files: DataFrame, how: str = "left", use_duration: bool = True, whole_seconds: bool = False
+) -> DataFrame:
+    """Join plays to every matching song file: n matches give n rows.
+
+    With ``whole_seconds`` lengths are equal when they round to the same second.
+    """
     cat = song_files_once(song_files).select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
         F.col("duration").alias("_duration"), "song_id", "artist_id",
     )
     cond = (F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist_name"))
     if use_duration:
-        cond = cond & (F.col("length") == F.col("_duration"))
+        length, duration = F.col("length"), F.col("_duration")
+        cond = cond & ((F.round(length) == F.round(duration)) if whole_seconds else (length == duration))
     return p.join(cat, cond, how).drop("_title", "_artist_name", "_duration")
 
 
@@ -152,12 +159,10 @@ _FACT_SOURCE = ["ts", "userId", "level", "location", "userAgent", "song", "artis
 def songplays_lookup(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """One fact row per play, ids 1, 2, 3... in event order, at most one song each.
 
-    Plays are numbered first (exact repeats removed in the same shuffle, bucketed
-    by minute), then resolved against the song index, which is far smaller than
+    Plays are numbered first, exact repeats removed, then resolved against the song index, which is far smaller than
     the log.
     """
-    p = plays(log).select(*PLAY_KEY, *_FACT_SOURCE)
-    numbered = assign_ids(p, list(EVENT_ORDER), "songplay_id", start=1, distinct_on=list(PLAY_KEY))
+    numbered = assign_ids(distinct_plays(log, _FACT_SOURCE), list(EVENT_ORDER), "songplay_id", start=1)
     resolved = resolve_first(numbered, song_index(song_files), "left")
     return resolved.select("songplay_id", *_fact_select(resolved, from_epoch_ms("ts")))
 
@@ -181,6 +186,15 @@ def songplays_warehouse(log: DataFrame, song_files: DataFrame) -> DataFrame:
     return numbered.select("songplay_id", *_fact_select(numbered, from_epoch_ms("ts")))
 
 
+def all_events_fact(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Every logged event, page views included, left-joined to the song files of equal
+    title and artist whose length rounds to the same second; ids 0, 1, 2..."""
+    events = log.select(*PLAY_KEY, *_FACT_SOURCE).distinct()
+    joined = match_every_file(events, song_files, "left", whole_seconds=True)
+    numbered = assign_ids(joined, [*EVENT_ORDER, F.col("song_id").asc_nulls_first()], "songplay_id", start=0)
+    return numbered.select("songplay_id", *_fact_select(numbered, from_epoch_ms("ts")))
+
+
 def songplays_matched(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """The lake's fact: plays matched on title and artist name, distinct, with year and month."""
     p = plays(log).select(*_FACT_SOURCE, "sessionId")
@@ -341,6 +355,16 @@ SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, song_id NULLS F
 FROM j
 """
 
+ALL_EVENTS_FACT_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM listen_log), s AS (SELECT DISTINCT * FROM song_files),
+j AS (SELECT e.*, s.song_id, s.artist_id
+      FROM e LEFT JOIN s ON e.song = s.title AND e.artist = s.artist_name AND round(e.length) = round(s.duration))
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, song_id NULLS FIRST) - 1 AS songplay_id,
+       {_TS} AS start_time, {_UID} AS user_id, level, song_id, artist_id, sessionId AS session_id,
+       location, userAgent AS user_agent
+FROM j
+"""
+
 STAGE_LISTEN_LOG_SQL = f"""
 SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
        registration, sessionId, song, status, {_TS} AS start_time, userAgent, {_UID} AS user_id, file_path

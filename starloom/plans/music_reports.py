@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import user_id_of
 from starloom.functions.time import utc_date, utc_hour, weekday_of
 from starloom.operators.topk import global_top, top_per_group
+from starloom.plans.audience import affinity, audience
 from starloom.plans.music import (
     EVENT_ORDER,
     distinct_plays,
@@ -24,7 +25,6 @@ from starloom.plans.music import (
     resolved_plays,
     songplays_lookup,
 )
-from starloom.operators.pick import first_per_key
 
 
 def plays_by_user_weekday(log: DataFrame) -> DataFrame:
@@ -70,48 +70,14 @@ def distinct_songs(log: DataFrame, song_files: DataFrame, start: dt.datetime, en
     return r.groupBy(user_id_of("userId").alias("user_id")).agg(F.count_distinct("song_id").alias("distinct_songs"))
 
 
-def first_gender(log: DataFrame) -> DataFrame:
-    """Each listener's gender on their first play in event order."""
-    p = plays(log, logged_in=True).select("userId", *EVENT_ORDER, "gender")
-    return first_per_key(p, ["userId"], list(EVENT_ORDER), ["gender"])
-
-
 def audience_profile(log: DataFrame, song_files: DataFrame) -> DataFrame:
     """Listeners and plays per song by first-play gender and play-time level."""
-    r = resolved_plays(log, song_files, ["userId", "level"], logged_in=True)
-    r = r.join(first_gender(log), "userId")
-    per_user = r.groupBy("song_id", "gender", "level", "userId").agg(F.count(F.lit(1)).alias("_n"))
-    return per_user.groupBy("song_id", "gender", "level").agg(
-        F.count(F.lit(1)).alias("listeners"), F.sum("_n").alias("plays")
-    )
+    return audience(log, song_files, "song_id")
 
 
 def profile_affinity(log: DataFrame, song_files: DataFrame, k: int = 5, min_plays: int = 20) -> DataFrame:
-    """Per (gender, level) profile, the ``k`` artists with the highest lift.
-
-    lift = (artist's share of the profile's plays) / (artist's share of all resolved plays).
-    """
-    r = resolved_plays(log, song_files, ["userId", "level"], logged_in=True).join(first_gender(log), "userId")
-    cell = r.groupBy("gender", "level", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
-    # One row per profile (gender x level); the grand total is summed over those few rows.
-    profile = cell.groupBy("gender", "level").agg(F.sum("plays").alias("_profile_total")).withColumn(
-        "_all", F.sum("_profile_total").over(Window.partitionBy())
-    ).withColumnsRenamed({"gender": "_g", "level": "_l"})
-    artist = cell.groupBy("artist_id").agg(F.sum("plays").alias("_artist_total"))
-    scored = (
-        cell.join(profile, F.col("gender").eqNullSafe(F.col("_g")) & F.col("level").eqNullSafe(F.col("_l")))
-        .join(artist, "artist_id")
-        .withColumn(
-            "lift",
-            (F.col("plays") / F.col("_profile_total")) / (F.col("_artist_total") / F.col("_all")),
-        )
-        .where(F.col("plays") >= min_plays)
-    )
-    ranked = top_per_group(
-        scored, ["gender", "level"],
-        [F.col("lift").desc(), F.col("plays").desc(), F.col("artist_id").asc()], k,
-    )
-    return ranked.select("gender", "level", F.col("rank").cast("int"), "artist_id", "plays", "lift")
+    """Per (gender, level) profile, the ``k`` artists with the highest lift."""
+    return affinity(log, song_files, "artist_id", k, min_plays)
 
 
 def listening_times(log: DataFrame) -> DataFrame:

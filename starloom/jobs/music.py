@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.config import new_run_dir
 from starloom.operators.quality import QualityGateError
+from starloom.plans import audience as a
+from starloom.plans import load_plan
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
+from starloom.plans.load_plan import MUSIC_PLAN, Check, Load
 from starloom.sources.sinks import current_version, read_current_partitions, write_partition_version, write_table
 from starloom.sources.tables import read_raw
 
@@ -240,3 +244,35 @@ def churn_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_reach(spark: SparkSession, root: str) -> DataFrame:
     return r.artist_reach(_log(spark, root), _songs(spark, root))
+
+
+def artist_audience(spark: SparkSession, root: str) -> DataFrame:
+    return a.audience(_log(spark, root), _songs(spark, root), "artist_id")
+
+
+def song_affinity(spark: SparkSession, root: str, k: int = 5, min_plays: int = 20) -> DataFrame:
+    return a.affinity(_log(spark, root), _songs(spark, root), "song_id", k, min_plays)
+
+
+def songs_played_together(spark: SparkSession, root: str, k: int = 10, min_common: int = 3) -> DataFrame:
+    return a.songs_played_together(_log(spark, root), _songs(spark, root), k, min_common)
+
+
+def unmatched_songs(spark: SparkSession, root: str) -> DataFrame:
+    return a.unmatched_songs(_log(spark, root), _songs(spark, root))
+
+
+def level_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return a.level_by_month(_log(spark, root))
+
+
+def all_events_fact(spark: SparkSession, root: str) -> DataFrame:
+    return m.all_events_fact(_log(spark, root), _songs(spark, root))
+
+
+def run_load_plan(
+    spark: SparkSession, root: str, steps: Sequence[Load | Check] = MUSIC_PLAN, out: str | None = None
+) -> DataFrame:
+    """Run a caller's loads and checks over the landed music tables; return a report row per step."""
+    inputs = {"listen_log": _log(spark, root), "song_files": _songs(spark, root)}
+    return load_plan.run_load_plan(spark, inputs, steps, out or new_run_dir(spark, "load_plan"))

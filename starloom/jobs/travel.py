@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starloom.config import new_run_dir
 from starloom.operators.quality import check_constraints, union_all
+from starloom.plans import scrapes as s
 from starloom.plans import travel as t
 from starloom.plans import travel_reports as r
+from starloom.plans.listing_features import listing_features
 from starloom.sources.sinks import write_table
 from starloom.sources.tables import read_raw
 
@@ -211,3 +213,22 @@ def host_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def host_response_trend(spark: SparkSession, root: str) -> DataFrame:
     return r.host_response_trend(_listings(spark, root))
+
+
+def merge_listing_scrapes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the archived scrapes one at a time into the stored listings table and return it."""
+    return s.merge_scrapes(spark, read_raw(spark, root, "listing_history"), out or new_run_dir(spark, "listing_scrapes"))
+
+
+def host_superhost_changes(spark: SparkSession, root: str) -> DataFrame:
+    return s.host_superhost_changes(read_raw(spark, root, "listing_history"), read_raw(spark, root, "listing_raw"))
+
+
+def build_listing_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the recommender's input table and return it as stored."""
+    out = out or new_run_dir(spark, "listing_features")
+    features = listing_features(
+        _listings(spark, root), _reviews(spark, root), r.proximity_places(_places(spark, root)), read_raw(spark, root, "word_polarity")
+    )
+    write_table(features, out)
+    return spark.read.parquet(out)

@@ -191,24 +191,33 @@ def approx_price_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFra
 WORD_PATTERN = r"\p{L}+"
 
 
-def review_scores(staged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Lexicon score of each review: the sum of its words' scores, unknown words 0.
+def text_scores(rows: DataFrame, texts: list[str], lexicon: DataFrame) -> DataFrame:
+    """Each row with every column of ``texts`` replaced by its lexicon score.
 
-    Each delivered row is scored where it was read: words are exploded in place,
-    scored by a broadcast join with the lexicon (a fixed word list) and summed
-    per row, so the review text never crosses a shuffle.  Repeated deliveries
-    of a review are removed afterwards on the small (id, score) rows.
+    A score is the sum over all words of the text, unknown words 0, and null for
+    a null text.  Rows are scored where they were read: their words are exploded
+    in place, joined with the lexicon (which Spark broadcasts while it is small)
+    and summed per row, so no text crosses a shuffle.
     """
-    rows = staged_reviews.where(F.col("comments").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_row"), "id", "listing_id", "comments"
-    )
-    words = rows.select(
-        "_row", "id", "listing_id",
-        F.explode_outer(F.regexp_extract_all(F.lower("comments"), F.lit(WORD_PATTERN), 0)).alias("word"),
+    others = [c for c in rows.columns if c not in texts]
+    entries = F.array(*[F.struct(F.lit(t).alias("name"), F.col(t).alias("text")) for t in texts])
+    # The row number is taken first: taken beside the explode, it would number the exploded rows.
+    texts_of = rows.select(F.monotonically_increasing_id().alias("_row"), "*").select("_row", *others, F.explode(entries).alias("_t"))
+    found = F.regexp_extract_all(F.lower("_t.text"), F.lit(WORD_PATTERN), 0)
+    words = texts_of.select(
+        "_row", *others, "_t.name", F.isnotnull("_t.text").alias("_given"), F.explode_outer(found).alias("word")
     )
-    scored = words.join(F.broadcast(lexicon.select("word", "score")), "word", "left")
-    per_row = scored.groupBy("_row", "id", "listing_id").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("score"))
-    return per_row.dropDuplicates(["id"]).select("id", "listing_id", "score")
+    scored = words.join(lexicon.select("word", F.col("score").alias("_score")), "word", "left")
+    value = F.when(F.col("_given"), F.coalesce("_score", F.lit(0.0)))
+    return scored.groupBy("_row", *others).agg(
+        *[F.sum(F.when(F.col("name") == t, value)).alias(t) for t in texts]
+    ).drop("_row")
+
+
+def review_scores(staged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Lexicon score of each review with a comment; repeated deliveries count once."""
+    rows = staged_reviews.where(F.col("comments").isNotNull()).select("id", "listing_id", F.col("comments").alias("score"))
+    return text_scores(rows, ["score"], lexicon).dropDuplicates(["id"])
 
 
 def text_sentiment(staged_reviews: DataFrame, lexicon: DataFrame) -> DataFrame:

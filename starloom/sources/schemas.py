@@ -36,6 +36,12 @@ EVENT_CSV = (
     "ts STRING, userId STRING"
 )
 
+# The archive of earlier monthly scrapes, with the columns that change.
+LISTING_HISTORY = (
+    "id BIGINT, scrape_id BIGINT, last_scraped STRING, host_id BIGINT, host_is_superhost STRING, price STRING, "
+    "number_of_reviews INT, review_scores_rating STRING, availability_365 INT"
+)
+
 # The listings export, in file column order.
 LISTING = (
     "id BIGINT, listing_url STRING, scrape_id BIGINT, last_scraped STRING, name STRING, "
@@ -91,6 +97,7 @@ RAW_TABLES = {
     "listen_log": LISTEN_LOG + ", file_path STRING",
     "event_csv": EVENT_CSV + ", file_name STRING",
     "listing_raw": LISTING,
+    "listing_history": LISTING_HISTORY,
     "review_raw": REVIEW,
     "restaurant_raw": PLACE,
     "attraction_raw": PLACE,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW = [
-    "song_files", "listen_log", "event_csv", "listing_raw", "review_raw", "restaurant_raw",
+    "song_files", "listen_log", "event_csv", "listing_raw", "listing_history", "review_raw", "restaurant_raw",
     "attraction_raw", "traveller_prefs", "word_polarity", "recipe_responses",
 ]
 

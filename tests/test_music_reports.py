@@ -3,6 +3,8 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same, duck
 from starloom.jobs import music as jobs
+from starloom.plans import audience as a
+from starloom.plans import load_plan
 from starloom.plans import music_reports as r
 
 CASES = [
@@ -18,6 +20,12 @@ CASES = [
     (jobs.subscription_changes, r.SUBSCRIPTION_CHANGES_SQL, False),
     (jobs.churn_by_month, r.CHURN_BY_MONTH_SQL, False),
     (jobs.artist_reach, r.ARTIST_REACH_SQL, False),
+    (jobs.artist_audience, a.ARTIST_AUDIENCE_SQL, False),
+    (jobs.song_affinity, a.SONG_AFFINITY_SQL, False),
+    (jobs.songs_played_together, a.SONGS_PLAYED_TOGETHER_SQL, False),
+    (jobs.unmatched_songs, a.UNMATCHED_SONGS_SQL, False),
+    (jobs.level_by_month, a.LEVEL_BY_MONTH_SQL, False),
+    (jobs.run_load_plan, load_plan.MUSIC_PLAN_SQL, False),
 ]
 
 
@@ -38,6 +46,7 @@ STAR = [
     (jobs.time_dimension, m.TIME_DIMENSION_SQL),
     (jobs.songplays_lookup, m.SONGPLAYS_LOOKUP_SQL),
     (jobs.songplays_staged, m.SONGPLAYS_STAGED_SQL),
+    (jobs.all_events_fact, m.ALL_EVENTS_FACT_SQL),
     (jobs.stage_listen_log, m.STAGE_LISTEN_LOG_SQL),
     (jobs.stage_song_files, m.STAGE_SONG_FILES_SQL),
 ]

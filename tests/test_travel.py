@@ -3,6 +3,7 @@ import pytest
 from conftest import data_dir
 from oracle import assert_same, duck
 from starloom.jobs import travel as jobs
+from starloom.plans import listing_features, scrapes
 from starloom.plans import travel as t
 from starloom.plans import travel_reports as r
 
@@ -28,6 +29,9 @@ CASES = [
     (jobs.review_activity, r.REVIEW_ACTIVITY_SQL),
     (jobs.host_portfolio, r.HOST_PORTFOLIO_SQL),
     (jobs.host_response_trend, r.HOST_RESPONSE_TREND_SQL),
+    (jobs.host_superhost_changes, scrapes.HOST_SUPERHOST_CHANGES_SQL),
+    (jobs.merge_listing_scrapes, scrapes.MERGE_LISTING_SCRAPES_SQL),
+    (jobs.build_listing_features, listing_features.LISTING_FEATURES_SQL),
 ]
 
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from starloom.llm.stored import documents, store, whole_groups
 from starloom.llm.text import chunks, mix, utf8
 
-#: Bytes of a repeated string, and of an anchor within it.
+#: Bytes of a repeated string, and of an anchor within it (a power of two).
 LENGTH, ANCHOR = 50, 16
 
 _GRAMS = LENGTH - ANCHOR + 1
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_PLACES = np.cumprod(np.full(ANCHOR, 0x9E3779B97F4A7C15, np.uint64))
+_SHIFTS = np.cumprod(np.full(ANCHOR, 0x9E3779B97F4A7C15, np.uint64))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -36,14 +36,17 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if n < 4:
         return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), np.int64)
     s = np.concatenate([symbols.astype(np.int64), np.zeros(4, np.int64)])
-    third = (n + 2) // 3
+    top = int(s.max()) + 1
     # With n = 1 (mod 3) an empty suffix joins the sample, so each other suffix has a sampled follower.
     sample = np.arange(n + (n % 3 == 1))
     sample = sample[sample % 3 != 0]
-    order = sample[np.lexsort((s[sample + 2], s[sample + 1], s[sample]))]
-    new = np.ones(len(order), bool)
-    new[1:] = (s[order[1:]] != s[order[:-1]]) | (s[order[1:] + 1] != s[order[:-1] + 1]) | (s[order[1:] + 2] != s[order[:-1] + 2])
-    names = np.cumsum(new)
+    triples = s[sample] * top + s[sample + 1]
+    if top**3 >= 1 << 63:  # number the pairs, so that a triple fits into 64 bits
+        triples = np.unique(triples, return_inverse=True)[1]
+    triples = triples * top + s[sample + 2]
+    by = np.argsort(triples)
+    order, triples = sample[by], triples[by]
+    names = np.cumsum(np.concatenate([[True], triples[1:] != triples[:-1]]))
     if names[-1] < len(order):
         half = np.count_nonzero(sample % 3 == 1)
         spot = lambda p: p // 3 + np.where(p % 3 == 1, 0, half)
@@ -53,23 +56,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         order = np.where(below < half, 3 * below + 1, 3 * (below - half) + 2)
     rank = np.zeros(n + 5, np.int64)
     rank[order] = np.arange(1, len(order) + 1)
-    rest = np.arange(0, n, 3)[:third]
-    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
     order = order[order < n]
 
-    def before(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-        """Whether sampled suffix p sorts before the other suffix q."""
-        one = p % 3 == 1
-        first, second = s[p] - s[q], np.where(one, rank[p + 1] - rank[q + 1], s[p + 1] - s[q + 1])
-        third_ = np.where(one, 0, rank[p + 2] - rank[q + 2])
-        return (first < 0) | ((first == 0) & ((second < 0) | ((second == 0) & (third_ < 0))))
+    def keys(p: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """One number that orders suffixes by their first symbol and the suffix behind it."""
+        return s[p] * (n + 5) + following[p + 1]
 
-    low, high = np.zeros(len(rest), np.int64), np.full(len(rest), len(order))
-    while (open_ := low < high).any():
-        middle = (low + high) // 2
-        less = open_ & before(order[np.minimum(middle, len(order) - 1)], rest)
-        low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-    return np.insert(order, low, rest)
+    rest = np.arange(0, n, 3)
+    rest = rest[np.argsort(keys(rest, rank))]
+    # Behind a suffix at 1 (mod 3), and behind the rest, is a sampled one, so their ranks decide.
+    ones, twos = order[order % 3 == 1], order[order % 3 == 2]
+    among_ones = np.searchsorted(keys(ones, rank), keys(rest, rank))
+    # Behind one at 2 (mod 3) is one of the rest; the order of the first two kinds together decides.
+    merged = np.zeros(n + 5, np.int64)
+    merged[np.insert(ones, among_ones, rest)] = np.arange(1, len(ones) + len(rest) + 1)
+    among_twos = np.searchsorted(keys(twos, merged), keys(rest, merged))
+    return np.insert(order, among_ones + among_twos, rest)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,34 +79,26 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     if size < LENGTH:
         return (np.zeros(0, np.int64),) * 4
-    values, n = _BYTE_VALUES[data[base : base + size]], size - ANCHOR + 1
-    grams = np.zeros(n, np.uint64)
-    for i, place in enumerate(_PLACES):
-        grams += values[i : i + n] * place
-    grams = mix(grams)
-    # The smallest gram of each string, by halving: windows of 1, 2, 4, ... grams, then two that overlap.
-    lowest, at, width = grams, np.arange(n, dtype=np.int32), 1
-    def narrower(step: int) -> None:
-        nonlocal lowest, at
-        m = len(lowest) - step
-        right = lowest[step:] < lowest[:m]  # of equal grams the first counts
-        lowest, at = np.where(right, lowest[step:], lowest[:m]), np.where(right, at[step:], at[:m])
-    while 2 * width <= _GRAMS:
-        narrower(width)
+    grams, width = _BYTE_VALUES[data[base : base + size]], 1
+    while width < ANCHOR:  # hashes of 1, 2, 4, ... bytes, each from two halves
+        grams = grams[:-width] * _SHIFTS[width - 1] + grams[width:]
         width *= 2
-    if width < _GRAMS:
-        narrower(_GRAMS - width)
-    lengths = np.diff(offsets)
-    full = np.maximum(lengths - LENGTH + 1, 0)
-    rows = np.repeat(np.arange(len(lengths)), full)
-    starts = np.arange(full.sum()) + np.repeat(offsets[:-1] - base - (np.cumsum(full) - full), full)
-    chosen = at[starts]
-    if not len(starts):
-        return (np.zeros(0, np.int64),) * 4
-    new = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (rows[1:] != rows[:-1])]))
-    last = np.append(new[1:], len(starts)) - 1
-    shift = offsets[:-1][rows[new]] - base
-    return rows[new], grams[chosen[new]].view(np.int64), starts[new] - shift, starts[last] - shift
+    # The smallest gram of each string, by halving: windows of 1, 2, 4, ... grams, then two that overlap.
+    lowest, width = mix(grams), 1
+    while width < _GRAMS:
+        step = min(width, _GRAMS - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    first, lengths = offsets[:-1] - base, np.diff(offsets)
+    final = first + lengths - LENGTH
+    new = np.concatenate([[True], lowest[1:] != lowest[:-1]])
+    new[first[lengths >= LENGTH]] = True
+    begin = np.flatnonzero(new)
+    rows = np.searchsorted(first, begin, "right") - 1
+    end = np.minimum(np.append(begin[1:], len(lowest)) - 1, final[rows])
+    inside = begin <= final[rows]
+    rows, begin, end = rows[inside], begin[inside], end[inside]
+    return rows, lowest[begin].view(np.int64), begin - first[rows], end - first[rows]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +145,9 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, docs, starts, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for first, last in chunks(offsets):
             rows, hashed, start, end = anchors(data, offsets[first : last + 1])
-            cuts = np.searchsorted(rows, np.arange(last - first + 1))
-            keep = np.zeros(len(rows), bool)
-            for row in range(last - first):
-                keep[cuts[row] : cuts[row + 1]] = np.isin(hashed[cuts[row] : cuts[row + 1]], wanted[first + row].values.to_numpy())
+            asked = wanted.slice(first, last - first)
+            salt = mix(np.arange(last - first, dtype=np.uint64)).view(np.int64)  # tells equal anchors of two rows apart
+            keep = np.isin(hashed ^ salt[rows], asked.flatten().to_numpy() ^ np.repeat(salt, asked.value_lengths().to_numpy()))
             begin = offsets[first + rows[keep]] + start[keep]
             stop = offsets[first + rows[keep]] + end[keep] + LENGTH
             pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), stop.tolist())]
@@ -176,8 +169,10 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def earlier_starts(pieces: list[bytes], owners: np.ndarray, docs: np.ndarray, kinds: np.ndarray) -> list[np.ndarray]:
-    """For each document's piece, the positions whose string also starts in one of a smaller document.
+def earlier_spans(
+    pieces: list[bytes], owners: np.ndarray, docs: np.ndarray, kinds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What strings that also start in a smaller document cover: index in ``docs``, begin and end in its piece.
 
     ``pieces`` are distinct, ``owners`` the smallest document that has each,
     and ``kinds`` the piece of each of ``docs``.
@@ -199,7 +194,16 @@ def earlier_starts(pieces: list[bytes], owners: np.ndarray, docs: np.ndarray, ki
     least = np.minimum.reduceat(owners[row[order]], starts)[np.cumsum(new) - 1]
     first = np.full(len(joined), np.iinfo(np.int64).max)
     first[order] = least
-    return [np.flatnonzero(first[begins[k] : begins[k] + sizes[k] - LENGTH + 1] < doc) for k, doc in zip(kinds, docs)]
+    # The strings of all documents' pieces in one row, and the runs of those that start earlier.
+    strings = sizes[kinds] - LENGTH + 1
+    edges = np.cumsum(strings) - strings
+    of = np.repeat(np.arange(len(kinds)), strings)
+    place = np.arange(len(of)) - edges[of]
+    found = np.flatnonzero(first[begins[kinds][of] + place] < docs[of])
+    of, place = of[found], place[found]
+    apart = (found[1:] != found[:-1] + 1) | (of[1:] != of[:-1])
+    opens, closes = np.concatenate([[True], apart])[: len(found)], np.concatenate([apart, [True]])[: len(found)]
+    return of[opens], place[opens], place[closes] + LENGTH
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,14 +229,8 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         compared = np.flatnonzero(~alone)
         texts = [piece for (_, piece), lone in zip(number, alone) if not lone]
-        found = earlier_starts(texts, owner[compared], docs[rest], np.searchsorted(compared, kind[rest]))
-        out = []
-        for doc, begin, places in zip(docs[rest].tolist(), start[rest].tolist(), found):
-            if len(places):
-                cuts = np.flatnonzero(np.diff(places) > 1)
-                for a, b in zip(places[np.append(0, cuts + 1)].tolist(), places[np.append(cuts, len(places) - 1)].tolist()):
-                    out.append((doc, begin + a, begin + b + LENGTH))
-        yield _spans(*np.array(out, np.int64).reshape(-1, 3).T)
+        row, begin, stop = earlier_spans(texts, owner[compared], docs[rest], np.searchsorted(compared, kind[rest]))
+        yield _spans(docs[rest][row], start[rest][row] + begin, start[rest][row] + stop)
 
 
 def _spans(docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:

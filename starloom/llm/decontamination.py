@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import documents, store
+from starloom.llm.stored import documents, numbered, store
 
 #: Words of a window that must agree, and of a fingerprinted gram.
 SPAN, GRAM = 10, 5
@@ -129,9 +129,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window with an item, with all their columns."""
-    dropped = contamination(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_dropped")).distinct()
-    dropped = store(dropped, "benchmark-dropped")
-    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    rows = numbered(docs, "benchmark-rows")
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items)
+    dropped = store(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "benchmark-dropped")
+    return rows.join(dropped.hint("merge"), "_row", "left_anti").select(*docs.columns)
 
 
 def benchmark(spark: SparkSession, folder: str) -> DataFrame:

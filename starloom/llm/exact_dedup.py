@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import documents, store
+from starloom.llm.stored import documents, numbered, store
 from starloom.llm.text import utf8
 
 #: Partitions that exchange runs with each other in one round.
@@ -31,16 +31,17 @@ _KEY = ["digest", "n_bytes", "check"]
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        own = [c for c in batch.schema.names if c != "text"]
         data, offsets = utf8(batch.column("text"))
         texts = [data[a:b].tobytes().translate(_LOWER) for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"),
+                *(batch.column(c) for c in own),
                 pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary()),
                 pa.array([len(t) for t in texts], pa.int64()),
                 pa.array([zlib.crc32(t) for t in texts], pa.int64()),
             ],
-            names=["doc_id", *_KEY],
+            names=[*own, *_KEY],
         )
 
 
@@ -77,19 +78,20 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
+def groups(docs: DataFrame, keep: str = "largest", also: Sequence[str] = ()) -> DataFrame:
     """One row per document with the group of equal texts that it belongs to.
 
     Texts are equal when they are identical after lower-casing A-Z; a null text
     counts as empty.  The row with the ``largest`` or ``smallest`` ``doc_id``
     stays.  Returns ``doc_id, keep_id, group_size, kept, text_sha256``.  Rows
     that repeat both id and text share one decision, each counts in the group,
-    and a null id never stays unless all ids of its group are null.
+    and a null id never stays unless all ids of its group are null.  Columns
+    named in ``also`` are passed on.
     """
     sign = {"largest": 1, "smallest": -1}[keep]
     lowest = -(1 << 63)
-    schema = docs.select("doc_id").schema.add("digest", "binary").add("n_bytes", "long").add("check", "long")
-    members = store(docs.select("doc_id", "text").mapInArrow(_digests, schema), "exact-digests")
+    schema = docs.select("doc_id", *also).schema.add("digest", "binary").add("n_bytes", "long").add("check", "long")
+    members = store(docs.select("doc_id", *also, "text").mapInArrow(_digests, schema), "exact-digests")
     runs = members.select(
         *_KEY, F.coalesce(F.lit(sign) * F.col("doc_id"), F.lit(lowest)).cast("long").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
@@ -111,14 +113,19 @@ def groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
     kept = runs.withColumn("keep_id", F.when(F.col("keep_id") != lowest, F.lit(sign) * F.col("keep_id")))
     return members.join(kept, _KEY).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        F.lower(F.hex("digest")).alias("text_sha256"), *also,
     )
 
 
 def remove_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = store(groups(docs, keep).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "exact-dropped")
-    return docs.join(dropped.hint("merge"), docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of equal texts, with all its columns.
+
+    Of rows that share the id that stays, or that all have none, one stays.
+    """
+    rows = numbered(docs, "exact-rows")
+    staying = groups(rows, keep, also=["_row"]).where("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
+    staying = store(staying.select("_row"), "exact-staying")
+    return rows.join(staying.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.components import components
-from starloom.llm.stored import documents, store
+from starloom.llm.stored import documents, numbered, store
 from starloom.llm.text import WHITESPACE, chunks, mix, shingle_hashes, utf8, word_hashes
 
 #: Minima per document, minima per band, and bits kept of each minimum.
@@ -218,9 +218,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def remove_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of every group, with all its columns."""
-    dropped = store(near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "near-dropped")
-    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of every group, with all its columns: that of the smallest id, or any if none has an id."""
+    rows = numbered(docs, "near-rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
+    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    staying = store(found.groupBy("component_id").agg(first.alias("f")).select("f._row"), "near-staying")
+    return rows.join(staying.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

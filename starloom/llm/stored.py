@@ -30,6 +30,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Store documents with ``_row``, a number of each row's own.
+
+    A ``doc_id`` can be null or repeated, so it does not tell which rows to
+    remove.  The numbers are stored, so no later read can deal them out anew.
+    """
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def running_sum(
     df: DataFrame, name: str, order: Sequence[str], weight: str | None = None, group: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 
 from starloom.llm.components import components
+from starloom.llm.decontamination import remove_contaminated
 from starloom.llm.exact_dedup import groups, remove_copies
 from starloom.llm.fuzzy_passages import fuzzy_passages
 from starloom.llm.near_dedup import near_duplicates, remove_near_duplicates
@@ -44,6 +45,21 @@ def test_equal_texts_keep_the_largest_id(make, odd_texts):
     assert groups(make([])).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_removed_one_by_one(spark, make):
+    near = family(9, 2, words=200, edits=1)
+    texts = ["copy", "copy", "alone", "Copy", "same", "same", "other", *near, near[0], None]
+    ids = [None, 7, None, None, 3, 3, 3, None, None, 4, None]
+    docs = make(texts, ids)
+    left = sorted((r.doc_id or 0, r.text or "") for r in remove_copies(docs).collect())
+    assert left == sorted([(7, "copy"), (0, "alone"), (3, "same"), (3, "other"), (0, near[1]), (4, near[0]), (0, "")])
+    left = sorted((r.doc_id or 0, r.text or "") for r in remove_near_duplicates(docs).collect())
+    assert left == sorted([(7, "copy"), (0, "alone"), (3, "same"), (3, "other"), (4, near[0]), (0, "")])
+    items = spark.createDataFrame([("q", " ".join(near[0].split()[:40]))], "item_id STRING, text STRING")
+    left = remove_contaminated(docs, items)
+    assert left.columns == docs.columns
+    assert sorted(r.text or "" for r in left.collect()) == sorted(t or "" for t in texts if t not in near)
+
+
 def test_runs_of_several_batches_merge(spark, make):
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)

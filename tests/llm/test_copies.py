@@ -115,6 +115,37 @@ def test_repeated_strings_equal_brute_force(make, odd_texts):
     assert remove_repeated(make([])).count() == 0
 
 
+def test_a_whole_passage_is_found_beside_documents_with_parts_of_it(make):
+    texts = []
+    for f in range(30):
+        passage = family(2000 + f, 1, words=80, edits=0)[0].split()
+        for i, part in enumerate([passage[:40], passage[40:], passage, passage]):
+            texts.append(" ".join([*(f"a{f}i{i}n{j}" for j in range(40)), *part, *(f"b{f}i{i}n{j}" for j in range(40))]))
+    rows = fuzzy_passages(make(texts)).collect()
+    whole = {(r.source_id, r.doc_id, r.start_word, r.end_word) for r in rows if r.equal_words == 80}
+    assert whole == {(i + 2, i + 3, 40, 120) for i in range(0, 120, 4)}
+
+
+def test_passages_of_frequent_lines_are_found(make):
+    # Every line stands in hundreds of documents; only the last two of each ten share an order of lines.
+    pick = random.Random(13)
+    lines = [[f"l{i}w{j}" for j in range(12)] for i in range(12)]
+    texts, edited = [], set()
+    for i in range(600):
+        if i % 10 != 9:
+            order = pick.sample(range(12), 6)
+            words = [w for k in order for w in (*lines[k], *(f"s{i}k{k}n{j}" for j in range(8)))]
+            passage = [w for k in order for w in lines[k]]
+        else:
+            words = [f"e{i}j{j}" if j % 9 == 4 else w for j, w in enumerate(passage)]
+            edited.add(i)
+        if i % 10 == 8:
+            words = passage
+        texts.append(" ".join(words))
+    found = {r.doc_id for r in fuzzy_passages(make(texts)).collect() if r.source_id == r.doc_id - 1}
+    assert edited <= found
+
+
 def test_fuzzy_passages_are_found_between_other_words(make, odd_texts):
     passage = family(5, 5, words=80, edits=4)
     own = [family(100 + i, 1, words=60)[0] for i in range(5)]

@@ -115,6 +115,19 @@ def test_repeated_strings_equal_brute_force(make, odd_texts):
     assert remove_repeated(make([])).count() == 0
 
 
+def test_passages_are_found_at_the_least_agreement(make):
+    pick = random.Random(11)
+    texts = []
+    for i in range(150):
+        passage = family(1000 + i, 1, words=50, edits=0)[0].split()
+        changed = set(pick.sample(range(50), 10))
+        edited = [f"y{i}x{j}" if j in changed else w for j, w in enumerate(passage)]
+        own = [" ".join(f"o{i}s{side}n{j}" for j in range(30)) for side in range(4)]
+        texts += [f"{own[0]} {' '.join(passage)} {own[1]}", f"{own[2]} {' '.join(edited)} {own[3]}"]
+    found = {(r.source_id, r.doc_id) for r in fuzzy_passages(make(texts)).collect()}
+    assert found == {(i, i + 1) for i in range(0, 300, 2)}
+
+
 def test_a_whole_passage_is_found_beside_documents_with_parts_of_it(make):
     texts = []
     for f in range(30):

@@ -15,6 +15,11 @@ RAW = [
 ]
 
 
+def data_dir(name: str) -> str:
+    """A folder of landed tables; TEST_DATA_DIR holds one per scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from conftest import data_dir
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from starloom.jobs import travel as jobs
 from starloom.plans import travel as t
 from starloom.plans import travel_models as tm

@@ -4,8 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from starloom.jobs import music as jobs
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads

@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import data_dir
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from starloom.jobs import music as jobs
 from starloom.plans import audience as a
 from starloom.plans import load_plan

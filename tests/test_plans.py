@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
 from starloom.jobs import music, query_tables, recipes, travel
 from starloom.sources.catalog import register_views, reset_tables
 

@@ -2,8 +2,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from starloom.jobs import recipes as jobs
 from starloom.plans import recipes as c
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from starloom.sources import files
 from starloom.sources.tables import read_raw
 

@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import data_dir
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from starloom.jobs import travel as jobs
 from starloom.plans import listing_features, scrapes
 from starloom.plans import travel as t

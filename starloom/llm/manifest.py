@@ -203,6 +203,9 @@ def verify(manifest: Manifest, claimed: str) -> DataFrame:
         f"tree STRING, key {kind}, leaf STRING, proof_sha256 STRING, folded_root STRING",
     )
     roots = manifest.levels[-1].select("tree", F.col("digest").alias("subroot"))
-    return rows.join(roots, "tree").crossJoin(upper.levels[-1].select(F.col("digest").alias("root"))).select(
-        "key", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    top = upper.levels[-1].first()
+    root_digest = F.lit(top["digest"] if top else None).cast("string")
+    return rows.join(roots, "tree").select(
+        "key", "leaf", "subroot", root_digest.alias("root"), "proof_sha256", "folded_root",
+        (F.col("folded_root") == root_digest).alias("verified"),
     )

@@ -250,6 +250,10 @@ def artist_audience(spark: SparkSession, root: str) -> DataFrame:
     return a.audience(_log(spark, root), _songs(spark, root), "artist_id")
 
 
+def artist_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return a.artist_clusters(_log(spark, root), _songs(spark, root))
+
+
 def song_affinity(spark: SparkSession, root: str, k: int = 5, min_plays: int = 20) -> DataFrame:
     return a.affinity(_log(spark, root), _songs(spark, root), "song_id", k, min_plays)
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_date
+from starloom.operators.communities import communities
 from starloom.operators.pick import first_per_key
 from starloom.operators.topk import top_per_group
 from starloom.plans.music import EVENT_ORDER, distinct_plays, plays, resolved_plays
+from starloom.sources.sinks import store
 
 
 def first_gender(log: DataFrame) -> DataFrame:
@@ -62,6 +64,38 @@ def affinity(log: DataFrame, song_files: DataFrame, item: str, k: int = 5, min_p
     return ranked.select("gender", "level", F.col("rank").cast("int"), item, "plays", "lift")
 
 
+def artist_clusters(log: DataFrame, song_files: DataFrame) -> DataFrame:
+    """Artists grouped by the listeners they share, with who listens to each group.
+
+    One row per artist with a resolved play by a known listener.  A link between
+    artist and listener weighs one more each time its plays double.  ``profiles``
+    describes the listeners of the whole cluster by first-play gender and
+    play-time level, the most typical first: ``lift`` is the profile's share of
+    the cluster's plays over its share of all plays.
+    """
+    counts = store(listener_counts(log, song_files, "artist_id").where(F.col("artist_id").isNotNull()), "artist-listeners")
+    links = counts.groupBy("artist_id", "userId").agg(F.length(F.bin(F.sum("n"))).cast("bigint").alias("weight"))
+    clusters = store(communities(links, "artist_id", "userId").withColumnRenamed("community", "cluster"), "artist-clusters")
+
+    per_listener = counts.join(clusters, "artist_id").groupBy("cluster", "gender", "level", "userId").agg(F.sum("n").alias("n"))
+    cells = per_listener.groupBy("cluster", "gender", "level").agg(F.count(F.lit(1)).alias("listeners"), F.sum("n").alias("plays"))
+    overall = cells.groupBy(F.col("gender").alias("_g"), F.col("level").alias("_l")).agg(F.sum("plays").alias("_profile"))
+    # One row per profile, so the grand total is a window over a handful of rows.
+    overall = overall.withColumn("_all", F.sum("_profile").over(Window.partitionBy()))
+    sizes = cells.groupBy("cluster").agg(F.sum("plays").alias("_cluster"))
+    lift = (F.col("plays") / F.col("_cluster")) / (F.col("_profile") / F.col("_all"))
+    profile = F.struct((-lift).alias("_order"), "gender", "level", "listeners", "plays", lift.alias("lift"))
+    described = (
+        cells.join(sizes, "cluster").join(overall, F.col("gender").eqNullSafe(F.col("_g")) & F.col("level").eqNullSafe(F.col("_l")))
+        .groupBy("cluster").agg(F.transform(F.sort_array(F.collect_list(profile)), lambda p: p.dropFields("_order")).alias("profiles"))
+    )
+    members = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("artists"))
+    names = first_per_key(song_files.where(F.col("artist_id").isNotNull()), ["artist_id"], ["file_path"], ["artist_name"])
+    return clusters.join(members, "cluster").join(described, "cluster").join(names, "artist_id", "left").select(
+        "cluster", "artist_id", "artist_name", "artists", "profiles"
+    )
+
+
 def songs_played_together(log: DataFrame, song_files: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """Per song, the ``k`` songs with the most similar listeners (shared / all listeners of both).
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.config import new_run_dir
+
 # Options of the quoted CSV dialect: header, every field quoted, quotes doubled,
 # and no trimming of leading or trailing spaces (the writer trims by default).
 QUOTED_CSV = {
@@ -27,6 +29,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh shared folder and read it back.
+
+    Later steps reread it instead of repeating the steps before, also after an
+    executor is lost, and the planner knows its real size.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, new_run_dir(df.sparkSession, name)))
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> str:
     """Write Parquet partitioned into folders by ``by``.
 

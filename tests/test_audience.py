@@ -1,3 +1,6 @@
+import random
+
+from starloom.operators.communities import communities
 from starloom.plans import audience
 
 LOG = (
@@ -38,3 +41,28 @@ def test_level_of_the_last_play_in_each_month(spark):
         LOG,
     )
     assert {tuple(r) for r in audience.level_by_month(log).collect()} == {(1970, 1, "paid", 1), (1970, 2, "free", 1)}
+
+
+def test_planted_groups_of_artists_and_their_listeners(spark):
+    """Made-up plays: three groups of artists, one of them heard by paying women, and a listener of everything."""
+    draw, played = random.Random(3), []
+    for user in range(150):
+        for _ in range(10):
+            group = user % 3 if draw.random() < 0.8 else draw.randrange(3)
+            played.append((f"{group}-{draw.randrange(12)}", user))
+    played += [(f"{g}-{i}", 999) for g in range(3) for i in range(12)] * 4
+    who = lambda u: ("F", "paid") if u % 3 == 1 and u < 999 else ("M", "free")
+    log = spark.createDataFrame([(i, 0, str(u), i, "NextSong", *who(u), a, "x", 1.0) for i, (a, u) in enumerate(played)], LOG)
+    files = spark.createDataFrame([(a, a, a, a, "x", 1.0) for a in sorted({a for a, _ in played})], FILES)
+    rows = audience.artist_clusters(log, files).collect()
+    assert {r["cluster"]: r["artists"] for r in rows} == {"0-0": 12, "1-0": 12, "2-0": 12}
+    assert len(rows) == 36 and all(r["artist_id"][0] == r["cluster"][0] for r in rows)
+    first = next(r["profiles"] for r in rows if r["cluster"] == "1-0")
+    assert (first[0]["gender"], first[0]["level"]) == ("F", "paid") and first[0]["lift"] > 1.5
+    plays = {r["cluster"]: sum(p["plays"] for p in r["profiles"]) for r in rows}
+    assert sum(plays.values()) == len(played)
+
+
+def test_communities_without_links(spark):
+    links = spark.createDataFrame([], "item STRING, partner INT, weight BIGINT")
+    assert communities(links, "item", "partner").count() == 0

@@ -10,13 +10,10 @@ small, so a dense city spreads over many join keys.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.config import ensure_checkpoint_dir
-from starloom.functions.geo import EARTH_RADIUS_M, Grid, haversine_m
+from starloom.functions.geo import Grid, haversine_m
 
 
 def within_distance(
@@ -44,57 +41,3 @@ def within_distance(
     joined = c.join(p, (F.col("_cell.row") == F.col("_pcell.row")) & (F.col("_cell.col") == F.col("_pcell.col")))
     d = haversine_m(centre_lat, centre_lon, point_lat, point_lon)
     return joined.withColumn(distance_col, d).where(F.col(distance_col) <= F.lit(float(metres))).drop("_cell", "_pcell")
-
-
-# Search radii tried in turn when the nearest neighbour has no distance limit;
-# the last one reaches every point of the sphere.
-EXPANDING_RADII_M = (500.0, 4_000.0, 32_000.0, 256_000.0, 2_048_000.0, math.pi * EARTH_RADIUS_M + 1.0)
-
-
-def nearest(
-    centres: DataFrame,
-    points: DataFrame,
-    centre_key: str,
-    point_key: str,
-    centre_lat: str = "lat",
-    centre_lon: str = "lon",
-    point_lat: str = "p_lat",
-    point_lon: str = "p_lon",
-    radii: tuple[float, ...] = EXPANDING_RADII_M,
-) -> DataFrame:
-    """Each centre's nearest point (ties to the lower ``point_key``), at any distance.
-
-    The search radius grows in steps; a centre whose nearest point lies within
-    the current radius is settled, since every point that close was examined.
-    Only unsettled centres go on to the next, wider step, and each step's
-    settled rows are written to the checkpoint folder so the plan stays short.
-    """
-    ensure_checkpoint_dir(centres.sparkSession)
-    todo = centres.where(F.col(centre_lat).isNotNull() & F.col(centre_lon).isNotNull())
-    found = []
-    for r in radii:
-        pairs = within_distance(todo, points, r, centre_lat, centre_lon, point_lat, point_lon)
-        best = _closest_per_centre(pairs, centre_key, point_key).checkpoint()
-        found.append(best)
-        todo = todo.join(best.select(centre_key), centre_key, "left_anti").checkpoint()
-        if todo.isEmpty():
-            break
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _closest_per_centre(pairs: DataFrame, centre_key: str, point_key: str) -> DataFrame:
-    """One row per centre: the pair with the least distance, ties to the lower point key.
-
-    A minimum over a struct led by (distance, point key) is an ordinary
-    aggregate, so each task keeps one candidate per centre before the shuffle
-    and a centre with very many candidates never lands whole in one task.
-    """
-    cols = pairs.columns
-    rest = [c for c in cols if c not in (centre_key, "distance_m", point_key)]
-    best = pairs.groupBy(centre_key).agg(
-        F.min(F.struct(F.col("distance_m"), F.col(point_key), *[F.col(c) for c in rest])).alias("_best")
-    )
-    return best.select(*[F.col(c) if c == centre_key else F.col("_best")[c].alias(c) for c in cols])

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.config import ensure_checkpoint_dir
 from starloom.functions.text import fold_city, parse_money, parse_percent, parse_whole_number
-from starloom.operators.proximity import nearest, within_distance
+from starloom.operators.proximity import within_distance
+from starloom.operators.pyramid import count_within, nearest
 from starloom.operators.topk import top_per_group
 from starloom.plans.travel import latest_listings, report_listings
+from starloom.sources.sinks import store
 
 
 def proximity_listings(staged: DataFrame) -> DataFrame:
@@ -37,19 +38,18 @@ def places_within(listings: DataFrame, places: DataFrame, metres: float = 250.0)
 
 def nearest_places(listings: DataFrame, places: DataFrame, k: int = 3, max_metres: float = 1000.0) -> DataFrame:
     """Per listing and place kind, the ``k`` closest places within ``max_metres``."""
-    pairs = within_distance(listings, places, max_metres)
-    ranked = top_per_group(
-        pairs, ["listing_id", "place_kind"], [F.col("distance_m").asc(), F.col("place_id").asc()], k
-    )
-    return ranked.select("listing_id", "place_kind", F.col("rank").cast("int"), "place_id", "distance_m")
+    near = nearest(listings, places, "listing_id", "place_id", k, max_metres, by=["place_kind"])
+    return near.select("listing_id", "place_kind", F.col("rank").cast("int"), "place_id", "distance_m")
 
 
 def listing_place_counts(listings: DataFrame, places: DataFrame, metres: float = 500.0) -> DataFrame:
     """Restaurants and attractions within ``metres`` of each listing (zero when none)."""
-    pairs = within_distance(listings, places, metres)
-    counts = pairs.groupBy("listing_id").agg(
-        F.count_if(F.col("place_kind") == "restaurant").alias("n_restaurants"),
-        F.count_if(F.col("place_kind") == "attraction").alias("n_attractions"),
+    kinds = places.select(
+        "p_lat", "p_lon", (F.col("place_kind") == "restaurant").cast("bigint").alias("n_restaurants"),
+        (F.col("place_kind") == "attraction").cast("bigint").alias("n_attractions"),
+    )
+    counts = count_within(
+        listings.withColumn("metres", F.lit(metres)), kinds, ["listing_id"], "metres", ["n_restaurants", "n_attractions"]
     )
     out = listings.select("listing_id").join(counts, "listing_id", "left")
     return out.select(
@@ -330,9 +330,8 @@ FROM b
 # ---------------------------------------------------------------- suggestions
 
 # Prices and budgets are whole cents shifted onto a non-negative axis that
-# holds every decimal(12,2) value; 41 levels cover it.
+# holds every decimal(12,2) value.
 _CENT_OFFSET = 1 << 40
-_CENT_LEVELS = 41
 
 
 def _cents(c) -> F.Column:
@@ -343,30 +342,12 @@ def nearby_counts(listings: DataFrame, places: DataFrame, wanted: DataFrame) ->
     """Places near each listing: one row per listing and per radius that ``wanted``
     (rows of ``city``, ``radius_m``) lists for the listing's city.
 
-    Each city's distinct radii travel with its listings as a short array (one
-    join), which also drops listings of cities that ask for nothing.  One grid
-    join at the largest radius finds the candidate pairs, and each pair counts
-    for the radii of its own city that it falls within.  A listing is only
-    counted at radii its city asks for, so the output grows with the listings
-    and their cities' radii, not with every radius of every city.
+    Each listing is only counted at the radii that its own city asks for, and a
+    large radius adds up whole cells, so it costs little and only where it is asked.
     """
-    radii = (
-        wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull())
-        .groupBy("city").agg(F.array_sort(F.collect_set("radius_m")).alias("_radii"), F.max("radius_m").alias("_reach"))
-    )
-    ensure_checkpoint_dir(listings.sparkSession)
-    asking = listings.select("listing_id", "city", "lat", "lon").join(radii, "city").checkpoint()
-    reach = asking.agg(F.max("_reach")).first()[0]
-    every = asking.select("listing_id", F.explode("_radii").alias("radius_m"))
-    if reach is None or reach <= 0:
-        return every.select("listing_id", "radius_m", F.lit(0).cast("bigint").alias("nearby_places"))
-    counts = (
-        within_distance(asking.drop("_reach"), places, float(reach))
-        .select("listing_id", "distance_m", F.explode("_radii").alias("radius_m"))
-        .where(F.col("distance_m") <= F.col("radius_m"))
-        .groupBy("listing_id", "radius_m")
-        .agg(F.count(F.lit(1)).alias("nearby_places"))
-    )
+    radii = wanted.select("city", "radius_m").where(F.col("radius_m").isNotNull()).distinct()
+    every = store(listings.select("listing_id", "city", "lat", "lon").join(radii, "city").drop("city"), "asked-radii")
+    counts = count_within(every, places.withColumn("nearby_places", F.lit(1)), ["listing_id", "radius_m"], "radius_m", ["nearby_places"])
     return every.join(counts, ["listing_id", "radius_m"], "left").select(
         "listing_id", "radius_m", F.coalesce("nearby_places", F.lit(0)).cast("bigint").alias("nearby_places")
     )
@@ -402,17 +383,17 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
     """
     from starloom.operators.ranges import cover, nodes_of
 
-    # Small scalars of the listings: the price range and the largest size.
+    # Small values of the listings: the price range and the sizes that occur.
     bounds = scored.agg(
         F.min(_cents(F.col("price"))).alias("lo"), F.max(_cents(F.col("price"))).alias("hi"),
-        F.max("accommodates").alias("size"),
+        F.collect_set("accommodates").alias("sizes"),
     ).first()
-    if bounds["lo"] is None or bounds["size"] is None:
+    if bounds["lo"] is None or not bounds["sizes"]:
         return prefs.limit(0).select(
             "pref_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("listing_id"),
             F.lit(None).cast("decimal(12,2)").alias("price"), F.lit(None).alias(score),
         )
-    base, top, top_size = bounds["lo"], bounds["hi"], bounds["size"]
+    base, top, sizes = bounds["lo"], bounds["hi"], F.array(*[F.lit(size) for size in sorted(bounds["sizes"])])
     levels = max(1, int(top - base).bit_length())
     own_room = F.concat(F.lit("="), F.col("room_type"))
     indexed = (
@@ -428,7 +409,7 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
     hi = F.least(F.coalesce(_cents(F.col("budget_max")), F.lit(top)), F.lit(top)) - F.lit(base)
     asks = prefs.select(
         "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce(own_room, F.lit("any")).alias("_room"), "radius_m",
-        F.explode(F.sequence(F.col("guests"), F.greatest(F.col("guests"), F.lit(top_size)))).alias("accommodates"),
+        F.explode(F.filter(sizes, lambda size: size >= F.col("guests"))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), levels)))
     candidates = asks.join(best.select(*key, "listing_id", "price", score), key)

@@ -7,19 +7,14 @@
   their segment's are flagged.
 * ``place_review_polarity``: each place's stated polarity against the lexicon
   sentiment of reviews of the listings around it, per city and category.
-* ``listing_recommender``: a classifier of well-rated listings from review
-  sentiment, nearby places, price and size; its score ranks the listings that
-  fit each traveller's preferences.
+* ``listing_recommender``: the listings that fit each traveller's preferences,
+  ranked by what travellers of their kind choose (see :mod:`starloom.plans.taste`).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -29,6 +24,7 @@ from pyspark.sql import functions as F
 from starloom.config import ensure_checkpoint_dir
 from starloom.functions.text import fold_city, parse_money, parse_whole_number
 from starloom.operators.proximity import within_distance
+from starloom.plans import taste
 from starloom.plans.travel import latest_listings, report_listings
 from starloom.plans.travel_reports import (
     nearby_counts,
@@ -37,6 +33,7 @@ from starloom.plans.travel_reports import (
     rank_fitting,
     review_scores,
 )
+from starloom.sources.sinks import store
 
 # Share of listings held out from training, chosen by a hash of the listing id.
 HOLDOUT_BUCKETS = 5
@@ -195,59 +192,7 @@ def place_review_polarity(staged: DataFrame, staged_reviews: DataFrame, places:
 
 # ---------------------------------------------------------------- recommender
 
-# A listing counts as well rated from this review score on (0-100 scale).
-WELL_RATED = 95
-RECOMMENDER_FEATURES = ["nearby_places", "sentiment", "n_reviews", "log_price", "accommodates_f", "entire_home"]
-
-
-def recommender_inputs(staged: DataFrame, staged_reviews: DataFrame, places: DataFrame,
-                       lexicon: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per priced listing and per radius ``wanted`` lists for its city
-    (rows of ``city``, ``radius_m``), with the model's features and label."""
-    lst = priced_listings(staged)
-    rating = report_listings(staged, ["city", "review_scores_rating"]).select(
-        F.col("id").alias("listing_id"), parse_whole_number("review_scores_rating").alias("rating")
-    )
-    sentiment = review_scores(staged_reviews, lexicon).groupBy("listing_id").agg(
-        F.avg("score").alias("sentiment"), F.count(F.lit(1)).alias("n_reviews")
-    )
-    nearby = nearby_counts(lst, places, wanted)
-    return (
-        lst.join(nearby, "listing_id").join(rating, "listing_id", "left").join(sentiment, "listing_id", "left")
-        .select(
-            "listing_id", "city", "room_type", "accommodates", "price", "radius_m",
-            F.col("nearby_places").cast("double").alias("nearby_places"),
-            F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"),
-            F.coalesce("n_reviews", F.lit(0)).cast("double").alias("n_reviews"),
-            F.log1p(F.col("price").cast("double")).alias("log_price"),
-            F.col("accommodates").cast("double").alias("accommodates_f"),
-            (F.col("room_type") == "Entire home/apt").cast("double").alias("entire_home"),
-            F.when(F.col("rating").isNotNull(), (F.col("rating") >= WELL_RATED).cast("double")).alias("label"),
-            _holdout("listing_id").alias("holdout"),
-        )
-    )
-
-
-def fit_recommender(data: DataFrame, train_radius: int):
-    """Logistic regression of the well-rated label, trained at one radius."""
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=RECOMMENDER_FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
-    ])
-    train = data.where((F.col("radius_m") == train_radius) & F.col("label").isNotNull() & ~F.col("holdout"))
-    return pipeline.fit(train)
-
-
-def recommender_auc(model, data: DataFrame, train_radius: int) -> float:
-    test = data.where((F.col("radius_m") == train_radius) & F.col("label").isNotNull() & F.col("holdout"))
-    if test.select("label").distinct().count() < 2:
-        return math.nan
-    scored = model.transform(test)
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-
-
-# Radius the recommender trains at when no preference states one.
+# Radius the recommender learns at when no preference states one.
 DEFAULT_RADIUS_M = 500
 
 
@@ -261,33 +206,25 @@ def training_radius(prefs: DataFrame) -> int:
 
 
 def recommender_scores(staged: DataFrame, staged_reviews: DataFrame, prefs: DataFrame, places: DataFrame,
-                       lexicon: DataFrame) -> tuple[DataFrame, float]:
-    """Model score of every priced listing at every preference radius, and the
-    model's held-out area under the ROC curve."""
+                       lexicon: DataFrame) -> tuple[DataFrame, taste.Recommender]:
+    """Model score of every priced listing for the kinds of travellers and the radii
+    that preferences in its city have, and the fitted model."""
     train_radius = training_radius(prefs)
-    # Every listing is featured at the training radius; scores at other radii
-    # are only needed where a preference of the listing's city asks for them.
-    cities = priced_listings(staged).select("city").distinct()
-    wanted = preference_radii(prefs).unionByName(cities.select("city", F.lit(train_radius).alias("radius_m")))
-    # The features feed fitting, evaluation and scoring; write them once to the
-    # checkpoint folder so the grid join and review scoring run a single time.
-    ensure_checkpoint_dir(staged.sparkSession)
-    data = recommender_inputs(staged, staged_reviews, places, lexicon, wanted).checkpoint()
-    model = fit_recommender(data, train_radius)
-    scored = model.transform(data).select(
-        "listing_id", "city", "room_type", "accommodates", "price", "radius_m",
-        vector_to_array("probability")[1].alias("score"),
-    )
-    return scored, recommender_auc(model, data, train_radius)
+    listings = store(priced_listings(staged), "priced-listings")
+    # Every listing is counted at the training radius, and at others only where they are asked for.
+    cities = listings.select("city").distinct().select("city", F.lit(train_radius).alias("radius_m"))
+    nearby = store(nearby_counts(listings, places, preference_radii(prefs).unionByName(cities)), "nearby")
+    stays = store(taste.stays(staged_reviews, lexicon), "stays")
+    model = taste.fit_recommender(stays, listings, nearby.where(F.col("radius_m") == train_radius))
+    return taste.scored_listings(model, listings, nearby, prefs), model
 
 
 def listing_recommender(staged: DataFrame, staged_reviews: DataFrame, prefs: DataFrame, places: DataFrame,
                         lexicon: DataFrame, k: int = 5) -> DataFrame:
-    """Per preference, the ``k`` fitting listings the model rates most likely to
-    please, scoring each listing with nearby places counted at the preference's
-    radius."""
+    """Per preference, the ``k`` fitting listings that its kind of traveller is most
+    likely to choose, with nearby places counted at the preference's radius."""
     scored, _ = recommender_scores(staged, staged_reviews, prefs, places, lexicon)
-    return rank_fitting(scored, prefs, "score", k)
+    return rank_fitting(scored, taste.with_kind(prefs), "score", k, also=["wish", "party"])
 
 
 PLACE_REVIEW_POLARITY_SQL = """

@@ -3,6 +3,8 @@ best, how cities segment, what reviews say and what lies near each listing."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -368,7 +370,7 @@ def preference_radii(prefs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> DataFrame:
+def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int, also: Sequence[str] = ()) -> DataFrame:
     """Per preference, the ``k`` fitting listings by ``score`` desc, price asc, id asc.
 
     ``scored`` holds one row per (listing, radius_m) with ``city``, ``room_type``,
@@ -379,7 +381,9 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
     :mod:`starloom.operators.ranges`).  The price axis spans only the prices
     that occur, so a listing is indexed under about ``log2(price range in
     cents)`` nodes.  Each listing stands under its own room type, if it has one,
-    and under a key for any, which a preference without a room type asks.
+    and under a key for any, which a preference without a room type asks.  With
+    ``also``, a listing has a score for each value of those columns, and only
+    that of the preference's own values counts.
     """
     from starloom.operators.ranges import cover, nodes_of
 
@@ -401,14 +405,14 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int) -> Dat
         .withColumn("_room", F.explode(F.array_compact(F.array(F.lit("any"), own_room))))
         .select("*", F.inline(nodes_of(F.col("_v"), levels)))
     )
-    key = ["city", "_room", "radius_m", "accommodates", "level", "node"]
+    key = ["city", "_room", "radius_m", *also, "accommodates", "level", "node"]
     order = [F.col(score).desc(), F.col("price").asc(), F.col("listing_id").asc()]
     best = top_per_group(indexed, key, order, k, rank_col="_nk").drop("_nk")
 
     lo = F.greatest(F.coalesce(_cents(F.col("budget_min")), F.lit(base)), F.lit(base)) - F.lit(base)
     hi = F.least(F.coalesce(_cents(F.col("budget_max")), F.lit(top)), F.lit(top)) - F.lit(base)
     asks = prefs.select(
-        "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce(own_room, F.lit("any")).alias("_room"), "radius_m",
+        "pref_id", F.lower(F.trim("city")).alias("city"), F.coalesce(own_room, F.lit("any")).alias("_room"), "radius_m", *also,
         F.explode(F.filter(sizes, lambda size: size >= F.col("guests"))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), levels)))

@@ -1,8 +1,9 @@
 """Prepares a text corpus for training, one stored stage after the other.
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` has the columns of
-``documents`` and ``folder`` holds the landed tables.  All but the last return
-the documents that stay, with the same columns.
+``documents``, as read from Parquet, and ``folder`` holds the landed tables.  All
+but the last return the documents that stay, with the same columns.  Each writes
+down which rows go, so the texts themselves are read but hardly moved.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
-from starloom.llm.stored import documents, store
+from starloom.llm.stored import documents, positioned, store
 from starloom.llm.tokens import default_vocabulary, load_vocabulary
 
 
@@ -23,17 +24,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.remove_copies(docs)
+    docs, row = positioned(docs)
+    return exact_dedup.remove_copies(docs, row=row).drop(row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that similarities of 80 % or more connect."""
-    return near_dedup.remove_near_duplicates(docs)
+    docs, row = positioned(docs)
+    return near_dedup.remove_near_duplicates(docs, row=row).drop(row)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten words in a row with the benchmark."""
-    return decontamination.remove_contaminated(docs, decontamination.benchmark(spark, folder))
+    docs, row = positioned(docs)
+    return decontamination.remove_contaminated(docs, decontamination.benchmark(spark, folder), row=row).drop(row)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -88,14 +88,15 @@ def _windows(items: DataFrame) -> DataFrame:
     return long.union(short).groupBy("gram", "back", "size", "window").agg(F.collect_set("item").alias("items"))
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, hit_only: bool = False) -> DataFrame:
     """Words of each document that stand in a window of a benchmark item.
 
     A window is ``SPAN`` consecutive words of an item; an item of fewer words,
     but not none, is one window.  Returns ``doc_id, n_words, n_hit, item_ids``,
     the last sorted as strings.  Null and empty texts have no words; an item
     without an id counts under the empty id.  Rows that repeat a ``doc_id``
-    with different texts share the windows to look for, not the result.
+    with different texts share the windows to look for, not the result.  With
+    ``hit_only`` only documents that may share a window are returned.
     """
     windows = store(_windows(items), "benchmark-windows")
     sizes = sorted(r.size for r in windows.where(F.col("size") < SPAN).select("size").distinct().collect())  # at most 9
@@ -122,17 +123,27 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             F.array_sort(F.array_distinct(F.flatten(F.transform(s, lambda h: h["items"])))).alias("item_ids"),
         ))
 
-    # Hits grow with the documents, so they are never the small side of the join.
-    joined = docs.select("doc_id", "text").join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    if hit_only:
+        # The ids alone are a small table for longer, so the texts of all others are not moved.
+        joined = store(docs.select("doc_id", "text").join(hits.select("_id"), same_id, "left_semi"), "benchmark-candidates").join(hits, same_id)
+    else:
+        # Hits grow with the documents, so they are never the small side of the join.
+        joined = docs.select("doc_id", "text").join(hits.hint("merge"), same_id, "left")
     return joined.select("doc_id", _let(word_hashes(F.col("text")), measured).alias("m")).select("doc_id", "m.*")
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that share no window with an item, with all their columns."""
-    rows = numbered(docs, "benchmark-rows")
-    found = contamination(rows.select(F.col("_row").alias("doc_id"), "text"), items)
-    dropped = store(found.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "benchmark-dropped")
-    return rows.join(dropped.hint("merge"), "_row", "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, items: DataFrame, least: int = SPAN, row: str | None = None) -> DataFrame:
+    """The documents of which fewer than ``least`` words stand in windows of an item, with all their columns.
+
+    So an item of one or two common words removes nothing by itself.  ``row``
+    names a column that numbers the rows, the same in every read; without it a
+    numbered copy of the documents is stored.
+    """
+    rows, row = (docs, row) if row else numbered(docs, "benchmark-rows")
+    found = contamination(rows.select(F.col(row).alias("doc_id"), "text"), items, hit_only=True)
+    dropped = store(found.where(F.col("n_hit") >= least).select(F.col("doc_id").alias(row)), "benchmark-dropped")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def benchmark(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,15 +117,19 @@ def groups(docs: DataFrame, keep: str = "largest", also: Sequence[str] = ()) ->
     )
 
 
-def remove_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
+def remove_copies(docs: DataFrame, keep: str = "largest", row: str | None = None) -> DataFrame:
     """One row of each group of equal texts, with all its columns.
 
     Of rows that share the id that stays, or that all have none, one stays.
+    ``row`` names a column that numbers the rows, the same in every read; without
+    it a numbered copy of the documents is stored.
     """
-    rows = numbered(docs, "exact-rows")
-    staying = groups(rows, keep, also=["_row"]).where("kept").groupBy("text_sha256").agg(F.min("_row").alias("_row"))
-    staying = store(staying.select("_row"), "exact-staying")
-    return rows.join(staying.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    rows, row = (docs, row) if row else numbered(docs, "exact-rows")
+    copies = groups(rows, keep, also=[row]).where("group_size > 1").select(row, "kept", "text_sha256")
+    copies = store(copies, "exact-copies")
+    staying = copies.where("kept").groupBy("text_sha256").agg(F.min(row).alias(row))
+    dropped = store(copies.select(row).join(staying.select(row), row, "left_anti"), "exact-dropped")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,14 +217,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def remove_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One row of every group, with all its columns: that of the smallest id, or any if none has an id."""
-    rows = numbered(docs, "near-rows")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent)
-    found = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
-    staying = store(found.groupBy("component_id").agg(first.alias("f")).select("f._row"), "near-staying")
-    return rows.join(staying.hint("merge"), "_row", "left_semi").select(*docs.columns)
+def remove_near_duplicates(docs: DataFrame, percent: int = 80, row: str | None = None) -> DataFrame:
+    """One row of every group, with all its columns: that of the smallest id, or any if none has an id.
+
+    ``row`` names an integer column that numbers the rows, the same in every
+    read; without it a numbered copy of the documents is stored.
+    """
+    rows, row = (docs, row) if row else numbered(docs, "near-rows")
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), percent)
+    found = store(found.select(F.col("doc_id").alias("node"), "component_id"), "near-components")
+    shared = found.where("node <> component_id").select("component_id").distinct()
+    grouped = store(found.join(shared, "component_id", "left_semi"), "near-grouped")
+    named = store(grouped.join(rows.select(F.col(row).alias("node"), "doc_id"), "node"), "near-named")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "node"))
+    staying = named.groupBy("component_id").agg(first.alias("f")).select("f.node")
+    dropped = store(named.select("node").join(staying, "node", "left_anti").withColumnRenamed("node", row), "near-dropped")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,13 +30,35 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Store documents with ``_row``, a number of each row's own.
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, after as many underscores as it takes to clash with no column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Store documents with a number of each row's own, and tell the name of that column.
 
     A ``doc_id`` can be null or repeated, so it does not tell which rows to
     remove.  The numbers are stored, so no later read can deal them out anew.
     """
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+    row = unused_name(docs, "_row")
+    return store(docs.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
+def positioned(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Number the rows of a table as it is read from Parquet, by file and place, without a copy of it.
+
+    ``docs`` must be the plain result of reading files, as their rows then have
+    the same places in every read.
+    """
+    row, path = unused_name(docs, "_row"), unused_name(docs, "_path")
+    where = docs.select(F.col("_metadata.file_path").alias(path)).distinct()
+    files = store(running_sum(where, "_file", [path]), "files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(row))
+    return placed.join(files, path).withColumn(row, F.shiftleft(F.col("_file"), 40) + F.col(row)).select(*docs.columns, row), row
 
 
 def running_sum(

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of whole documents that one kernel call handles (a longer document is a chunk of its own).
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -101,7 +101,7 @@ def word_hashes(
     bounds = np.searchsorted(starts, offsets - base)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds, starts
-    up, down = _powers(1 << max(21, int(size).bit_length()))
+    up, down = _powers(1 << max(19, int(size).bit_length()))
     hashed = np.add.reduceat(_byte_values(separators.tobytes(), fold)[piece] * up[:size], starts)
     return mix(hashed * down[starts]), bounds, starts
 

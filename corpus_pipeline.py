@@ -19,7 +19,9 @@ from starloom.llm.tokens import default_vocabulary, load_vocabulary
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.3 for toxicity."""
-    return toxicity.remove_toxic(docs, toxicity.fit_folder(spark, folder, docs))
+    model = toxicity.fit_folder(spark, folder, docs)
+    docs, row = positioned(docs)
+    return toxicity.remove_toxic(docs, model, row=row).drop(row)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.automaton import BREAK, Automaton, build
-from starloom.llm.stored import documents, store
+from starloom.llm.stored import documents, numbered, store
 from starloom.llm.text import chunks, utf8
 
 #: Words that announce a quotation rather than an address, in four languages.
@@ -178,15 +178,22 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return counts.withColumn("score", 1 / (1 + F.exp(-sum(parts[1:], parts[0]))))
 
 
-def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, row: str | None = None) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns.
+
+    ``row`` names a column that numbers the rows, the same in every read; without
+    it a numbered copy of the documents is stored.
+    """
+    rows, row = (docs, row) if row else numbered(docs, "toxicity-rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.score(count_matches(batch.column("text"), model.automaton))
-            yield batch.filter(pa.array(scores < threshold))
+            yield batch.select([row]).filter(pa.array(scores >= threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    texts = rows.select(row, "text")
+    dropped = store(texts.mapInArrow(run, texts.drop("text").schema), "toxic-rows")
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def held_out() -> Column:

@@ -16,7 +16,8 @@ from starloom.plans import music as m
 from starloom.plans import music_loads as loads
 from starloom.plans import music_reports as r
 from starloom.plans.load_plan import MUSIC_PLAN, Check, Load
-from starloom.sources.sinks import current_version, read_current_partitions, write_partition_version, write_table
+from starloom.sources.commits import current_buckets
+from starloom.sources.sinks import read_current_partitions, write_partition_version, write_table
 from starloom.sources.tables import read_raw
 
 
@@ -206,20 +207,19 @@ def backfill_play_day(
 
 
 def merge_users_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge each delivered log file in path order into the stored users table."""
+    """Merge each delivered log file in path order into the stored users table.
+
+    The users of every file are worked out in one pass over the log.  A merge
+    then reads its file's users and rewrites only the buckets that hold them.
+    """
     store = store or new_run_dir(spark, "users_state")
-    # Only logged-in plays change users; keep that narrow slice for the replay.
-    log = m.plays(_log(spark, root), logged_in=True).select(
-        "file_path", "userId", "page", *m.EVENT_ORDER, *m.USER_FIRST, "level"
-    ).persist()
-    files = [r[0] for r in log.select("file_path").distinct().orderBy("file_path").collect()]
-    version = current_version(spark, store)
-    for path in files:
-        version = loads.merge_users_file(spark, store, log.where(F.col("file_path") == F.lit(path)), version)
-    log.unpersist()
-    if version is None:
-        return loads.users_from_state(spark.createDataFrame([], loads.USER_STATE_SCHEMA))
-    return loads.users_from_state(spark.read.schema(loads.USER_STATE_SCHEMA).parquet(version))
+    users = current_buckets(spark, store, "users", loads.USER_BUCKETS)
+    changes = m.user_versions(_log(spark, root), "file_path").repartitionByRange("file_path").persist()
+    files = changes.groupBy("file_path").agg(F.collect_set(users.of("user_id")).alias("buckets")).orderBy("file_path")
+    for path, touched in files.collect():  # a file and at most all bucket numbers each
+        users = loads.merge_users(spark, store, changes.where(F.col("file_path") == F.lit(path)), users, touched)
+    changes.unpersist()
+    return loads.stored_users(spark, store)
 
 
 def source_row_counts(spark: SparkSession, root: str) -> DataFrame:

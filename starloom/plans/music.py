@@ -250,10 +250,13 @@ def artists_distinct(song_files: DataFrame) -> DataFrame:
 USER_FIRST = ("firstName", "lastName", "gender")
 
 
-def user_versions(log: DataFrame) -> DataFrame:
-    """Per listener: first-seen names and gender, last-seen level, and both order keys."""
-    p = plays(log, logged_in=True).select(user_id_of("userId").alias("user_id"), *EVENT_ORDER, *USER_FIRST, "level")
-    return first_and_last(p, ["user_id"], list(EVENT_ORDER), list(USER_FIRST), ["level"])
+def user_versions(log: DataFrame, *per: str) -> DataFrame:
+    """Per listener: first-seen names and gender, last-seen level, and both order keys.
+
+    Further columns ``per`` split the rows, for example by delivered file.
+    """
+    p = plays(log, logged_in=True).select(*per, user_id_of("userId").alias("user_id"), *EVENT_ORDER, *USER_FIRST, "level")
+    return first_and_last(p, [*per, "user_id"], list(EVENT_ORDER), list(USER_FIRST), ["level"])
 
 
 def users_current(log: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import MS_PER_DAY
 from starloom.operators.quality import check_constraints, gate_report, union_all
+from starloom.operators.upsert import upsert_in_order
 from starloom.plans import music as m
+from starloom.sources.commits import Buckets, commit, current_buckets, new_version, read_buckets, write_buckets
 from starloom.sources.files import LOG_FILE_TEMPLATE
 from starloom.sources.sinks import (
     current_version,
@@ -259,28 +261,15 @@ USER_STATE_SCHEMA = (
     "user_id BIGINT, firstName STRING, lastName STRING, gender STRING, level STRING, first_ts BIGINT, "
     "first_sessionId BIGINT, first_itemInSession INT, last_ts BIGINT, last_sessionId BIGINT, last_itemInSession INT"
 )
-USER_STATE = ["user_id", "firstName", "lastName", "gender", "level",
-              "first_ts", "first_sessionId", "first_itemInSession",
-              "last_ts", "last_sessionId", "last_itemInSession"]
+#: Hash buckets of a new users table.  A merge rewrites the buckets of the users it
+#: changes, so there should be enough for one bucket to stay within some 100 MB.
+USER_BUCKETS = 16
 
 
-def merge_user_state(stored: DataFrame | None, batch_log: DataFrame) -> DataFrame:
-    """Merge a batch of log rows into the users state.
-
-    The state keeps, per user, the first and last event order keys seen so far
-    beside the values they brought, so the merge is a min/max over both and is
-    order-free: replays, repeats and late files cannot restore an old level.
-    """
-    new = m.user_versions(batch_log).select(*USER_STATE)
-    both = new if stored is None else stored.select(*USER_STATE).unionByName(new)
-    first = F.struct("first_ts", "first_sessionId", "first_itemInSession", "firstName", "lastName", "gender")
-    last = F.struct("last_ts", "last_sessionId", "last_itemInSession", "level")
-    merged = both.groupBy("user_id").agg(F.min(first).alias("_f"), F.max(last).alias("_l"))
-    return merged.select(
-        "user_id", "_f.firstName", "_f.lastName", "_f.gender", "_l.level",
-        "_f.first_ts", "_f.first_sessionId", "_f.first_itemInSession",
-        "_l.last_ts", "_l.last_sessionId", "_l.last_itemInSession",
-    )
+def merge_user_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge the users of some log rows (see :func:`starloom.plans.music.user_versions`)
+    into the users state: first-seen names, last-seen level, by the order of events."""
+    return upsert_in_order(state, changes, ["user_id"], m.EVENT_ORDER, m.USER_FIRST, ["level"])
 
 
 def users_from_state(state: DataFrame) -> DataFrame:
@@ -289,19 +278,30 @@ def users_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_users_file(spark: SparkSession, store: str, batch_log: DataFrame, current: str | None = None) -> str:
-    """Merge one delivered file into the stored users state: write the merged
-    state to a new version folder, then switch the pointer to it.
+def write_users(
+    spark: SparkSession, root: str, changes: DataFrame, users: Buckets, touched: Sequence[int], version: str
+) -> None:
+    """Merge changed users into new versions of the ``touched`` buckets, which must hold
+    them all; readers see them once ``version`` is committed."""
+    stored = read_buckets(spark, root, "users", users, USER_STATE_SCHEMA, touched)
+    both = merge_user_state(stored, changes)
+    write_buckets(both.withColumn("bucket", users.of("user_id")).repartition("bucket"), root, "users", version)
 
-    ``current`` names the version to merge into when the caller already knows
-    it; by default the pointer is read.  Returns the new version.
-    """
-    cur = current or current_version(spark, store)
-    stored = spark.read.schema(USER_STATE_SCHEMA).parquet(cur) if cur else None
-    version = f"{store.rstrip('/')}/v-{uuid.uuid4().hex}"
-    write_table(merge_user_state(stored, batch_log), version)
-    publish(spark, store, version)
-    return version
+
+def merge_users(spark: SparkSession, root: str, changes: DataFrame, users: Buckets, touched: Sequence[int]) -> Buckets:
+    """Merge changed users into the table ``users`` of a store and switch to the result."""
+    if not touched:
+        return users
+    version = new_version()
+    write_users(spark, root, changes, users, touched, version)
+    commit(spark, root, version, buckets={"users": (users.count, touched)})
+    return users.replaced(touched, version)
+
+
+def stored_users(spark: SparkSession, root: str) -> DataFrame:
+    """The users table of a store as last committed; empty before that."""
+    users = current_buckets(spark, root, "users", USER_BUCKETS)
+    return users_from_state(read_buckets(spark, root, "users", users, USER_STATE_SCHEMA))
 
 
 def source_row_counts(song_files: DataFrame, log: DataFrame, events: DataFrame) -> DataFrame:

@@ -7,28 +7,37 @@ delivered twice or a late file leaves the stores as one pass over all files
 would:
 
 * plays are inserted only when their play key is new (insert-ignore);
-* users are merged by min/max over stored first and last event order keys;
+* users are merged by the order of events, and only their hash buckets are
+  rewritten;
 * hourly counts are recomputed for the hours a batch touched, replacing only
   those partitions.
 
+The star's tables change together: one commit per batch makes its plays,
+users, instants and rejected rows current at once (:mod:`starloom.sources.commits`).
+
 Progress is kept in the stream's checkpoint folder, so a stopped job resumes
 with the first file it has not committed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import user_id_of
 from starloom.functions.time import MS_PER_DAY, MS_PER_HOUR
+from starloom.operators.quality import check_constraints, enforce, union_all
+from starloom.operators.upsert import new_rows
 from starloom.plans import music as m
 from starloom.plans import music_loads as loads
+from starloom.sources.commits import (
+    Buckets, append_version, commit, current_buckets, new_version, read_appended, read_buckets, read_or_none,
+)
 from starloom.sources.files import relative_path
 from starloom.sources.schemas import LISTEN_LOG
-from starloom.sources.sinks import current_version, write_partitioned
+from starloom.sources.sinks import write_partitioned
 
 LOG_SCHEMA = LISTEN_LOG + ", file_path STRING"
 
@@ -62,74 +71,29 @@ def run_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int], Non
         raise query.exception()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the store does not exist before its first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-# ---------------------------------------------------------------- plays store
-
-PLAY_STORE_SCHEMA = (
-    "sessionId BIGINT, itemInSession INT, ts BIGINT, userId STRING, level STRING, location STRING, "
-    "userAgent STRING, song STRING, artist STRING, length DOUBLE, page STRING, play_day BIGINT"
-)
-_STORE_COLS = ["sessionId", "itemInSession", "ts", "userId", "level", "location", "userAgent", "song", "artist", "length", "page"]
-
-
-def insert_new_plays(batch: DataFrame, store: str) -> tuple[DataFrame, list[int]]:
-    """Append the batch's plays whose key is not stored yet.
-
-    Plays without a complete key are checked first and appended to
-    ``<store>_quarantine``.  Returns all other plays of the batch, stored before
-    or not (cached), and the UTC days they touch.  The store is partitioned by
-    the play's day, so only the touched days are read to find keys already present.
-    """
-    spark = batch.sparkSession
-    plays = (
-        m.plays(batch).select(*_STORE_COLS).dropDuplicates(list(m.PLAY_KEY))
-        .withColumn("play_day", F.floor(F.col("ts") / MS_PER_DAY))
-    )
-    no_key = F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()
-    rejected = m.plays(batch).select(*_STORE_COLS).where(no_key)
-    if not rejected.isEmpty():
-        rejected.write.mode("append").parquet(f"{store}_quarantine")
-    plays = plays.where(~no_key).cache()
-    days = [r["play_day"] for r in plays.select("play_day").distinct().collect()]
-    stored = _read_or_none(spark, store, PLAY_STORE_SCHEMA)
-    new = plays
-    if stored is not None and days:
-        known = stored.where(F.col("play_day").isin(days)).select(*m.PLAY_KEY, "play_day")
-        new = plays.join(known, [*m.PLAY_KEY, "play_day"], "left_anti")
-    write_partitioned(new, store, ["play_day"], mode="append")
-    return plays, days
-
-
 # ---------------------------------------------------------------- users
 
-def merge_users_batch(batch: DataFrame, store: str) -> None:
-    """Merge a batch into the versioned users state (see ``merge_user_state``)."""
-    loads.merge_users_file(batch.sparkSession, store, batch)
-
-
-def current_users(spark: SparkSession, store: str) -> DataFrame:
-    version = current_version(spark, store)
-    if version is None:
-        raise FileNotFoundError(f"no users state under {store}")
-    return loads.users_from_state(spark.read.parquet(version))
+def merge_users_batch(batch: DataFrame, store: str, users: Buckets) -> Buckets:
+    """Merge the users of a batch of log rows into the users table of ``store``."""
+    changes = m.user_versions(batch).persist()
+    touched = [r[0] for r in changes.select(users.of("user_id")).distinct().collect()]  # bucket numbers
+    users = loads.merge_users(batch.sparkSession, store, changes, users, touched)
+    changes.unpersist()
+    return users
 
 
 def stream_users(
     spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
     """Keep the users table current from arriving files; returns it after all files."""
-    run_available(
-        log_stream(spark, source, files_per_batch, fmt), lambda df, _: merge_users_batch(df, store), checkpoint
-    )
-    return current_users(spark, store)
+    users = current_buckets(spark, store, "users", loads.USER_BUCKETS)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        nonlocal users
+        users = merge_users_batch(batch, store, users)
+
+    run_available(log_stream(spark, source, files_per_batch, fmt), merge, checkpoint)
+    return loads.stored_users(spark, store)
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -159,7 +123,7 @@ def update_hours(batch: DataFrame, batch_id: int, store: str, updates: str) -> N
         return
     hours = [r[0] for r in touched]
     days = sorted({r[1] for r in touched})
-    stored = _read_or_none(spark, store, HOUR_STORE_SCHEMA)
+    stored = read_or_none(spark, store, HOUR_STORE_SCHEMA)
     new = plays
     if stored is not None:
         known = stored.where(F.col("play_day").isin(days)).select(*m.PLAY_KEY, "play_day")
@@ -200,32 +164,77 @@ def stream_hourly_plays(
 
 # ---------------------------------------------------------------- the star
 
-TIME_SCHEMA = "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, weekday INT, play_day BIGINT"
+PLAY_COLUMNS = (
+    "sessionId BIGINT, itemInSession INT, ts BIGINT, userId STRING, level STRING, location STRING, "
+    "userAgent STRING, song STRING, artist STRING, length DOUBLE, page STRING"
+)
+_PLAY = [c.split()[0] for c in PLAY_COLUMNS.split(", ")]
+TIME_SCHEMA = "start_time TIMESTAMP, hour INT, day INT, week INT, month INT, year INT, weekday INT"
+
+
+def stored_plays(spark: SparkSession, out: str) -> DataFrame:
+    """The plays of all committed batches, one row per play, with the UTC day they fell on."""
+    return read_appended(spark, out, "plays", f"{PLAY_COLUMNS}, play_day BIGINT")
+
 
+def stored_instants(spark: SparkSession, out: str) -> DataFrame:
+    """The time rows of all committed batches."""
+    return read_appended(spark, out, "time", f"{TIME_SCHEMA}, play_day BIGINT")
 
-def load_star_batch(batch: DataFrame, out: str, state: dict) -> None:
-    """Apply one batch to the stores: plays (insert-ignore), users (merge) and
-    time (new instants only).
 
-    Each step takes the whole batch and adds only what its store lacks, so a
-    batch that stopped after any write is completed when it is replayed.
+def rejected_plays(spark: SparkSession, out: str) -> DataFrame:
+    """The plays set aside because their key is not complete, each different row once."""
+    return read_appended(spark, out, "rejected", PLAY_COLUMNS)
 
-    ``state`` carries the current users version between batches of one run, so
-    the pointer is read once per run rather than once per batch.
+
+def load_star_batch(batch: DataFrame, out: str, users: Buckets) -> Buckets:
+    """Add one batch of log rows to the star kept under ``out``, as one commit.
+
+    Plays and instants are added when they are new, users are merged, and plays
+    without a complete key are set aside.  What was written is checked before
+    the commit; a failed check raises and leaves every table as it was, and so
+    does a stop at any point.  A batch that comes again adds nothing.
+
+    ``users`` says which version of each bucket is current; the state after the
+    batch is returned, so it need not be read again for the next one.
     """
-    spark = batch.sparkSession
-    plays, days = insert_new_plays(batch, f"{out}/plays")
-    if "users" not in state:
-        state["users"] = current_version(spark, f"{out}/users")
-    state["users"] = loads.merge_users_file(spark, f"{out}/users", batch, state["users"])
-    instants = m.time_dimension(plays).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
-    stored = _read_or_none(spark, f"{out}/time", TIME_SCHEMA)
-    if stored is not None and days:
-        instants = instants.join(
-            stored.where(F.col("play_day").isin(days)).select("start_time", "play_day"), ["start_time", "play_day"], "left_anti"
-        )
-    write_partitioned(instants, f"{out}/time", ["play_day"], mode="append")
-    plays.unpersist()
+    spark, version = batch.sparkSession, new_version()
+    day, user = F.floor(F.col("ts") / MS_PER_DAY), user_id_of("userId")
+    rows = m.plays(batch).select(*dict.fromkeys([*_PLAY, *m.USER_FIRST]), day.alias("play_day")).persist()
+    no_key = F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()
+    seen = rows.agg(
+        F.collect_set("play_day").alias("days"), F.collect_set(F.when(user.isNotNull(), users.of(user))).alias("buckets"),
+        F.count_if(no_key).alias("rejected"),
+    ).first()  # calendar days and bucket numbers
+    keyed, in_days = rows.where(~no_key), F.col("play_day").isin(seen.days)
+    new = new_rows(stored_plays(spark, out).where(in_days), keyed.select(*_PLAY, "play_day"), m.PLAY_KEY)
+    append_version(new, out, "plays", version, ["play_day"])
+    instants = m.time_dimension(keyed).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
+    append_version(new_rows(stored_instants(spark, out).where(in_days), instants, ["start_time"]), out, "time", version, ["play_day"])
+    appended = ["plays", "time"]
+    if seen.rejected:
+        append_version(rows.where(no_key).select(*_PLAY).subtract(rejected_plays(spark, out)), out, "rejected", version)
+        appended.append("rejected")
+    if seen.buckets:
+        loads.write_users(spark, out, m.user_versions(rows).where("user_id is not null"), users, seen.buckets, version)
+    rows.unpersist()
+    users = users.replaced(seen.buckets, version)
+    enforce(written_checks(spark, out, version, users, seen.buckets))
+    commit(spark, out, version, appended, {"users": (users.count, seen.buckets)} if seen.buckets else None)
+    return users
+
+
+def written_checks(spark: SparkSession, out: str, version: str, users: Buckets, touched: Sequence[int]) -> DataFrame:
+    """Keys of what a batch wrote: complete, and each only once."""
+    def written(table: str, columns: str) -> DataFrame:
+        return spark.read.schema(f"{columns}, version STRING").parquet(f"{out}/{table}").where(F.col("version") == F.lit(version))
+
+    merged = read_buckets(spark, out, "users", users, loads.USER_STATE_SCHEMA, touched)
+    return union_all([
+        check_constraints(written("plays", PLAY_COLUMNS), "plays", m.PLAY_KEY, m.PLAY_KEY),
+        check_constraints(written("time", TIME_SCHEMA), "time", ["start_time"], ["start_time"]),
+        check_constraints(merged, "users", ["user_id"], ["user_id"]),
+    ])
 
 
 def incremental_star(
@@ -243,14 +252,16 @@ def incremental_star(
     when the fact is read, which makes a late file count as if it had arrived
     on time.
     """
-    state: dict = {}
-    run_available(
-        log_stream(spark, source, files_per_batch, fmt), lambda df, _: load_star_batch(df, out, state), checkpoint
-    )
+    users = current_buckets(spark, out, "users", loads.USER_BUCKETS)
+
+    def load(batch: DataFrame, _: int) -> None:
+        nonlocal users
+        users = load_star_batch(batch, out, users)
+
+    run_available(log_stream(spark, source, files_per_batch, fmt), load, checkpoint)
     return star_fact(spark, song_files, out)
 
 
 def star_fact(spark: SparkSession, song_files: DataFrame, out: str) -> DataFrame:
     """The fact over the plays stored so far: one row per play, ids in event order."""
-    plays = spark.read.schema(PLAY_STORE_SCHEMA).parquet(f"{out}/plays")
-    return m.songplays_lookup(plays, song_files)
+    return m.songplays_lookup(stored_plays(spark, out), song_files)

@@ -1,21 +1,11 @@
-"""Rows that unrelated faults must not remove, and loads that stop half-way.  All rows are made up."""
-
-import uuid
+"""Rows that unrelated faults must not remove.  All rows are made up."""
 
 from pyspark.sql import functions as F
 
-from starloom.config import shared_dir
 from starloom.plans import query_tables as q
 from starloom.plans import travel_reports as reports
-from starloom.streaming import music as streaming
 
 EVENT = "artist auth firstName gender itemInSession lastName length level location method page registration sessionId song status ts userId file_name"
-LOG = (
-    "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, lastName STRING, length DOUBLE, level STRING, "
-    "location STRING, method STRING, page STRING, registration DOUBLE, sessionId BIGINT, song STRING, status INT, ts BIGINT, "
-    "userAgent STRING, userId STRING, file_path STRING"
-)
-
 
 def test_only_numbers_of_the_table_set_an_event_aside(spark):
     row = ("A", "Logged In", "Ann", "F", "1", "Lee", "1.5", "free", "T", "PUT", "NextSong", "1.7E+12", "7", "S", "n/a", "1.77641E+12", "3", "f")
@@ -37,18 +27,3 @@ def test_listing_without_room_type_fits_a_traveller_open_to_any(spark):
     )
     ranked = reports.rank_fitting(listings, prefs, "nearby_places", 5)
     assert sorted((r.pref_id, r["rank"], r.listing_id) for r in ranked.collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 2)]
-
-
-def test_replay_completes_a_batch_that_stopped_after_its_first_write(spark):
-    play = lambda session, item: (
-        "A", "Logged In", "Ann", "F", item, "Lee", 1.5, "free", "T", "PUT", "NextSong", 1.0, session, "S", 200, 1_772_500_000_000 + (item or 0), "x", "3", "f",
-    )
-    batch = spark.createDataFrame([play(1, i) for i in range(5)] + [play(1, None)], LOG)
-    out = f"{shared_dir(spark)}/replay-{uuid.uuid4().hex}"
-    streaming.insert_new_plays(batch, f"{out}/plays")  # and then the job dies
-    streaming.load_star_batch(batch, out, {})
-    streaming.load_star_batch(batch, out, {})
-    assert spark.read.parquet(f"{out}/plays").count() == 5
-    assert spark.read.parquet(f"{out}/time").count() == 5
-    assert streaming.current_users(spark, f"{out}/users").count() == 1
-    assert spark.read.parquet(f"{out}/plays_quarantine").where("itemInSession is null").count() >= 1

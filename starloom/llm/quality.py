@@ -99,7 +99,7 @@ def fit(docs: DataFrame, ratings: DataFrame, grades: int, fit_rows: int = 6000,
     values = np.frombuffer(b"".join(rows["values"].to_pylist()), np.float32).astype(np.float64)
     sizes = np.array([len(p) // 4 for p in rows["places"].to_pylist()])
     begins, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(n), sizes)
-    reached = rows["grade"].to_numpy()[:, None] >= np.arange(1, grades)[None, :]  # one yes or no per threshold
+    grade = np.clip(rows["grade"].to_numpy(), 0, grades - 1)[:, None]
 
     # Thresholds are a first one and positive gaps, which keeps them in order.
     p = np.concatenate([np.zeros(WORDS + STATISTICS), start[:1], np.log(np.maximum(np.diff(start), 0.1))])
@@ -108,7 +108,13 @@ def fit(docs: DataFrame, ratings: DataFrame, grades: int, fit_rows: int = 6000,
         gaps = np.exp(p[cut + 1 :])
         thresholds = p[cut] + np.concatenate([[0], np.cumsum(gaps)])
         line = np.add.reduceat(values * p[places], begins)
-        error = _sigmoid(line[:, None] - thresholds) - reached
+        # The chance of a grade is that of at least it, less that of at least the next;
+        # ``error`` holds the slopes of its negative logarithm in both distances from a threshold.
+        reached = np.pad(_sigmoid(line[:, None] - thresholds), ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
+        chance = np.take_along_axis(reached, grade, 1) - np.take_along_axis(reached, grade + 1, 1)
+        steep = reached * (1 - reached) / np.maximum(chance, 1e-12)
+        columns = np.arange(grades + 1)
+        error = (steep * (columns == grade + 1) - steep * (columns == grade))[:, 1:-1]
         slope = np.zeros_like(p)
         slope[:cut] = np.bincount(places, values * error.sum(1)[owner], cut) / n + 1e-3 * p[:cut]
         down = -error.sum(0) / n

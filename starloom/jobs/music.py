@@ -186,13 +186,14 @@ def stage_log_period(
 ) -> DataFrame:
     """Stage one run date's log file into its partition of the staging table.
 
-    Rows that break the schema are added to ``<out>_quarantine``.
+    Rows that break the schema go to the same partition of ``<out>_quarantine``.
+    Staging a date again replaces both.
     """
     out = out or new_run_dir(spark, "log_staging")
     staged, rejected = loads.stage_log_period(_log(spark, root), run_date)
-    write_table(rejected.withColumn("run_date", F.lit(run_date)), f"{out}_quarantine", mode="append")
+    write_partition_version(rejected, f"{out}_quarantine", "run_date", run_date)
     write_partition_version(staged, out, "run_date", run_date)
-    current = read_current_partitions(spark, out, "run_date")
+    current = read_current_partitions(spark, out, "run_date", staged.schema)
     return current.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
 
 
@@ -206,14 +207,17 @@ def backfill_play_day(
     return current.where(F.col("play_date") == F.lit(day)).drop("play_date")
 
 
-def merge_users_daily(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def merge_users_daily(
+    spark: SparkSession, root: str, store: str | None = None, buckets: int = loads.USER_BUCKETS
+) -> DataFrame:
     """Merge each delivered log file in path order into the stored users table.
 
     The users of every file are worked out in one pass over the log.  A merge
     then reads its file's users and rewrites only the buckets that hold them.
+    A new table gets ``buckets`` hash buckets; a large one needs more.
     """
     store = store or new_run_dir(spark, "users_state")
-    users = current_buckets(spark, store, "users", loads.USER_BUCKETS)
+    users = current_buckets(spark, store, "users", buckets)
     changes = m.user_versions(_log(spark, root), "file_path").repartitionByRange("file_path").persist()
     files = changes.groupBy("file_path").agg(F.collect_set(users.of("user_id")).alias("buckets")).orderBy("file_path")
     for path, touched in files.collect():  # a file and at most all bucket numbers each

@@ -49,20 +49,21 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], order:
 
 
 def upsert_in_order(
-    state: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str], keep: Sequence[str], update: Sequence[str]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: Sequence[str], update: Sequence[str]
 ) -> DataFrame:
-    """``keep`` columns hold the value of a key's first event, ``update`` columns that of its last.
+    """Stored and changed rows, put together, as one row per key.
 
-    Both sides carry the order of those events in ``first_<o>`` and ``last_<o>``
-    (see :func:`starloom.operators.pick.first_and_last`), so the result is the
-    same however events are batched, repeated or delayed.
+    ``keep`` columns hold the value of a key's first event, ``update`` columns
+    that of its last.  All rows carry the order of those events in ``first_<o>``
+    and ``last_<o>`` (see :func:`starloom.operators.pick.first_and_last`), so the
+    result is the same however events are batched, repeated or delayed.
     """
     starts, ends = [f"first_{o}" for o in order], [f"last_{o}" for o in order]
-    merged = state.unionByName(changes.select(*state.columns)).groupBy(*key).agg(
+    merged = rows.groupBy(*key).agg(
         F.min(F.struct(*starts, *keep)).alias("_first"), F.max(F.struct(*ends, *update)).alias("_last")
     )
     values = {c: F.col("_first")[c] for c in [*starts, *keep]} | {c: F.col("_last")[c] for c in [*ends, *update]}
-    return merged.select(*[values[c].alias(c) if c in values else F.col(c) for c in state.columns])
+    return merged.select(*[values[c].alias(c) if c in values else F.col(c) for c in rows.columns])
 
 
 def upsert_rows(target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

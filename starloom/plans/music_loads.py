@@ -205,10 +205,10 @@ def committed_runs(spark: SparkSession, version: str) -> DataFrame:
 
 
 def _fact_of(spark: SparkSession, out: str, runs: DataFrame) -> DataFrame:
-    # Runs are one row per scheduled run: broadcasting them prunes the fact's
-    # attempt partitions at run time.
+    # Runs are one row per scheduled run: while they are small enough to broadcast,
+    # joining them prunes the fact's attempt partitions at run time.
     fact = spark.read.parquet(f"{out}/songplays")
-    return fact.join(F.broadcast(runs.select("attempt")), "attempt", "left_semi").drop("attempt")
+    return fact.join(runs.select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
 def published_fact(spark: SparkSession, out: str) -> DataFrame:
@@ -266,10 +266,14 @@ USER_STATE_SCHEMA = (
 USER_BUCKETS = 16
 
 
-def merge_user_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_user_state(state: DataFrame, changes: DataFrame, users: Buckets = Buckets(USER_BUCKETS)) -> DataFrame:
     """Merge the users of some log rows (see :func:`starloom.plans.music.user_versions`)
-    into the users state: first-seen names, last-seen level, by the order of events."""
-    return upsert_in_order(state, changes, ["user_id"], m.EVENT_ORDER, m.USER_FIRST, ["level"])
+    into the users state: first-seen names, last-seen level, by the order of events.
+
+    One shuffle by ``bucket``, which is added, serves the merge and the writing of whole buckets.
+    """
+    both = state.unionByName(changes.select(*state.columns)).withColumn("bucket", users.of("user_id")).repartition("bucket")
+    return upsert_in_order(both, ["bucket", "user_id"], m.EVENT_ORDER, m.USER_FIRST, ["level"])
 
 
 def users_from_state(state: DataFrame) -> DataFrame:
@@ -284,8 +288,7 @@ def write_users(
     """Merge changed users into new versions of the ``touched`` buckets, which must hold
     them all; readers see them once ``version`` is committed."""
     stored = read_buckets(spark, root, "users", users, USER_STATE_SCHEMA, touched)
-    both = merge_user_state(stored, changes)
-    write_buckets(both.withColumn("bucket", users.of("user_id")).repartition("bucket"), root, "users", version)
+    write_buckets(merge_user_state(stored, changes, users), root, "users", version)
 
 
 def merge_users(spark: SparkSession, root: str, changes: DataFrame, users: Buckets, touched: Sequence[int]) -> Buckets:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.config import new_run_dir
 
@@ -147,11 +148,17 @@ def write_partition_version(df: DataFrame, table: str, column: str, value) -> No
     record.coalesce(1).write.mode("append").parquet(f"{table.rstrip('/')}/{VERSIONS}")
 
 
-def read_current_partitions(spark: SparkSession, table: str, column: str) -> DataFrame:
-    """The rows of the latest version of every partition value of ``table``."""
+def read_current_partitions(spark: SparkSession, table: str, column: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the latest version of every partition value of ``table``.
+
+    ``schema`` declares the other columns; a table whose partitions are all empty needs it.
+    """
     log = spark.read.parquet(f"{table.rstrip('/')}/{VERSIONS}")
     latest = log.groupBy(column).agg(F.max("_version").alias("_version")).collect()
-    data = spark.read.parquet(table)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, log.schema[column], log.schema["_version"]]))
+    data = reader.parquet(table)
     keep = F.lit(False)
     for row in latest:  # one pair per partition value: a small list
         keep = keep | ((F.col(column) == F.lit(row[column])) & (F.col("_version") == F.lit(row["_version"])))

@@ -83,10 +83,14 @@ def merge_users_batch(batch: DataFrame, store: str, users: Buckets) -> Buckets:
 
 
 def stream_users(
-    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, source: str, store: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet",
+    buckets: int = loads.USER_BUCKETS,
 ) -> DataFrame:
-    """Keep the users table current from arriving files; returns it after all files."""
-    users = current_buckets(spark, store, "users", loads.USER_BUCKETS)
+    """Keep the users table current from arriving files; returns it after all files.
+
+    A new table gets ``buckets`` hash buckets; a large one needs more.
+    """
+    users = current_buckets(spark, store, "users", buckets)
 
     def merge(batch: DataFrame, _: int) -> None:
         nonlocal users
@@ -245,14 +249,15 @@ def incremental_star(
     checkpoint: str,
     files_per_batch: int = 1,
     fmt: str = "parquet",
+    buckets: int = loads.USER_BUCKETS,
 ) -> DataFrame:
     """Load arriving files into the star stores; return the fact after all files.
 
     Play ids follow event order over every play stored, so they are assigned
     when the fact is read, which makes a late file count as if it had arrived
-    on time.
+    on time.  A new users table gets ``buckets`` hash buckets.
     """
-    users = current_buckets(spark, out, "users", loads.USER_BUCKETS)
+    users = current_buckets(spark, out, "users", buckets)
 
     def load(batch: DataFrame, _: int) -> None:
         nonlocal users

@@ -113,7 +113,7 @@ def test_merge_is_order_free(spark):
     files = [x[0] for x in log.select("file_path").distinct().orderBy(F.desc("file_path")).collect()]
     state = spark.createDataFrame([], loads.USER_STATE_SCHEMA)
     for f in files[:5] + files[:2]:  # reversed order, with two files replayed
-        state = loads.merge_user_state(state, m.user_versions(log.where(F.col("file_path") == f))).cache()
+        state = loads.merge_user_state(state, m.user_versions(log.where(F.col("file_path") == f))).drop("bucket").cache()
     whole = m.user_versions(log.where(F.col("file_path").isin(files[:5]))).select(*state.columns)
     assert sorted(state.collect()) == sorted(whole.collect())
 

@@ -68,7 +68,7 @@ def _placed(points: DataFrame) -> DataFrame:
 
 
 def _pyramid(spots: DataFrame, weights: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """The occupied cells of all levels: how many spots each has (``n``), summed weights, and its centre and extent.
+    """The occupied cells of all levels: how many spots each has (``n``), summed weights, its parent, centre and extent.
 
     Spots that differ in ``by`` are counted apart.
     """
@@ -84,7 +84,8 @@ def _pyramid(spots: DataFrame, weights: Sequence[str] = (), by: Sequence[str] =
     centre_lat, centre_lon, extent = _centre_and_reach()
     return store(
         summed.select(
-            "*", _key(F.col("level"), F.col("row"), F.col("column")).alias("cell"),
+            *by, "n", *weights, "level", _key(F.col("level"), F.col("row"), F.col("column")).alias("cell"),
+            _key(F.col("level") - STEP, *(F.shiftright(c, STEP) for c in ("row", "column"))).alias("parent"),
             centre_lat.alias("_clat"), centre_lon.alias("_clon"), extent.alias("_extent"),
         ),
         "pyramid",
@@ -104,14 +105,13 @@ def _first_cells(lat: str, lon: str, metres: str) -> Column:
     return F.flatten(F.transform(rows, lambda r: F.transform(columns, lambda c: _key(level, r, c))))
 
 
-def _split(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The keys of the cells that each cell splits into at the next level."""
-    parts = 1 << STEP
-    row, column = (F.col(c) * parts for c in ("row", "column"))
-    part = F.explode(F.sequence(F.lit(0), F.lit(parts * parts - 1))).alias("_part")
-    return cells.select(*columns, "level", "row", "column", part).select(
-        *columns, _key(F.col("level") + STEP, row + F.floor(F.col("_part") / parts), column + F.col("_part") % parts).alias("cell")
-    )
+def _meet(frontier: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The occupied cells that are asked for, by ``cell`` or by ``parent``.
+
+    Both sides are shuffled: a search can ask for many more cells than the
+    planner expects, too many to broadcast.
+    """
+    return frontier.join(cells.hint("merge"), list(key)).drop("parent")
 
 
 def _levels(cells: DataFrame, split: Column) -> tuple[set[int], bool]:
@@ -141,23 +141,23 @@ def count_within(
     cells = _pyramid(spots, weights)
     own = list(dict.fromkeys([*keys, lat, lon, metres]))
     asking = centres.where(F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.col(metres) >= 0)).select(*own)
-    frontier = asking.withColumn("cell", F.explode(_first_cells(lat, lon, metres)))
+    frontier, key = asking.withColumn("cell", F.explode(_first_cells(lat, lon, metres))), "cell"
     whole, edges, levels, more = [], [], set(), True
     while more:
         away = haversine_m(lat, lon, "_clat", "_clon")
         met = store(
-            frontier.join(cells, "cell").withColumn("_inside", away + F.col("_extent") + _SLACK <= F.col(metres))
-            .where(away - F.col("_extent") - _SLACK <= F.col(metres)),
+            _meet(frontier, cells, [key]).withColumn("_inside", away + F.col("_extent") + _SLACK <= F.col(metres))
+            .where(away - F.col("_extent") - _SLACK <= F.col(metres)).drop("_clat", "_clon", "_extent"),
             "cells-met",
         )
         split = ~F.col("_inside") & (F.col("n") > FEW) & (F.col("level") < FINEST)
         whole.append(met.where("_inside").select(*keys, *weights))
         edges.append(met.where(~F.col("_inside") & ~split).select(*own, "cell"))
-        frontier = _split(met.where(split), own)
+        frontier, key = met.where(split).select(*own, F.col("cell").alias("parent")), "parent"
         measured_levels, more = _levels(met.where(~F.col("_inside")), split)
         levels |= measured_levels
     edge = reduce(DataFrame.unionByName, edges)
-    measured = edge.join(_at_levels(spots, levels), "cell").where(haversine_m(lat, lon, "p_lat", "p_lon") <= F.col(metres))
+    measured = edge.join(_at_levels(spots, levels).hint("merge"), "cell").where(haversine_m(lat, lon, "p_lat", "p_lon") <= F.col(metres))
     found = measured.select(*keys, *weights)
     return reduce(DataFrame.unionByName, whole, found).groupBy(*keys).agg(*[F.sum(w).alias(w) for w in weights])
 
@@ -188,8 +188,8 @@ def nearest(
     centre = Window.partitionBy(centre_key, *by)
     more = True
     while more:
-        met = frontier.join(cells, key).select(
-            *own, *by, "cell", "level", "row", "column", "n",
+        met = _meet(frontier, cells, key).select(
+            *own, *by, "cell", "level", "n",
             (away - F.col("_extent") - _SLACK).alias("_near"), (away + F.col("_extent") + _SLACK).alias("_far"),
         )
         met = met if settled is None else met.unionByName(settled)
@@ -198,8 +198,8 @@ def nearest(
         bound = F.least(F.coalesce("_bound", F.lit(reach)), F.lit(reach))
         met = store(met.where(F.col("_near") <= bound).drop("_bound"), "cells-near")
         split = (F.col("n") > FEW) & (F.col("level") < FINEST)
-        settled, frontier, key = met.where(~split), _split(met.where(split), [*own, *by]), ["cell", *by]
+        settled, frontier, key = met.where(~split), met.where(split).select(*own, *by, F.col("cell").alias("parent")), ["parent", *by]
         levels, more = _levels(met, split)
-    pairs = settled.select(*own, *by, "cell").join(_at_levels(spots, levels), ["cell", *by]).drop("cell")
+    pairs = settled.select(*own, *by, "cell").join(_at_levels(spots, levels).hint("merge"), ["cell", *by]).drop("cell")
     measured = pairs.withColumn("distance_m", haversine_m(lat, lon, "p_lat", "p_lon")).where(F.col("distance_m") <= reach)
     return top_per_group(measured, [centre_key, *by], [F.col("distance_m").asc(), F.col(point_key).asc()], k)

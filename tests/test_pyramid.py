@@ -44,3 +44,10 @@ def test_nearest_equal_measuring_every_pair(spark, spots, k, metres):
     want = {(*key, i + 1, pid) for key, pids in ranked.items() for i, pid in enumerate(pids[:k])}
     got = pyramid.nearest(df, points, "cid", "pid", k, metres, by=["w"]).select("cid", "w", "rank", "pid")
     assert {tuple(x) for x in got.collect()} == want and len(want) > 50
+
+
+def test_a_search_broadcasts_nothing(spark, spots, capsys):
+    centres, points = spots
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)], "cid INT, lat DOUBLE, lon DOUBLE")
+    pyramid.nearest(df, points, "cid", "pid").explain()
+    assert "Broadcast" not in capsys.readouterr().out

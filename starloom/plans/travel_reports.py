@@ -416,7 +416,8 @@ def rank_fitting(scored: DataFrame, prefs: DataFrame, score: str, k: int, also:
         F.explode(F.filter(sizes, lambda size: size >= F.col("guests"))).alias("accommodates"),
         lo.alias("_lo"), hi.alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi")).select("*", F.inline(cover(F.col("_lo"), F.col("_hi"), levels)))
-    candidates = asks.join(best.select(*key, "listing_id", "price", score), key)
+    # A preference reads some hundred nodes, so there are far more rows than the planner expects: too many to broadcast.
+    candidates = asks.hint("merge").join(best.select(*key, "listing_id", "price", score), key)
     ranked = top_per_group(candidates, ["pref_id"], order, k)
     return ranked.select("pref_id", F.col("rank").cast("int"), "listing_id", "price", score)
 

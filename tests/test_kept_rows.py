@@ -27,3 +27,15 @@ def test_listing_without_room_type_fits_a_traveller_open_to_any(spark):
     )
     ranked = reports.rank_fitting(listings, prefs, "nearby_places", 5)
     assert sorted((r.pref_id, r["rank"], r.listing_id) for r in ranked.collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 2)]
+
+
+def test_nodes_that_preferences_read_are_not_broadcast(spark, capsys):
+    listings = spark.createDataFrame(
+        [(1, "rome", "Loft", 2, 3, 100)], "listing_id BIGINT, city STRING, room_type STRING, accommodates INT, nearby_places BIGINT, radius_m INT"
+    ).withColumn("price", F.lit(50).cast("decimal(12,2)"))
+    prefs = spark.createDataFrame(
+        [(1, "Rome", None, 1, None, None, 100)],
+        "pref_id BIGINT, city STRING, room_type STRING, guests INT, budget_min DECIMAL(12,2), budget_max DECIMAL(12,2), radius_m INT",
+    )
+    reports.rank_fitting(listings, prefs, "nearby_places", 5).explain()
+    assert "Broadcast" not in capsys.readouterr().out

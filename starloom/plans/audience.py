@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import utc_date
 from starloom.operators.communities import communities
+from starloom.operators.ids import assign_ids
 from starloom.operators.pick import first_per_key
-from starloom.operators.topk import top_per_group
+from starloom.operators.topk import global_top, top_per_group
 from starloom.plans.music import EVENT_ORDER, distinct_plays, plays, resolved_plays
 from starloom.sources.sinks import store
 
@@ -96,50 +97,60 @@ def artist_clusters(log: DataFrame, song_files: DataFrame) -> DataFrame:
     )
 
 
+#: Listeners of the most songs, each a bit of a 64-bit number, and songs in one list of a listener.
+BROADEST, LIST = 64, 10_000
+
+
 def songs_played_together(log: DataFrame, song_files: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """Per song, the ``k`` songs with the most similar listeners (shared / all listeners of both).
 
-    Two songs count only with at least ``min_common`` shared listeners.  So of
-    each song's listeners the ``min_common - 1`` who know the most songs are set
-    aside: any such pair still shares one of the others.  Only those propose
-    pairs, which keeps the listeners of nearly everything from pairing all
-    songs.  Shares that involve a listener set aside are then looked up.
+    Two songs count only with at least ``min_common`` shared listeners, so songs
+    with fewer are left out first.  Each listener's songs are sent as lists to
+    every song that they heard, and counted there, so no pair of songs crosses
+    a shuffle before it is known to share enough.
+
+    The ``BROADEST`` listeners would pair nearly all songs.  Which of them heard
+    a song is kept as bits of one number instead, and two songs share as many
+    as their numbers have common bits.  Such a listener only proposes pairs of
+    songs that ``min_common - 1`` still broader ones heard: of the shared
+    listeners of any pair, the least broad one does.
     """
     heard = resolved_plays(log, song_files, ["userId"], logged_in=True).select("song_id", "userId").distinct()
-    breadth = heard.groupBy("userId").agg(F.count(F.lit(1)).alias("_songs"))
-    ranked = heard.join(breadth, "userId").select("song_id", F.struct("_songs", "userId").alias("who"))
-    aside = top_per_group(ranked, ["song_id"], [F.col("who").desc()], min_common - 1).select("song_id", "who.userId")
-    rest = heard.join(aside, ["song_id", "userId"], "left_anti")
-    songs = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).join(
-        aside.groupBy("song_id").agg(F.collect_list("userId").alias("aside")), "song_id", "left"
-    ).withColumn("aside", F.coalesce("aside", F.array().cast("array<string>")))
-
-    a, b = rest.withColumnRenamed("song_id", "a"), rest.withColumnRenamed("song_id", "b")
-    shared = a.join(b, "userId").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    for side in ("a", "b"):
-        shared = shared.join(songs.select(*[F.col(c).alias(s) for c, s in (("song_id", side), ("n", f"n_{side}"), ("aside", f"aside_{side}"))]), side)
-    # Listeners set aside for one song may belong to the other one too; those set aside for both count once.
-    asked = shared.select(
-        "a", "b", F.explode(F.array_union("aside_a", "aside_b")).alias("userId"),
-    )
-    in_a = asked.join(heard.withColumnRenamed("song_id", "a"), ["a", "userId"], "left_semi")
-    in_both = in_a.join(heard.withColumnRenamed("song_id", "b"), ["b", "userId"], "left_semi")
-    more = in_both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    pairs = shared.join(more, ["a", "b"], "left").withColumn(
-        "common_listeners", F.col("common") + F.coalesce("more", F.lit(0))
-    ).where(F.col("common_listeners") >= min_common)
-    pairs = pairs.withColumn(
-        "similarity", F.col("common_listeners") / (F.col("n_a") + F.col("n_b") - F.col("common_listeners"))
+    heard = store(heard, "heard")
+    sizes = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
+    # Numbers are in the order of ids, so they settle ties alike.
+    songs = store(assign_ids(sizes, ["song_id"], "song").withColumn("song", F.col("song").cast("int")), "songs")
+    known = heard.join(songs, "song_id").select("song", "userId")
+    breadth = known.groupBy("userId").agg(F.count(F.lit(1)).alias("songs"))
+    broad = global_top(breadth, [F.col("songs").desc(), F.col("userId").asc()], BROADEST, "place").select("userId", "place")
+    known = store(known.join(breadth.join(broad, "userId", "left"), "userId"), "known-songs")
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") - 1)
+    marks = known.groupBy("song").agg(F.coalesce(F.bit_or(bit), F.lit(0)).cast("bigint").alias("broad"))
+    marked = store(songs.join(marks, "song").select("song", "n", "broad"), "marked-songs")
+    narrower = F.row_number().over(Window.partitionBy("song").orderBy("place")) >= min_common
+    proposing = known.where("place is null").unionByName(
+        known.where("place is not null").withColumn("_proposes", narrower).where("_proposes").drop("_proposes")
+    ).withColumn("counted", F.col("place").isNull().cast("int"))
+    part = F.pmod(F.xxhash64("song"), F.ceil(F.col("songs") / LIST)).alias("part")
+    lists = proposing.groupBy("userId", "counted", part).agg(F.collect_list("song").alias("others")).drop("part")
+    sent = proposing.select("song", "userId").join(marked, "song").select("song", "userId", F.bit_count("broad").alias("most"))
+    met = sent.join(lists.hint("merge"), "userId").select("song", "most", "counted", "others").repartition("song")
+    shared = met.select("song", "most", "counted", F.explode("others").alias("other")).where("song <> other").groupBy(
+        "song", "most", "other"
+    ).agg(F.sum("counted").alias("common")).where(F.col("common") + F.col("most") >= min_common)
+
+    other = marked.select(F.col("song").alias("other"), F.col("n").alias("other_n"), F.col("broad").alias("other_broad"))
+    common = F.col("common") + F.bit_count(F.col("broad").bitwiseAND(F.col("other_broad")))
+    pairs = shared.join(marked, "song").join(other, "other").select("song", "other", "n", "other_n", common.alias("common_listeners")).where(
+        F.col("common_listeners") >= min_common
+    ).withColumn("similarity", F.col("common_listeners") / (F.col("n") + F.col("other_n") - F.col("common_listeners")))
+    top = top_per_group(pairs, ["song"], [F.col("similarity").desc(), F.col("common_listeners").desc(), F.col("other").asc()], k)
+    names = songs.select("song", "song_id")
+    others = songs.select(F.col("song").alias("other"), F.col("song_id").alias("other_song_id"))
+    return top.join(names, "song").join(others, "other").select(
+        "song_id", F.col("rank").cast("int"), "other_song_id", "common_listeners", "similarity"
     )
-    both = pairs.select(
-        F.explode(F.array(
-            F.struct(F.col("a").alias("song_id"), F.col("b").alias("other_song_id")),
-            F.struct(F.col("b").alias("song_id"), F.col("a").alias("other_song_id")),
-        )).alias("p"), "common_listeners", "similarity",
-    ).select("p.*", "common_listeners", "similarity")
-    order = [F.col("similarity").desc(), F.col("common_listeners").desc(), F.col("other_song_id").asc()]
-    top = top_per_group(both, ["song_id"], order, k)
-    return top.select("song_id", F.col("rank").cast("int"), "other_song_id", "common_listeners", "similarity")
 
 
 def unmatched_songs(log: DataFrame, song_files: DataFrame) -> DataFrame:

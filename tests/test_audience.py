@@ -22,6 +22,22 @@ def test_songs_that_share_listeners(spark):
     assert rows == [("A", 1, "B", 4, 0.8), ("B", 1, "A", 4, 0.8), ("B", 2, "C", 3, 0.6), ("C", 1, "B", 3, 0.6)]
 
 
+def test_broad_listeners_count_without_pairing_their_songs(spark, monkeypatch):
+    """Made-up plays by some narrow and some very broad listeners, against comparing all pairs."""
+    monkeypatch.setattr(audience, "BROADEST", 6)
+    monkeypatch.setattr(audience, "LIST", 4)
+    draw, songs = random.Random(5), [f"s{i:02}" for i in range(30)]
+    heard = {(s, str(u)) for u in range(40) for s in draw.sample(songs, 28 - u if u < 8 else draw.randrange(1, 6))}
+    log = spark.createDataFrame([(i, 0, u, i, "NextSong", "F", "free", s, "x", 1.0) for i, (s, u) in enumerate(sorted(heard))], LOG)
+    files = spark.createDataFrame([(s, s, "x", s, "x", 1.0) for s in songs], FILES)
+    fans, want = {s: {u for t, u in heard if t == s} for s in songs}, set()
+    for s in songs:
+        shared = [(len(fans[s] & fans[t]) / len(fans[s] | fans[t]), len(fans[s] & fans[t]), t) for t in songs if t != s]
+        ranked = sorted((x for x in shared if x[1] >= 3), key=lambda x: (-x[0], -x[1], x[2]))[:10]
+        want |= {(s, i + 1, t, n, share) for i, (share, n, t) in enumerate(ranked)}
+    assert {tuple(r) for r in audience.songs_played_together(log, files).collect()} == want and len(want) > 200
+
+
 def test_what_the_catalogue_lacks(spark):
     played = [("here", "x", 1.0), ("here", "x", 2.0), ("new", "x", 1.0), ("here", "y", 1.0), (None, None, None)]
     log = spark.createDataFrame(

@@ -131,6 +131,8 @@ def match_every_file(
     """Join plays to every matching song file: n matches give n rows.
 
     With ``whole_seconds`` lengths are equal when they round to the same second.
+    Rows that name no song match nothing, so a left join passes them by: they
+    would all meet in one task.
     """
     cat = song_files_once(song_files).select(
         F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name"),
@@ -140,7 +142,14 @@ def match_every_file(
     if use_duration:
         length, duration = F.col("length"), F.col("_duration")
         cond = cond & ((F.round(length) == F.round(duration)) if whole_seconds else (length == duration))
-    return p.join(cat, cond, how).drop("_title", "_artist_name", "_duration")
+    named = F.col("song").isNotNull() & F.col("artist").isNotNull()
+    if use_duration:
+        named = named & F.col("length").isNotNull()
+    matched = p.where(named).join(cat, cond, how).drop("_title", "_artist_name", "_duration")
+    if how != "left":
+        return matched
+    ids = {c: F.lit(None).cast(cat.schema[c].dataType) for c in ("song_id", "artist_id")}
+    return matched.unionByName(p.where(~named).withColumns(ids))
 
 
 # ---------------------------------------------------------------- facts

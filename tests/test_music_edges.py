@@ -71,3 +71,14 @@ def test_users_first_name_last_level(spark):
     assert any(u.user_id is None for u in with_null)
     weekday = r.plays_by_user_weekday(log).collect()
     assert [(w.user_id, w.weekday, w.n_sessions) for w in weekday] == [(9, 0, 4)]
+
+
+def test_rows_without_a_song_are_not_matched(spark, capsys):
+    plays = spark.createDataFrame([(1, "s", "a", 1.2), (2, None, None, None), (3, "s", "a", None)], "n INT, song STRING, artist STRING, length DOUBLE")
+    files = spark.createDataFrame(
+        [("f", "S", "A", "s", "a", 1.0)], "file_path STRING, song_id STRING, artist_id STRING, title STRING, artist_name STRING, duration DOUBLE"
+    )
+    found = m.match_every_file(plays, files, whole_seconds=True)
+    assert sorted((r.n, r.song_id, r.artist_id) for r in found.collect()) == [(1, "S", "A"), (2, None, None), (3, None, None)]
+    found.explain()
+    assert "Union" in capsys.readouterr().out

@@ -17,7 +17,7 @@ Fact styles:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import session_second_key
@@ -205,16 +205,22 @@ def all_events_fact(log: DataFrame, song_files: DataFrame) -> DataFrame:
 
 
 def songplays_matched(log: DataFrame, song_files: DataFrame) -> DataFrame:
-    """The lake's fact: plays matched on title and artist name, distinct, with year and month."""
-    p = plays(log).select(*_FACT_SOURCE, "sessionId")
-    joined = match_every_file(
-        p, song_files.where(F.col("song_id").isNotNull()), "inner", use_duration=False
-    )
-    cols = _fact_select(joined, from_epoch_ms("ts"))
-    distinct = joined.select(*cols).distinct()
-    return distinct.select(
-        F.monotonically_increasing_id().alias("songplay_id"), *distinct.columns
-    ).withColumns(_year_month("start_time"))
+    """The lake's fact: plays matched on title and artist name, distinct, with year and month.
+
+    A song can match a great many files, so repeats are removed from the plays
+    and from the catalogue before they are joined.  After that only a song that
+    the catalogue has under several names can give a row twice.
+    """
+    p = plays(log).select(
+        from_epoch_ms("ts").alias("start_time"), user_id_of("userId").alias("user_id"), "level",
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"), "song", "artist",
+    ).distinct()
+    names = song_files.where(F.col("song_id").isNotNull()).select("title", "artist_name", "song_id", "artist_id").distinct()
+    several = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id")) > 1
+    joined = p.join(names.withColumn("_several", several), (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name")))
+    columns = [c for c in FACT_COLUMNS if c != "songplay_id"]
+    rows = joined.where(~F.col("_several")).select(*columns).unionByName(joined.where("_several").select(*columns).distinct())
+    return rows.select(F.monotonically_increasing_id().alias("songplay_id"), *columns).withColumns(_year_month("start_time"))
 
 
 def _year_month(ts_col: str) -> dict[str, Column]:

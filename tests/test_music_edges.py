@@ -82,3 +82,19 @@ def test_rows_without_a_song_are_not_matched(spark, capsys):
     assert sorted((r.n, r.song_id, r.artist_id) for r in found.collect()) == [(1, "S", "A"), (2, None, None), (3, None, None)]
     found.explain()
     assert "Union" in capsys.readouterr().out
+
+
+def test_a_song_under_two_names_gives_one_row(spark):
+    """Made-up plays at one instant of a song that the catalogue has under two titles."""
+    log = spark.createDataFrame(
+        [(7, i, "5", 1000, "NextSong", "free", "here", "agent", title, "a", 1.0) for i, title in enumerate(["s", "t", "t", "u"])],
+        "sessionId BIGINT, itemInSession INT, userId STRING, ts BIGINT, page STRING, level STRING, location STRING, userAgent STRING, "
+        "song STRING, artist STRING, length DOUBLE",
+    )
+    names = [("f", "S", "s"), ("g", "S", "t"), ("h", "U", "u"), ("i", "U", "u"), ("j", None, "u")]
+    files = spark.createDataFrame(
+        [(f, s, "A", t, "a", float(i)) for i, (f, s, t) in enumerate(names)],
+        "file_path STRING, song_id STRING, artist_id STRING, title STRING, artist_name STRING, duration DOUBLE",
+    )
+    rows = m.songplays_matched(log, files).collect()
+    assert sorted(r.song_id for r in rows) == ["S", "U"] and len({r.songplay_id for r in rows}) == 2

@@ -12,20 +12,23 @@ order that agree in their first ``LENGTH`` bytes are one repeated string.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.stored import documents, store, whole_groups
+from starloom.llm.packed import PACKED, blocks, pack
+from starloom.llm.stored import documents, whole_groups
 from starloom.llm.text import chunks, mix, utf8
 
 #: Bytes of a repeated string, and of an anchor within it (a power of two).
 LENGTH, ANCHOR = 50, 16
 
 _GRAMS = LENGTH - ANCHOR + 1
+#: Bits of an anchor's hash.  Anchors that share one by chance are compared like equal ones, by their text.
+_HASH_BITS = 40
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _SHIFTS = np.cumprod(np.full(ANCHOR, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -98,29 +101,48 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     end = np.minimum(np.append(begin[1:], len(lowest)) - 1, final[rows])
     inside = begin <= final[rows]
     rows, begin, end = rows[inside], begin[inside], end[inside]
-    return rows, lowest[begin].view(np.int64), begin - first[rows], end - first[rows]
+    return rows, (lowest[begin] >> np.uint64(64 - _HASH_BITS)).view(np.int64), begin - first[rows], end - first[rows]
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of a task: one row for each, and all places of those that several documents of the task have."""
-    hashes, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
-        data, offsets = utf8(batch.column("text"))
-        for first, last in chunks(offsets):
-            rows, hashed, _, _ = anchors(data, offsets[first : last + 1])
-            hashes.append(hashed)
-            docs.append(ids[first + rows])
-    hashed, doc = np.concatenate(hashes), np.concatenate(docs)
-    order = np.lexsort((doc, hashed))
-    hashed, doc = hashed[order], doc[order]
-    if not len(hashed):
-        return
-    once = np.concatenate([[True], (hashed[1:] != hashed[:-1]) | (doc[1:] != doc[:-1])])
-    hashed, doc = hashed[once], doc[once]
-    first = np.concatenate([[True], hashed[1:] != hashed[:-1]])
-    several = np.diff(np.append(np.flatnonzero(first), len(hashed)))[np.cumsum(first) - 1] > 1
-    yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(doc), pa.array(first), pa.array(several)], names=["hash", "doc_id", "first", "several"])
+def _deal(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The partition that each key's rows meet in."""
+    return (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _find(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Anchors of a task's documents, each once per document.
+
+    Of documents in the task that share an anchor only the first goes where the
+    anchor is looked up; the others are known to repeat it and are spread.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            data, offsets = utf8(batch.column("text"))
+            for first, last in chunks(offsets):
+                rows, hashed, _, _ = anchors(data, offsets[first : last + 1])
+                hashes.append(hashed)
+                docs.append(ids[first + rows])
+        hashed, doc = np.concatenate(hashes), np.concatenate(docs)
+        order = np.lexsort((doc, hashed))
+        hashed, doc = hashed[order], doc[order]
+        if not len(hashed):
+            return
+        once = np.concatenate([[True], (hashed[1:] != hashed[:-1]) | (doc[1:] != doc[:-1])])
+        hashed, doc = hashed[once], doc[once]
+        first = np.concatenate([[True], hashed[1:] != hashed[:-1]])
+        several = np.diff(np.append(np.flatnonzero(first), len(hashed)))[np.cumsum(first) - 1] > 1
+        spread = mix(doc.view(np.uint64)).view(np.int64) ^ hashed
+        yield pack(_deal(np.where(first, hashed, spread), parts), [hashed, doc, several.astype(np.int64)])
+
+    return run
+
+
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (hashed, doc, several), _ in blocks(batches, 3):
+        yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(doc), pa.array(several == 1)], names=["hash", "doc_id", "several"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,41 +154,55 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "hash"]).filter(pa.array(met | several))
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text that holds all strings of each repeated anchor.
 
     Of equal pieces in a batch only that of the smallest document is compared
     further.  The others are settled here and carry no text, so a passage that
     most documents have sends about one piece per batch to its anchor's task.
     """
-    for batch in batches:
-        ids, wanted = batch.column("doc_id").to_numpy(), batch.column("anchors")
-        data, offsets = utf8(batch.column("text"))
-        hashes, docs, starts, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-        for first, last in chunks(offsets):
-            rows, hashed, start, end = anchors(data, offsets[first : last + 1])
-            asked = wanted.slice(first, last - first)
-            salt = mix(np.arange(last - first, dtype=np.uint64)).view(np.int64)  # tells equal anchors of two rows apart
-            keep = np.isin(hashed ^ salt[rows], asked.flatten().to_numpy() ^ np.repeat(salt, asked.value_lengths().to_numpy()))
-            begin = offsets[first + rows[keep]] + start[keep]
-            stop = offsets[first + rows[keep]] + end[keep] + LENGTH
-            pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), stop.tolist())]
-            hashes.append(hashed[keep])
-            docs.append(ids[first + rows[keep]])
-            starts.append(start[keep])
-        hashed, doc, start = np.concatenate(hashes), np.concatenate(docs), np.concatenate(starts)
-        least: dict[bytes, int] = {}
-        for piece, owner in zip(pieces, doc.tolist()):
-            least[piece] = min(owner, least.get(piece, owner))
-        settled = np.array([least[piece] for piece in pieces], np.int64) < doc
-        spread = mix(doc.view(np.uint64) * np.uint64(31) + start.astype(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.where(settled, spread, hashed)), pa.array(doc), pa.array(start),
-                pa.array(start + np.array([len(p) for p in pieces], np.int64)), pa.array(pieces, pa.binary(), mask=settled),
-            ],
-            names=["hash", "doc_id", "start", "end", "piece"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, wanted = batch.column("doc_id").to_numpy(), batch.column("anchors")
+            data, offsets = utf8(batch.column("text"))
+            hashes, docs, starts, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+            for first, last in chunks(offsets):
+                rows, hashed, start, end = anchors(data, offsets[first : last + 1])
+                asked = wanted.slice(first, last - first)
+                salt = mix(np.arange(last - first, dtype=np.uint64)).view(np.int64)  # tells equal anchors of two rows apart
+                keep = np.isin(hashed ^ salt[rows], asked.flatten().to_numpy() ^ np.repeat(salt, asked.value_lengths().to_numpy()))
+                begin = offsets[first + rows[keep]] + start[keep]
+                stop = offsets[first + rows[keep]] + end[keep] + LENGTH
+                pieces += [data[a:b].tobytes() for a, b in zip(begin.tolist(), stop.tolist())]
+                hashes.append(hashed[keep])
+                docs.append(ids[first + rows[keep]])
+                starts.append(start[keep])
+            if not pieces:
+                continue
+            hashed, doc, start = np.concatenate(hashes), np.concatenate(docs), np.concatenate(starts)
+            end = start + np.array([len(p) for p in pieces], np.int64)
+            least: dict[bytes, int] = {}
+            for piece, owner in zip(pieces, doc.tolist()):
+                least[piece] = min(owner, least.get(piece, owner))
+            settled = np.array([least[piece] for piece in pieces], np.int64) < doc
+            # Settled pieces are spread, by negative keys that no anchor has.
+            spread = -1 - (mix(doc.view(np.uint64) * np.uint64(31) + start.astype(np.uint64)) >> np.uint64(1)).view(np.int64)
+            key = np.where(settled, spread, hashed)
+            order = np.argsort(key, kind="stable")
+            texts = [b"" if settled[i] else pieces[i] for i in order.tolist()]
+            yield pack(_deal(key[order], parts), [c[order] for c in (key, doc, start, end)], texts)
+
+    return run
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (key, doc, start, end), texts in blocks(batches, 4):
+        settled = key < 0
+        offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, end - start))]).astype(np.int32)
+        there = pa.array(~settled).buffers()[1]
+        piece = pa.Array.from_buffers(pa.binary(), len(key), [there, pa.py_buffer(offsets), pa.py_buffer(texts)])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (key, doc, start, end)), piece], names=["hash", "doc_id", "start", "end", "piece"])
 
 
 def earlier_spans(
@@ -271,14 +307,15 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     """
     last = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col("doc_id"), last).cast("long").alias("doc_id"), "text")
-    found = docs.mapInArrow(_find, "hash long, doc_id long, first boolean, several boolean")
-    # Only one row per task goes to an anchor's group; the task's other documents are known to repeat it.
-    known = found.select(F.when(F.col("first"), F.col("hash")).otherwise(F.xxhash64("doc_id", "hash")).alias("deal"), "hash", "doc_id", "several")
-    repeated = known.repartition("deal").sortWithinPartitions("hash").mapInArrow(_repeated, "doc_id long, hash long")
-    wanted = store(repeated.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors")), "suffix-anchors")
-    around = docs.join(wanted, "doc_id").mapInArrow(_surroundings, "hash long, doc_id long, start long, end long, piece binary")
-    spans = around.repartition("hash").sortWithinPartitions("hash").mapInArrow(_sort, "doc_id long, begin long, end long")
-    spans = store(spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "suffix-spans")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = docs.mapInArrow(_find(parts), PACKED).repartitionById(parts, F.col("part")).mapInArrow(_found, "hash long, doc_id long, several boolean")
+    repeated = found.sortWithinPartitions("hash").mapInArrow(_repeated, "doc_id long, hash long")
+    wanted = repeated.groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
+    # Nothing is stored between the two joins, so both read the documents from one shuffle.
+    around = docs.join(wanted.hint("merge"), "doc_id").mapInArrow(_surroundings(parts), PACKED).repartitionById(parts, F.col("part"))
+    pieces = around.mapInArrow(_pieces, "hash long, doc_id long, start long, end long, piece binary")
+    spans = pieces.sortWithinPartitions("hash").mapInArrow(_sort, "doc_id long, begin long, end long")
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")).hint("merge")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_remove, schema).withColumn(
         "doc_id", F.when(F.col("doc_id") != last, F.col("doc_id"))

@@ -11,6 +11,7 @@ from starloom.llm.decontamination import remove_contaminated
 from starloom.llm.exact_dedup import groups, remove_copies
 from starloom.llm.fuzzy_passages import fuzzy_passages
 from starloom.llm.near_dedup import near_duplicates, remove_near_duplicates
+from starloom.llm.packed import blocks, pack, unpack
 from starloom.llm.suffix_dedup import remove_repeated, suffix_array
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -115,6 +116,23 @@ def test_repeated_strings_equal_brute_force(make, odd_texts):
     assert remove_repeated(make([])).count() == 0
 
 
+def test_texts_are_shuffled_once_to_remove_repeated_strings(make):
+    left = remove_repeated(make(family(3, 4)))
+    assert len(left.collect()) == 4
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
+def test_packed_rows_come_back_with_their_texts():
+    parts, numbers = np.array([2, 0, 2, 0, 2]), np.array([5, -7, 1 << 62, 0, -(1 << 63)])
+    batch = pack(parts, [numbers, parts], [b"a", b"", b"bc", b"\xff", b""])
+    assert batch.column("part").to_pylist() == [0, 2]
+    got = [([c.tolist() for c in columns], texts) for columns, texts in blocks([batch], 2)]
+    assert got == [([[-7, 0], [0, 0]], b"\xff"), ([[5, 1 << 62, -(1 << 63)], [2, 2, 2]], b"abc")]
+    assert [c.tolist() for c in unpack([batch], 2)] == [[-7, 0, 5, 1 << 62, -(1 << 63)], [0, 0, 2, 2, 2]]
+    assert [len(c) for c in unpack([], 2)] == [0, 0]
+
+
 def test_passages_are_found_at_the_least_agreement(make):
     pick = random.Random(11)
     texts = []

@@ -42,3 +42,16 @@ def test_removing_stages_keep_what_is_clean(spark, scratch_dir):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "exact_dedup", "near_dedup", "decontamination", "packing"]
     stage = dict(corpus_pipeline.STAGES)["exact_dedup"]
     assert stage(spark, docs, scratch_dir).columns == docs.columns
+
+
+def test_leaks_are_dropped_without_python_workers(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "native")
+    spark.createDataFrame([(1, f"x {ITEM}"), (2, "clean")], "doc_id BIGINT, text STRING").repartition(2).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([("a", ITEM)], "item_id STRING, text STRING").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def refuse(*_, **__):
+        raise AssertionError("a Python worker is asked for")
+
+    monkeypatch.setattr(type(docs), "mapInArrow", refuse)
+    assert [r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()] == [2]

@@ -105,13 +105,19 @@ def _first_cells(lat: str, lon: str, metres: str) -> Column:
     return F.flatten(F.transform(rows, lambda r: F.transform(columns, lambda c: _key(level, r, c))))
 
 
+def _cells_around(lat: str, lon: str, metres: float) -> Column:
+    """Keys of the cells of all levels that a centre is in, as far as they are lower than the radius."""
+    levels = [F.lit(level) for level in range(0, FINEST + 1, STEP) if math.pi * EARTH_RADIUS_M / 2**level < metres]
+    return F.array(*[_key(level, _row(F.radians(lat), level), _column(F.radians(lon), level)) for level in levels]).cast("array<bigint>")
+
+
 def _meet(frontier: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """The occupied cells that are asked for, by ``cell`` or by ``parent``.
 
     Both sides are shuffled: a search can ask for many more cells than the
     planner expects, too many to broadcast.
     """
-    return frontier.join(cells.hint("merge"), list(key)).drop("parent")
+    return frontier.join(cells.hint("merge"), list(key))
 
 
 def _levels(cells: DataFrame, split: Column) -> tuple[set[int], bool]:
@@ -147,7 +153,7 @@ def count_within(
         away = haversine_m(lat, lon, "_clat", "_clon")
         met = store(
             _meet(frontier, cells, [key]).withColumn("_inside", away + F.col("_extent") + _SLACK <= F.col(metres))
-            .where(away - F.col("_extent") - _SLACK <= F.col(metres)).drop("_clat", "_clon", "_extent"),
+            .where(away - F.col("_extent") - _SLACK <= F.col(metres)).drop("parent", "_clat", "_clon", "_extent"),
             "cells-met",
         )
         split = ~F.col("_inside") & (F.col("n") > FEW) & (F.col("level") < FINEST)
@@ -162,6 +168,15 @@ def count_within(
     return reduce(DataFrame.unionByName, whole, found).groupBy(*keys).agg(*[F.sum(w).alias(w) for w in weights])
 
 
+def _within_limit(met: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """Lower the ``_limit`` of each group of cells to where they have ``k`` points between them, and leave out cells beyond it."""
+    group = Window.partitionBy(*group)
+    # Cells around a centre hold points of searched cells too, so each counts by itself.
+    enough = (F.sum(F.when(~F.col("_around"), F.col("n"))).over(group.orderBy("_far")) >= k) | (F.col("_around") & (F.col("n") >= k))
+    limited = met.withColumn("_bound", F.least("_limit", F.when(enough, F.col("_far")))).withColumn("_limit", F.min("_bound").over(group))
+    return limited.where(~F.col("_around") & (F.col("_near") <= F.col("_limit"))).drop("_bound")
+
+
 def nearest(
     centres: DataFrame, points: DataFrame, centre_key: str, point_key: str, k: int = 1, metres: float | None = None,
     by: Sequence[str] = (), lat: str = "lat", lon: str = "lon",
@@ -172,9 +187,10 @@ def nearest(
     found for each value of those columns; with ``metres``, none is further.
     Rows without coordinates have no neighbours.
 
-    Each step halves the cells that can hold a nearest point a few times.  As
-    soon as the nearest cells have ``k`` points between them, no cell beyond
-    their far sides can have one, and it is left out.
+    The smallest cells around a centre that have ``k`` points show how far the
+    nearest can be at most, so a search starts with that limit.  Each step then
+    halves the cells that can hold a nearest point a few times, and cells beyond
+    the limit are left out where they are met.
     """
     located = points.where(F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull())
     spots = _placed(top_per_group(located, ["p_lat", "p_lon", *by], [F.col(point_key).asc()], k, rank_col="_copy").drop("_copy"))
@@ -182,24 +198,26 @@ def nearest(
     own = [centre_key, lat, lon]
     asking = centres.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(*own)
     reach = math.pi * EARTH_RADIUS_M + 1 if metres is None else float(metres)
-    frontier = asking.withColumn("_reach", F.lit(reach)).withColumn("cell", F.explode(_first_cells(lat, lon, "_reach"))).drop("_reach")
-    key, away = ["cell"], haversine_m(lat, lon, "_clat", "_clon")
+    asking = asking.withColumn("_limit", F.lit(reach))
+    searched = F.transform(_first_cells(lat, lon, "_limit"), lambda c: F.struct(c.alias("cell"), F.lit(False).alias("_around")))
+    around = F.transform(_cells_around(lat, lon, reach), lambda c: F.struct(c.alias("cell"), F.lit(True).alias("_around")))
+    frontier, key = asking.select("*", F.inline(F.concat(searched, around))), ["cell"]
+    away = haversine_m(lat, lon, "_clat", "_clon")
     settled: DataFrame | None = None
-    centre = Window.partitionBy(centre_key, *by)
     more = True
     while more:
         met = _meet(frontier, cells, key).select(
-            *own, *by, "cell", "level", "n",
+            *own, *by, "parent", "cell", "level", "n", "_around", "_limit",
             (away - F.col("_extent") - _SLACK).alias("_near"), (away + F.col("_extent") + _SLACK).alias("_far"),
-        )
-        met = met if settled is None else met.unionByName(settled)
-        enough = F.sum("n").over(centre.orderBy("_far")) >= k
-        met = met.withColumn("_bound", F.when(enough, F.col("_far"))).withColumn("_bound", F.min("_bound").over(centre))
-        bound = F.least(F.coalesce("_bound", F.lit(reach)), F.lit(reach))
-        met = store(met.where(F.col("_near") <= bound).drop("_bound"), "cells-near")
+        ).where(F.col("_near") <= F.col("_limit"))
+        if settled is not None:
+            # The parts of one cell are in one task, so most are left out before any is shuffled.
+            met = _within_limit(met, [centre_key, *key], k).drop("parent").unionByName(settled)
+        met = store(_within_limit(met, [centre_key, *by], k).drop("parent"), "cells-near")
         split = (F.col("n") > FEW) & (F.col("level") < FINEST)
-        settled, frontier, key = met.where(~split), met.where(split).select(*own, *by, F.col("cell").alias("parent")), ["parent", *by]
+        settled, key = met.where(~split), ["parent", *by]
+        frontier = met.where(split).select(*own, *by, "_around", "_limit", F.col("cell").alias("parent"))
         levels, more = _levels(met, split)
-    pairs = settled.select(*own, *by, "cell").join(_at_levels(spots, levels).hint("merge"), ["cell", *by]).drop("cell")
-    measured = pairs.withColumn("distance_m", haversine_m(lat, lon, "p_lat", "p_lon")).where(F.col("distance_m") <= reach)
+    pairs = settled.select(*own, *by, "_limit", "cell").join(_at_levels(spots, levels).hint("merge"), ["cell", *by]).drop("cell")
+    measured = pairs.withColumn("distance_m", haversine_m(lat, lon, "p_lat", "p_lon")).where(F.col("distance_m") <= F.col("_limit")).drop("_limit")
     return top_per_group(measured, [centre_key, *by], [F.col("distance_m").asc(), F.col(point_key).asc()], k)

@@ -51,3 +51,19 @@ def test_a_search_broadcasts_nothing(spark, spots, capsys):
     df = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)], "cid INT, lat DOUBLE, lon DOUBLE")
     pyramid.nearest(df, points, "cid", "pid").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_search_in_a_dense_city_keeps_few_cells(spark, monkeypatch):
+    draw, kept, store = random.Random(3), [], pyramid.store
+    around = lambda n: [(i, 48.85 + draw.uniform(-0.02, 0.02), 2.35 + draw.uniform(-0.02, 0.02)) for i in range(n)]
+
+    def counted(df, name):
+        stored = store(df, name)
+        kept.append(stored.count() if name == "cells-near" else 0)
+        return stored
+
+    monkeypatch.setattr(pyramid, "store", counted)
+    points = spark.createDataFrame(around(6000), "pid INT, p_lat DOUBLE, p_lon DOUBLE")
+    found = pyramid.nearest(spark.createDataFrame(around(100), "cid INT, lat DOUBLE, lon DOUBLE"), points, "cid", "pid", 1, 1500.0)
+    assert found.count() == 100
+    assert sum(kept) < 25 * 100

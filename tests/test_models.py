@@ -3,6 +3,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from oracle import assert_same, data_dir, duck
 from starloom.jobs import travel as jobs
@@ -112,3 +113,15 @@ def test_recommender_without_stays(spark):
     prefs = spark.createDataFrame([("rome", None, 2)], "city STRING, room_type STRING, guests INT")
     scored = taste.scored_listings(taste.fit_recommender(stays, listings, nearby), listings, nearby, prefs)
     assert [row["score"] for row in scored.collect()] == [0.0]
+
+
+def test_tastes_of_kinds_broadcast_no_stays_or_listings(spark, capsys):
+    from starloom.sources.sinks import store
+
+    table = lambda schema: store(spark.range(50).select(*[F.col("id").cast(t).alias(c) for c, t in schema.items()]), "small")
+    factors = lambda key, name: store(spark.range(50).select(F.col("id").alias(key), F.array(F.lit(1.0).cast("float")).alias(name)), "small")
+    listings = table({"listing_id": "long", "city": "string", "room_type": "string", "accommodates": "int"})
+    found = table({"reviewer_id": "long", "listing_id": "long"})
+    model = taste.Taste(factors("reviewer_id", "taste"), factors("listing_id", "appeal"))
+    taste.kinds_of_travellers(model, found, listings).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -22,7 +22,9 @@ with the first file it has not committed.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +193,17 @@ def rejected_plays(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, out, "rejected", PLAY_COLUMNS)
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes that don't depend on each other at the same time, as each alone leaves cores idle.
+
+    Returns when all have ended, and raises the error of one that failed.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()
+
+
 def load_star_batch(batch: DataFrame, out: str, users: Buckets) -> Buckets:
     """Add one batch of log rows to the star kept under ``out``, as one commit.
 
@@ -204,28 +217,40 @@ def load_star_batch(batch: DataFrame, out: str, users: Buckets) -> Buckets:
     """
     spark, version = batch.sparkSession, new_version()
     day, user = F.floor(F.col("ts") / MS_PER_DAY), user_id_of("userId")
-    rows = m.plays(batch).select(*dict.fromkeys([*_PLAY, *m.USER_FIRST]), day.alias("play_day")).persist()
+    rows = m.plays(batch).select(*dict.fromkeys([*_PLAY, *m.USER_FIRST]), day.alias("play_day"))
     no_key = F.col("sessionId").isNull() | F.col("itemInSession").isNull() | F.col("ts").isNull()
     seen = rows.agg(
         F.collect_set("play_day").alias("days"), F.collect_set(F.when(user.isNotNull(), users.of(user))).alias("buckets"),
         F.count_if(no_key).alias("rejected"),
     ).first()  # calendar days and bucket numbers
     keyed, in_days = rows.where(~no_key), F.col("play_day").isin(seen.days)
-    new = new_rows(stored_plays(spark, out).where(in_days), keyed.select(*_PLAY, "play_day"), m.PLAY_KEY)
-    append_version(new, out, "plays", version, ["play_day"])
-    instants = m.time_dimension(keyed).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
-    append_version(new_rows(stored_instants(spark, out).where(in_days), instants, ["start_time"]), out, "time", version, ["play_day"])
-    appended = ["plays", "time"]
-    if seen.rejected:
+
+    def write_plays() -> None:
+        new = new_rows(stored_plays(spark, out).where(in_days), keyed.select(*_PLAY, "play_day"), m.PLAY_KEY)
+        append_version(new, out, "plays", version, ["play_day"])
+
+    def write_instants() -> None:
+        instants = m.time_dimension(keyed).withColumn("play_day", F.floor(F.unix_millis("start_time") / MS_PER_DAY))
+        new = new_rows(stored_instants(spark, out).where(in_days), instants, ["start_time"])
+        append_version(new, out, "time", version, ["play_day"])
+
+    def write_rejected() -> None:
         append_version(rows.where(no_key).select(*_PLAY).subtract(rejected_plays(spark, out)), out, "rejected", version)
+
+    def write_users() -> None:
+        loads.write_users(spark, out, m.user_versions(rows).where("user_id is not null"), users, seen.buckets, version)
+
+    appended, writes = ["plays", "time"], [write_plays, write_instants]
+    if seen.rejected:
         appended.append("rejected")
+        writes.append(write_rejected)
     if seen.buckets:
-        loads.write_users(spark, out, m.user_versions(rows).where("user_id is not null"), users, seen.buckets, version)
-    rows.unpersist()
-    users = users.replaced(seen.buckets, version)
-    enforce(written_checks(spark, out, version, users, seen.buckets))
+        writes.append(write_users)
+    write_together(spark, *writes)
+    merged = users.replaced(seen.buckets, version)
+    enforce(written_checks(spark, out, version, merged, seen.buckets))
     commit(spark, out, version, appended, {"users": (users.count, seen.buckets)} if seen.buckets else None)
-    return users
+    return merged
 
 
 def written_checks(spark: SparkSession, out: str, version: str, users: Buckets, touched: Sequence[int]) -> DataFrame:
@@ -241,6 +266,23 @@ def written_checks(spark: SparkSession, out: str, version: str, users: Buckets,
     ])
 
 
+def load_star(
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1, fmt: str = "parquet",
+    buckets: int = loads.USER_BUCKETS,
+) -> None:
+    """Load arriving files into the star stores, until none is left.
+
+    A new users table gets ``buckets`` hash buckets.
+    """
+    users = current_buckets(spark, out, "users", buckets)
+
+    def load(batch: DataFrame, _: int) -> None:
+        nonlocal users
+        users = load_star_batch(batch, out, users)
+
+    run_available(log_stream(spark, source, files_per_batch, fmt), load, checkpoint)
+
+
 def incremental_star(
     spark: SparkSession,
     source: str,
@@ -251,19 +293,13 @@ def incremental_star(
     fmt: str = "parquet",
     buckets: int = loads.USER_BUCKETS,
 ) -> DataFrame:
-    """Load arriving files into the star stores; return the fact after all files.
+    """Load arriving files into the star stores (see :func:`load_star`); return the fact after all files.
 
     Play ids follow event order over every play stored, so they are assigned
     when the fact is read, which makes a late file count as if it had arrived
-    on time.  A new users table gets ``buckets`` hash buckets.
+    on time.
     """
-    users = current_buckets(spark, out, "users", buckets)
-
-    def load(batch: DataFrame, _: int) -> None:
-        nonlocal users
-        users = load_star_batch(batch, out, users)
-
-    run_available(log_stream(spark, source, files_per_batch, fmt), load, checkpoint)
+    load_star(spark, source, out, checkpoint, files_per_batch, fmt, buckets)
     return star_fact(spark, song_files, out)
 
 

@@ -1,6 +1,7 @@
 """Stores whose tables change together: stops, replays and touched buckets.  All rows are made up."""
 
 import glob
+import threading
 import uuid
 
 import pytest
@@ -67,6 +68,21 @@ def test_a_stop_after_any_write_and_a_replay_leave_what_one_run_does(spark, out,
     assert [r.level for r in loads.stored_users(spark, out).orderBy("user_id").collect()] == ["paid", "free"]
 
 
+def test_the_tables_of_a_batch_are_written_at_the_same_time(spark, out, monkeypatch):
+    all_writes = threading.Barrier(3, timeout=60)  # plays, instants and users
+
+    def meeting(write):
+        def run(*args):
+            all_writes.wait()
+            write(*args)
+        return run
+
+    monkeypatch.setattr(streaming, "append_version", meeting(streaming.append_version))
+    monkeypatch.setattr(loads, "write_buckets", meeting(loads.write_buckets))
+    streaming.load_star_batch(spark.createDataFrame([play(1, 1), play(2, 1, "4")], LOG), out, Buckets(4))
+    assert [len(t) for t in contents(spark, out)] == [2, 1, 0, 2]
+
+
 def test_a_failed_check_leaves_the_tables_as_they_were(spark, out, monkeypatch):
     users = streaming.load_star_batch(spark.createDataFrame([play(1, 1)], LOG), out, Buckets(4))
     before = contents(spark, out)
